@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from churnflow.operators.features import churn_class_counts, customer_features
 from churnflow.operators.orders import orders_master
-from churnflow.schemas import RAW_FILES
-from churnflow.sources.csvio import write_csv_table
+from churnflow.schemas import RAW_FILES, RAW_SCHEMAS
+from churnflow.sources.csvio import read_csv_table, write_csv_table
 from churnflow.sources.raw import read_raw_tables
 from churnflow.sources.store import land_tables, read_table, write_table
 
@@ -77,3 +77,16 @@ def stored_master(spark: SparkSession, out_dir: str, fmt: str = "parquet") -> Da
 
 def count_rows(df: DataFrame) -> int:
     return int(df.agg(F.count(F.lit(1))).first()[0])
+
+
+def csv_bronze_stage(spark: SparkSession, csv_folder: str, out_dir: str,
+                     fmt: str = "parquet") -> DataFrame:
+    """Land raw extracts delivered as CSV folders ``<csv_folder>/<name>``.
+
+    Each folder is read with a header row and the declared schema; quoted line
+    breaks stay inside their record, and NULL (empty unquoted field) stays apart
+    from empty text (``""``).  Returns rows written per table.
+    """
+    tables = {name: read_csv_table(spark, os.path.join(csv_folder, name), RAW_SCHEMAS[name])
+              for name in RAW_FILES}
+    return land_tables(spark, tables, os.path.join(out_dir, BRONZE), fmt)
