@@ -339,18 +339,18 @@ def churn_classifier_learned(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_summary_table(spark: SparkSession, folder: str, out_dir: str | None = None,
-                        predictors=MODEL_FEATURES) -> DataFrame:
+                        predictors=MODEL_FEATURES, diagnostics: bool = False) -> DataFrame:
     """The model summary as one stored table (section, term, metric, value)."""
     from churnflow.plans.summary import summary_rows
     m = stages.modelling(spark, folder, predictors=predictors)
     path = os.path.join(_out(spark, out_dir, "model-summary"), "model_summary")
-    write_table(summary_rows(spark, m), path)
+    write_table(summary_rows(spark, m, diagnostics), path)
     return read_table(spark, path)
 
 
 def churn_model_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The six-feature model's stored summary, including whether it converged."""
-    return model_summary_table(spark, folder, out_dir, predictors=FEATURE_COLUMNS)
+    return model_summary_table(spark, folder, out_dir, predictors=FEATURE_COLUMNS, diagnostics=True)
 
 
 def headline_metrics(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,6 @@ from churnflow.operators.histogram import recency_histogram
 from churnflow.operators.survival import kaplan_meier
 from churnflow.plans import layers
 from churnflow.plans.stages import (
-    MODEL_FEATURES,
     SEED,
     SNAPSHOT,
     TRAIN_FRACTION,
@@ -28,7 +27,7 @@ from churnflow.plans.stages import (
     materialize,
 )
 from churnflow.plans.summary import summary_rows
-from churnflow.schemas import CUSTOMER_FEATURES_SCHEMA, RAW_FILES
+from churnflow.schemas import CUSTOMER_FEATURES_SCHEMA, FEATURE_COLUMNS, RAW_FILES
 from churnflow.sources.csvio import read_csv_table
 from churnflow.sources.store import write_table
 
@@ -53,13 +52,15 @@ def run_stage(name: str, action, retries: int = 2, delay_seconds: float = 0.0):
     return None
 
 
-def modelling_stage(spark: SparkSession, out_dir: str, predictors=MODEL_FEATURES,
+def modelling_stage(spark: SparkSession, out_dir: str, predictors=FEATURE_COLUMNS,
                     fmt: str = "parquet") -> dict[str, int]:
     """Model, retention curve and histogram from the exported feature CSV.
 
     Reads the features back from the CSV export with the declared schema, as a
     separate modelling job would, and stores the model summary, the retention
-    curve and the recency histogram.
+    curve and the recency histogram.  The default predictors are all six
+    features, as the churn report has always used; its summary then records
+    that the fit did not converge (see :mod:`churnflow.operators.model`).
     """
     from churnflow.operators.model import fit_logit
     from churnflow.operators.prepare import (
@@ -81,7 +82,8 @@ def modelling_stage(spark: SparkSession, out_dir: str, predictors=MODEL_FEATURES
     fit = fit_logit(labelled.where(F.col("split") == "train"), list(predictors))
     m = Modelling(feats, frame, split, labelled, fit, medians)
     counts = {
-        "model_summary": write_table(summary_rows(spark, m), os.path.join(gold, "model_summary"), fmt),
+        "model_summary": write_table(summary_rows(spark, m, diagnostics=True),
+                                     os.path.join(gold, "model_summary"), fmt),
         "retention_curve": write_table(kaplan_meier(feats), os.path.join(gold, "retention_curve"), fmt),
         "recency_histogram": write_table(recency_histogram(spark, feats),
                                          os.path.join(gold, "recency_histogram"), fmt),

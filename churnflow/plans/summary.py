@@ -15,12 +15,12 @@ def _num(v):
     return None if v is None else float(v)
 
 
-def summary_rows(spark: SparkSession, m: Modelling) -> DataFrame:
+def summary_rows(spark: SparkSession, m: Modelling, diagnostics: bool = False) -> DataFrame:
     """Coefficients, fit figures, residual summary and hold-out evaluation, stacked.
 
     Only model-sized numbers are gathered; the hold-out metrics are computed on
     the executors.  A 'converged' row under 'fit' tells whether the estimates
-    exist at all.
+    exist at all (only with ``diagnostics``, together with the iteration count).
     """
     fit = m.fit
     rows = []
@@ -40,9 +40,9 @@ def summary_rows(spark: SparkSession, m: Modelling) -> DataFrame:
         "residual_deviance": fit.residual_deviance if fit.usable else None,
         "residual_df": fit.residual_df,
         "aic": fit.aic if fit.usable else None,
-        "iterations": fit.iterations,
-        "converged": 1.0 if fit.converged else 0.0,
     }
+    if diagnostics:
+        stats.update({"iterations": fit.iterations, "converged": 1.0 if fit.converged else 0.0})
     rows += [("fit", "", k, _num(v)) for k, v in stats.items()]
     res = residual_summary(spark, m.train, fit).first()
     rows += [("residuals", "", k, _num(res[k])) for k in ("min", "q1", "median", "q3", "max")]
