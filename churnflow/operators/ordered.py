@@ -25,16 +25,18 @@ def _search_tree(x: Column, edges: list[float], lo: int, hi: int) -> Column:
         .otherwise(_search_tree(x, edges, mid + 1, hi))
 
 
-def quantile_bucket(df: DataFrame, value: str, buckets: int = 256,
-                    relative_error: float = 0.0005, descending: bool = False) -> Column:
-    """A bucket number that never falls as ``value`` rises (or falls, if descending).
+def quantile_edges(df: DataFrame, value: str, buckets: int = 256,
+                   relative_error: float = 0.0005) -> list[float]:
+    """Distinct approximate quantile edges of ``value`` splitting it into ``buckets`` parts.
 
-    Edges are approximate quantiles, so buckets hold similar row counts; equal
-    values always share a bucket.  NULLs get the last bucket.  The edges (at most
-    ``buckets - 1`` numbers) are the only data that reaches the driver.
+    At most ``buckets - 1`` numbers reach the driver, whatever the data size.
     """
     probs = [i / buckets for i in range(1, buckets)]
-    edges = sorted(set(df.approxQuantile(value, probs, relative_error))) if probs else []
+    return sorted(set(df.approxQuantile(value, probs, relative_error))) if probs else []
+
+
+def bucket_from_edges(value: str, edges: list[float], descending: bool = False) -> Column:
+    """Bucket number of ``value`` between sorted ``edges``; NULLs get the last bucket."""
     x = F.col(value).cast("double")
     idx = _search_tree(x, edges, 0, len(edges))
     top = len(edges)
@@ -42,6 +44,16 @@ def quantile_bucket(df: DataFrame, value: str, buckets: int = 256,
     return F.when(x.isNull(), F.lit(top + 1)).otherwise(ranked)
 
 
+def quantile_bucket(df: DataFrame, value: str, buckets: int = 256,
+                    relative_error: float = 0.0005, descending: bool = False) -> Column:
+    """A bucket number that never falls as ``value`` rises (or falls, if descending).
+
+    Edges are approximate quantiles, so buckets hold similar row counts; equal
+    values always share a bucket.  NULLs get the last bucket.
+    """
+    return bucket_from_edges(value, quantile_edges(df, value, buckets, relative_error), descending)
+
+
 def hash_prefix_bucket(hex_hash: Column | str, digits: int = 3) -> Column:
     """Bucket from the leading hex digits of a hex hash: order-preserving, 16**digits buckets."""
     c = F.col(hex_hash) if isinstance(hex_hash, str) else hex_hash
@@ -63,7 +75,8 @@ def with_global_position(df: DataFrame, bucket: Column, order: list[Column],
     """Add the 1-based position of each row in the global order ``order``.
 
     ``bucket`` must not fall along ``order``; rows are numbered within their
-    bucket and shifted by the number of rows in earlier buckets.
+    bucket and shifted by the number of rows in earlier buckets.  ``df`` is read
+    twice (bucket totals, then the rows), so materialize an expensive input.
     """
     tagged = df.withColumn(_BUCKET, bucket)
     offsets = _offsets(tagged, {"rows": F.count(F.lit(1))})

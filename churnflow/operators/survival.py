@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnflow.operators.ordered import quantile_bucket, with_running_sums
+from churnflow.operators.ordered import bucket_from_edges, quantile_edges, with_running_sums
 
 # Two-sided 95 % normal quantile used for the confidence band.
 Z_95 = 1.959964
@@ -58,10 +58,11 @@ def kaplan_meier(df: DataFrame, time: str = "recency_days", event: str = "is_chu
     surv is 0.
     """
     table = risk_table(df, time, event)
-    at_risk = with_running_sums(table, quantile_bucket(table, "time", buckets, descending=True),
+    edges = quantile_edges(table, "time", buckets)
+    at_risk = with_running_sums(table, bucket_from_edges("time", edges, descending=True),
                                 [F.col("time").desc()], {"n_risk": "n_here"})
     terms = _step_terms(at_risk)
-    running = with_running_sums(terms, quantile_bucket(table, "time", buckets),
+    running = with_running_sums(terms, bucket_from_edges("time", edges),
                                 [F.col("time").asc()],
                                 {"_zeros": "_zero", "_logs": "_log", "_var": "_g"})
     return _curve_columns(running, z).select(

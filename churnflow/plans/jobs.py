@@ -221,7 +221,8 @@ def model_frame_imputed(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     from churnflow.operators.prepare import train_test_split as split
-    return split(stages.features(spark, folder), KEY, stages.SEED, stages.TRAIN_FRACTION)
+    feats = stages.materialize(stages.features(spark, folder))
+    return split(feats, KEY, stages.SEED, stages.TRAIN_FRACTION)
 
 
 def train_only_imputation(spark: SparkSession, folder: str) -> DataFrame:
@@ -375,7 +376,8 @@ def headline_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def retention_curve(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Kaplan-Meier retention curve over days since last purchase, stored as a table."""
     path = os.path.join(_out(spark, out_dir, "retention"), "retention_curve")
-    write_table(survival.kaplan_meier(stages.features(spark, folder)), path)
+    feats = stages.materialize(stages.features(spark, folder))
+    write_table(survival.kaplan_meier(feats), path)
     return read_table(spark, path)
 
 
@@ -385,7 +387,8 @@ def survival_at_horizons(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def median_retention_time(spark: SparkSession, folder: str) -> DataFrame:
-    return survival.median_retention(survival.kaplan_meier(stages.features(spark, folder)))
+    feats = stages.materialize(stages.features(spark, folder))
+    return survival.median_retention(survival.kaplan_meier(feats))
 
 
 def retention_curve_by_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -397,11 +400,12 @@ def retention_curve_by_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recency_histogram_by_status(spark: SparkSession, folder: str) -> DataFrame:
-    return recency_histogram(spark, stages.features(spark, folder))
+    return recency_histogram(spark, stages.materialize(stages.features(spark, folder)))
 
 
 def feature_histograms(spark: SparkSession, folder: str) -> DataFrame:
-    return _feature_histograms(spark, stages.features(spark, folder), list(FEATURE_COLUMNS))
+    feats = stages.materialize(stages.features(spark, folder))
+    return _feature_histograms(spark, feats, list(FEATURE_COLUMNS))
 
 
 # ---------------------------------------------------------------- approximate variants
