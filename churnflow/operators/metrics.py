@@ -94,29 +94,40 @@ def auc(scored: DataFrame, score: str = "probability", label: str = "is_churned"
 
 
 def approx_auc(scored: DataFrame, score: str = "probability", label: str = "is_churned",
-               bins: int = 1 << 20) -> DataFrame:
+               bins: int = 1 << 20, tolerance: float = 0.005) -> DataFrame:
     """AUC from fixed-width score bins on [0, 1], with no sort of the scores.
 
     Scores are counted into ``bins`` equal bins; pairs in different bins are
     ranked exactly and pairs sharing a bin count half, so the error is at most
-    half the share of positive-negative pairs that share a bin.  The bin table
-    is bounded by ``bins``; its running totals use ordered buckets.
+    half the share of positive-negative pairs that share a bin.  That bound is
+    computed from the same bin table; if it exceeds ``tolerance`` the exact
+    :func:`auc` is returned instead, so the answer is always within tolerance.
     """
-    b = F.least(F.floor(F.col(score) * bins), F.lit(bins - 1)).cast("long")
+    b = F.least(F.greatest(F.floor(F.col(score) * bins), F.lit(0)), F.lit(bins - 1)).cast("long")
     counts = (scored.where(F.col(score).isNotNull())
               .groupBy(b.alias("bin"))
               .agg(F.count_if(F.col(label) == 1).alias("pos"),
-                   F.count_if(F.col(label) == 0).alias("neg")))
-    coarse = (F.lit(bins // 1024 * 1024) - F.col("bin")) / F.lit(max(1, bins // 1024))
-    run = with_running_sums(counts, F.floor(coarse).cast("long"), [F.col("bin").desc()],
-                            {"tp": "pos"})
-    wins = F.col("neg").cast("double") * (F.col("tp") - F.col("pos") / F.lit(2.0))
-    return run.agg(
-        F.coalesce(F.sum("pos"), F.lit(0)).cast("bigint").alias("n_pos"),
-        F.coalesce(F.sum("neg"), F.lit(0)).cast("bigint").alias("n_neg"),
-        F.sum(wins).alias("_wins"),
-    ).select(
-        "n_pos", "n_neg",
-        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
-               F.col("_wins") / (F.col("n_pos").cast("double") * F.col("n_neg"))).alias("auc"),
-    )
+                   F.count_if(F.col(label) == 0).alias("neg"))).persist()
+    try:
+        coarse = (F.lit(bins // 1024 * 1024) - F.col("bin")) / F.lit(max(1, bins // 1024))
+        run = with_running_sums(counts, F.floor(coarse).cast("long"), [F.col("bin").desc()],
+                                {"tp": "pos"})
+        wins = F.col("neg").cast("double") * (F.col("tp") - F.col("pos") / F.lit(2.0))
+        shared = F.col("neg").cast("double") * F.col("pos")
+        row = run.agg(
+            F.coalesce(F.sum("pos"), F.lit(0)).cast("bigint").alias("n_pos"),
+            F.coalesce(F.sum("neg"), F.lit(0)).cast("bigint").alias("n_neg"),
+            F.sum(wins).alias("wins"),
+            F.sum(shared).alias("shared"),
+        ).first()
+    finally:
+        counts.unpersist()
+    n_pos, n_neg = int(row["n_pos"]), int(row["n_neg"])
+    spark = scored.sparkSession
+    schema = "n_pos bigint, n_neg bigint, auc double"
+    if n_pos == 0 or n_neg == 0:
+        return spark.createDataFrame([(n_pos, n_neg, None)], schema)
+    pairs = float(n_pos) * n_neg
+    if row["shared"] / pairs / 2.0 > tolerance:
+        return auc(scored, score, label)
+    return spark.createDataFrame([(n_pos, n_neg, row["wins"] / pairs)], schema)

@@ -48,7 +48,6 @@ class LogitFit:
     aic: float | None = None
     iterations: int = 0
     converged: bool = False
-    summary: object = None
 
     @property
     def usable(self) -> bool:
@@ -75,7 +74,7 @@ def fit_logit(train: DataFrame, features: list[str], label: str = "is_churned",
     """Fit an unpenalised logistic regression with an intercept on ``train``.
 
     The training rows are persisted for the duration of the fit (each iteration
-    is one pass over them).  Standard errors are NULL when the information
+    is one pass over them); the deviances and AIC then take one more pass.  Standard errors are NULL when the information
     matrix is singular (collinear predictors); all estimates are NULL when the
     fit did not converge within ``max_iter`` iterations.
     """
@@ -92,9 +91,8 @@ def fit_logit(train: DataFrame, features: list[str], label: str = "is_churned",
         iterations = summary.numIterations
         coefs = [float(c) for c in model.coefficients]
         fit = LogitFit(list(features), label, float(model.intercept), coefs,
-                       train_rows=int(summary.numInstances), iterations=iterations,
-                       converged=iterations < max_iter and all(map(math.isfinite, coefs)),
-                       summary=summary)
+                       iterations=iterations,
+                       converged=iterations < max_iter and all(map(math.isfinite, coefs)))
         try:
             ses = list(summary.coefficientStandardErrors)
             zs = list(summary.tValues)
@@ -106,14 +104,42 @@ def fit_logit(train: DataFrame, features: list[str], label: str = "is_churned",
         except Exception:
             n = len(features) + 1
             fit.std_errors, fit.z_values, fit.p_values = [None] * n, [None] * n, [None] * n
-        fit.null_deviance = float(summary.nullDeviance)
-        fit.residual_deviance = float(summary.deviance)
-        fit.null_df = int(summary.residualDegreeOfFreedomNull)
-        fit.residual_df = int(summary.residualDegreeOfFreedom)
-        fit.aic = float(summary.aic)
-        return fit
     finally:
         assembled.unpersist()
+    _fill_deviances(train, fit)
+    return fit
+
+
+def _softplus(x: Column) -> Column:
+    """log(1 + exp(x)) without overflow."""
+    return F.greatest(x, F.lit(0.0)) + F.log1p(F.exp(-F.abs(x)))
+
+
+def _fill_deviances(train: DataFrame, fit: LogitFit) -> None:
+    """Rows, null and residual deviance, degrees of freedom and AIC in one pass.
+
+    The log-likelihood of a row is ``y * eta - log(1 + exp(eta))``, computed in
+    a form that stays finite when fitted probabilities reach 0 or 1.  The null
+    model's probability is the training share of positives.
+    """
+    y = F.col(fit.label).cast("double")
+    eta = F.lit(fit.intercept) if fit.intercept is not None else F.lit(None)
+    for name, beta in zip(fit.features, fit.coefficients):
+        eta = eta + F.lit(beta) * F.col(name)
+    loglik = y * eta - _softplus(eta)
+    row = train.agg(F.count(F.lit(1)).alias("n"), F.sum(y).alias("pos"),
+                    F.sum(loglik).alias("ll")).first()
+    n, pos = int(row["n"]), float(row["pos"] or 0.0)
+    k = len(fit.features) + 1
+    fit.train_rows = n
+    fit.null_df, fit.residual_df = n - 1, n - k
+    if n:
+        share = pos / n
+        null_ll = sum(c * math.log(q) for c, q in ((pos, share), (n - pos, 1 - share)) if c > 0)
+        fit.null_deviance = -2.0 * null_ll
+    if row["ll"] is not None:
+        fit.residual_deviance = -2.0 * float(row["ll"])
+        fit.aic = fit.residual_deviance + 2 * k
 
 
 def coefficient_table(spark: SparkSession, fit: LogitFit) -> DataFrame:

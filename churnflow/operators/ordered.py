@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BUCKET = "_ord_bucket"
+BUCKET_COLUMN = "_range_bucket"
 
 
 def _search_tree(x: Column, edges: list[float], lo: int, hi: int) -> Column:
@@ -54,6 +55,19 @@ def quantile_bucket(df: DataFrame, value: str, buckets: int = 256,
     return bucket_from_edges(value, quantile_edges(df, value, buckets, relative_error), descending)
 
 
+def range_bucketed(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
+    """``df`` with a bucket column from Spark's range partitioner over ``order``, materialized.
+
+    The partitioner samples the full sort key, so even a value shared by a large
+    share of the rows is split across buckets by the later keys.  The tagged rows
+    are checkpointed once, so bucket totals and positions read the same buckets.
+    Use ``F.col(BUCKET_COLUMN)`` as the bucket of :func:`with_global_position`.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tagged = df.repartitionByRange(n, *order).withColumn(BUCKET_COLUMN, F.spark_partition_id())
+    return tagged.checkpoint(eager=True)
+
+
 def hash_prefix_bucket(hex_hash: Column | str, digits: int = 3) -> Column:
     """Bucket from the leading hex digits of a hex hash: order-preserving, 16**digits buckets."""
     c = F.col(hex_hash) if isinstance(hex_hash, str) else hex_hash
@@ -83,7 +97,7 @@ def with_global_position(df: DataFrame, bucket: Column, order: list[Column],
     w = Window.partitionBy(_BUCKET).orderBy(*order)
     return (tagged.join(F.broadcast(offsets), _BUCKET)
             .withColumn(name, F.row_number().over(w) + F.col("_off_rows"))
-            .drop(_BUCKET, "_off_rows"))
+            .drop(_BUCKET, "_off_rows", BUCKET_COLUMN))
 
 
 def with_running_sums(df: DataFrame, bucket: Column, order: list[Column],

@@ -24,7 +24,7 @@ from churnflow.operators.model import (
     residual_summary,
     score,
 )
-from churnflow.operators.ordered import quantile_bucket, with_global_position
+from churnflow.operators.ordered import BUCKET_COLUMN, range_bucketed, with_global_position
 from churnflow.operators.prepare import KEY, LABEL, train_only_frame
 from churnflow.plans import stages
 from churnflow.schemas import (
@@ -255,10 +255,9 @@ def logit_residual_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _ranked_test(m: stages.Modelling) -> DataFrame:
-    scored = m.scored_test()
-    bucket = quantile_bucket(scored, "probability", 64, descending=True)
-    ranked = with_global_position(
-        scored, bucket, [F.col("probability").desc(), F.col(KEY).asc_nulls_last()], "position")
+    order = [F.col("probability").desc(), F.col(KEY).asc_nulls_last()]
+    tagged = range_bucketed(m.scored_test(), order)
+    ranked = with_global_position(tagged, F.col(BUCKET_COLUMN), order, "position")
     return ranked.select(KEY, "probability", "predicted", LABEL,
                          F.col("position").cast("bigint").alias("position"))
 

@@ -82,3 +82,16 @@ def test_exact_percentiles_match_numpy(spark, accuracy):
         assert got[("a", p)][1] == len(clean)
     assert got[("b", 0.5)][0] == 2.5
     assert ("c", 0.5) not in got
+
+
+def test_range_buckets_split_a_hot_tie(spark):
+    from churnflow.operators.ordered import BUCKET_COLUMN, range_bucketed
+    rows = [(f"k{i:04d}", 0.5) for i in range(600)] + [(f"z{i}", 0.9) for i in range(10)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    order = [F.col("v").desc(), F.col("k").asc()]
+    tagged = range_bucketed(df, order, partitions=6)
+    assert tagged.select(BUCKET_COLUMN).distinct().count() > 1
+    got = with_global_position(tagged, F.col(BUCKET_COLUMN), order).collect()
+    expected = sorted(rows, key=lambda r: (-r[1], r[0]))
+    assert [(r.k, r.v) for r in sorted(got, key=lambda r: r.position)] == expected
+    assert BUCKET_COLUMN not in tagged.drop(BUCKET_COLUMN).columns
