@@ -106,6 +106,35 @@ def first_review_per_order(reviews: DataFrame) -> DataFrame:
     return first.select("order_id", "review_score")
 
 
+def paid_orders(orders: DataFrame, value_col: str = "order_value") -> DataFrame:
+    """Orders whose total is not NULL; a zero total stays."""
+    return orders.where(F.col(value_col).isNotNull())
+
+
+def join_payments(orders: DataFrame, totals: DataFrame) -> DataFrame:
+    """Attach each order's payment total; orders without a non-NULL total are dropped.
+
+    Written as an inner join on non-NULL totals, which is what a left join
+    followed by :func:`paid_orders` means; both sides are keyed by order id.
+    """
+    return orders.join(paid_orders(totals), "order_id", "inner")
+
+
+def join_reviews(orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Attach the one review score per order; unreviewed orders stay with NULL."""
+    return orders.join(reviews, "order_id", "left")
+
+
+def join_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Resolve the per-order customer id to a person and state.
+
+    Every customer row with the id is attached (k rows give k output rows); an
+    unknown id keeps the order with a NULL person and state.
+    """
+    people = customers.select("customer_id", "customer_unique_id", "customer_state")
+    return orders.join(people, "customer_id", "left")
+
+
 def orders_master(orders: DataFrame, customers: DataFrame, payments: DataFrame,
                   reviews: DataFrame, status: str = "delivered") -> DataFrame:
     """The cleaned order master: delivered, paid orders with person, state, total and review.
@@ -115,13 +144,14 @@ def orders_master(orders: DataFrame, customers: DataFrame, payments: DataFrame,
       customer id gives one row per customer row; an unknown customer id keeps the
       order with a NULL person and state.
     - The review score is that of :func:`first_review_per_order`, NULL if none.
+
+    The order-keyed joins come first so they share the order id partitioning;
+    only the customer lookup shuffles again, on the customer id.
     """
     base = dedup_delivered_orders(orders, status)
-    totals = payment_totals(payments).where(F.col("order_value").isNotNull())
-    reviewed = first_review_per_order(reviews)
-    people = customers.select("customer_id", "customer_unique_id", "customer_state")
-    paid = base.join(totals, "order_id", "inner").join(reviewed, "order_id", "left")
-    master = paid.join(people, "customer_id", "left")
+    paid = join_reviews(join_payments(base, payment_totals(payments)),
+                        first_review_per_order(reviews))
+    master = join_customers(paid, customers)
     return master.select(
         "order_id",
         "customer_id",

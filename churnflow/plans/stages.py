@@ -101,5 +101,17 @@ def modelling(spark: SparkSession, folder: str, predictors=MODEL_FEATURES,
     return Modelling(feats, frame, split, labelled, fit, medians)
 
 
-__all__ = ["FEATURE_COLUMNS", "MODEL_FEATURES", "Modelling", "features", "master",
+def churn_evaluation(m: Modelling) -> DataFrame:
+    """One row: hold-out accuracy at 0.5 and AUC of a prepared, split and fitted model."""
+    from churnflow.operators import metrics
+
+    scored = m.scored_test()
+    acc = metrics.accuracy(scored).select("test_rows", "accuracy")
+    area = metrics.auc(scored).select("auc")
+    a, b = acc.first(), area.first()
+    return m.features.sparkSession.createDataFrame(
+        [(a["test_rows"], a["accuracy"], b["auc"])], "test_rows bigint, accuracy double, auc double")
+
+
+__all__ = ["churn_evaluation", "FEATURE_COLUMNS", "MODEL_FEATURES", "Modelling", "features", "master",
            "master_from", "materialize", "modelling", "raw"]

@@ -40,15 +40,17 @@ def write_csv_table(df: DataFrame, path: str, mode: str = "overwrite",
     out.write.mode(mode).options(**_COMMON, nullValue="", emptyValue='""').csv(path)
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: StructType | str,
+def read_csv_table(spark: SparkSession, path: str, schema: StructType | str | None = None,
                    multi_line: bool = True) -> DataFrame:
-    """Read CSV files with a header against a declared schema.
+    """Read CSV files with a header, against a declared schema or inferring one.
 
     ``multi_line`` keeps quoted line breaks inside one record.  Such files cannot
     be split within a file, so each file is read by one task; write many parts.
-    Unparseable numbers become NULL rather than failing the read.
+    Unparseable numbers become NULL rather than failing the read.  Without a
+    schema the types are inferred, which costs an extra pass over the files;
+    declare the schema for production reads.
     """
-    return (spark.read.schema(schema)
-            .options(**_COMMON, multiLine=multi_line, nullValue=_NULL_MARKER,
-                     emptyValue="", mode="PERMISSIVE")
-            .csv(path))
+    reader = spark.read.options(**_COMMON, multiLine=multi_line, nullValue=_NULL_MARKER,
+                                emptyValue="", mode="PERMISSIVE")
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return reader.csv(path)
