@@ -17,8 +17,7 @@ from churnflow.functions.timeparse import parse_time_text
 from churnflow.operators.features import customer_features
 from churnflow.operators.orders import MONEY, orders_master
 from churnflow.schemas import CUSTOMER_FEATURES_SCHEMA, ORDERS_MASTER_SCHEMA, RAW_SCHEMAS
-from churnflow.streaming.tables import read_keyed, upsert
-from pyspark.sql.utils import AnalysisException
+from churnflow.streaming.tables import BUCKET, bucket_list, key_bucket, read_buckets, upsert
 
 
 def _source(spark: SparkSession, folder: str, schema: str, max_files: int | None) -> DataFrame:
@@ -65,7 +64,11 @@ def payment_totals_stream(spark: SparkSession, source: str, target: str, checkpo
     schema = "order_id string, order_value double"
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        upsert(batch.sparkSession, target, schema, ["order_id"], batch, batch)
+        batch = batch.persist()
+        try:
+            upsert(batch.sparkSession, target, schema, ["order_id"], batch, batch)
+        finally:
+            batch.unpersist()
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", checkpoint))
@@ -89,40 +92,52 @@ def daily_orders_stream(spark: SparkSession, source: str, target: str, checkpoin
     schema = "day date, orders bigint"
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        upsert(batch.sparkSession, target, schema, ["day"], batch, batch)
+        batch = batch.persist()
+        try:
+            upsert(batch.sparkSession, target, schema, ["day"], batch, batch)
+        finally:
+            batch.unpersist()
 
     writer = (days.writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
 
 
-def _landed(spark: SparkSession, landing: str, name: str) -> DataFrame:
-    """Every row landed so far for raw table ``name`` (empty before the first batch)."""
-    columns = [f.split(" ")[0] for f in RAW_SCHEMAS[name].split(", ")]
-    path = os.path.join(landing, name)
-    try:
-        return spark.read.schema(RAW_SCHEMAS[name] + ", batch bigint").parquet(path).select(*columns)
-    except AnalysisException:
-        return spark.createDataFrame([], RAW_SCHEMAS[name])
+def _key_of(name: str) -> str:
+    return "customer_id" if name == "customers" else "order_id"
 
 
-def _affected_orders(spark: SparkSession, landing: str, name: str, batch: DataFrame) -> DataFrame:
-    if name == "customers":
-        orders = _landed(spark, landing, "orders")
-        return orders.join(batch.select("customer_id").distinct(), "customer_id", "left_semi") \
-            .select("order_id").distinct()
-    return batch.select("order_id").distinct()
+def _land(batch: DataFrame, landing: str, name: str, batch_id: int, key: str) -> None:
+    """Store a batch under (key bucket, batch id); a replayed batch overwrites itself."""
+    (batch.withColumn(BUCKET, key_bucket([key])).withColumn("batch", F.lit(batch_id).cast("bigint"))
+     .repartition(F.col(BUCKET))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET, "batch").parquet(os.path.join(landing, name)))
+
+
+def _landed(spark: SparkSession, landing: str, name: str, only: list[int],
+            schema: str | None = None) -> DataFrame:
+    """Rows landed so far for ``name`` in the given key buckets (empty before the first batch)."""
+    return read_buckets(spark, os.path.join(landing, name), schema or RAW_SCHEMAS[name], only,
+                        extra="batch bigint")
+
+
+_ORDER_INDEX = "orders_by_customer"
+_ORDER_INDEX_SCHEMA = "customer_id string, order_id string"
 
 
 class MasterStream:
     """Keeps the order master (and optionally the customer features) current.
 
-    Each source table streams into its own landed copy.  A batch of any source
-    names the orders it can change (its order ids, or for customers the orders
-    of its customer ids); those orders are recomputed from the landed copies
-    with the batch rules of the order master and replaced in the stored master.
-    With ``features`` set, the persons of the old and new rows of those orders
-    are recomputed from the stored master and replaced in the stored features.
+    Each source table streams into a landed copy partitioned by a hash bucket
+    of its key (order id; customer id for customers), plus a customer -> order
+    index.  A batch of any source names the orders it can change (its order
+    ids, or for customers the orders of its customer ids); those orders are
+    recomputed from the landed copies with the batch rules of the order master
+    and replaced in the stored master.  With ``features`` set, a copy of the
+    master bucketed by person is kept as well, and the persons of the old and
+    new rows of those orders are recomputed from it.  Every read is pruned to
+    the buckets the batch touches, so a batch costs in proportion to its keys.
     """
 
     def __init__(self, spark: SparkSession, landing: str, master: str, features: str | None = None,
@@ -130,32 +145,56 @@ class MasterStream:
         self.spark, self.landing, self.master, self.features = spark, landing, master, features
         self.snapshot = snapshot
 
+    @property
+    def _by_person(self) -> str:
+        return os.path.join(self.features, "_master_by_person")
+
+    def _touched_orders(self, name: str, batch: DataFrame) -> DataFrame:
+        spark = batch.sparkSession
+        if name != "customers":
+            return batch.select("order_id").distinct()
+        ids = batch.select("customer_id").distinct()
+        index = _landed(spark, self.landing, _ORDER_INDEX, bucket_list(ids, ["customer_id"]),
+                        _ORDER_INDEX_SCHEMA)
+        return index.join(ids, "customer_id", "left_semi").select("order_id").distinct()
+
     def _merge(self, name: str, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # Land the batch under its id, so a replayed batch overwrites itself.
-        batch.write.mode("overwrite").parquet(
-            os.path.join(self.landing, name, f"batch={batch_id}"))
-        touched = _affected_orders(spark, self.landing, name, batch).checkpoint(eager=True)
-        t = {n: _landed(spark, self.landing, n) for n in ("orders", "customers", "payments", "reviews")}
-        scoped = {n: df.join(touched, "order_id", "left_semi")
-                  for n, df in t.items() if n != "customers"}
-        scoped["customers"] = t["customers"].join(
-            scoped["orders"].select("customer_id").distinct(), "customer_id", "left_semi")
-        fresh = orders_master(scoped["orders"], scoped["customers"], scoped["payments"],
+        batch = batch.persist()
+        try:
+            _land(batch, self.landing, name, batch_id, _key_of(name))
+            if name == "orders":
+                _land(batch.select("customer_id", "order_id"), self.landing, _ORDER_INDEX,
+                      batch_id, "customer_id")
+            touched = self._touched_orders(name, batch).checkpoint(eager=True)
+        finally:
+            batch.unpersist()
+        order_buckets = bucket_list(touched, ["order_id"])
+        if not order_buckets:
+            return
+        scoped = {n: _landed(spark, self.landing, n, order_buckets).join(touched, "order_id", "left_semi")
+                  for n in ("orders", "payments", "reviews")}
+        wanted = scoped["orders"].select("customer_id").distinct().checkpoint(eager=True)
+        customers = _landed(spark, self.landing, "customers", bucket_list(wanted, ["customer_id"]))
+        customers = customers.join(wanted, "customer_id", "left_semi")
+        fresh = orders_master(scoped["orders"], customers, scoped["payments"],
                               scoped["reviews"]).checkpoint(eager=True)
-        old_people = None
         if self.features:
-            old = read_keyed(spark, self.master, ORDERS_MASTER_SCHEMA)
-            old_people = (old.join(touched, "order_id", "left_semi").select("customer_unique_id")
-                          .unionByName(fresh.select("customer_unique_id")).distinct()
-                          .checkpoint(eager=True))
-        upsert(spark, self.master, ORDERS_MASTER_SCHEMA, ["order_id"], touched, fresh)
+            old = read_buckets(spark, self.master, ORDERS_MASTER_SCHEMA, order_buckets)
+            people = (old.join(touched, "order_id", "left_semi").select("customer_unique_id")
+                      .unionByName(fresh.select("customer_unique_id")).distinct()
+                      .checkpoint(eager=True))
+        upsert(spark, self.master, ORDERS_MASTER_SCHEMA, ["order_id"], touched, fresh,
+               touched=order_buckets)
         if self.features:
-            stored = read_keyed(spark, self.master, ORDERS_MASTER_SCHEMA)
-            mine = stored.join(old_people, stored["customer_unique_id"].eqNullSafe(
-                old_people["customer_unique_id"]), "left_semi")
+            person_buckets = bucket_list(people, ["customer_unique_id"])
+            upsert(spark, self._by_person, ORDERS_MASTER_SCHEMA, ["order_id"], touched, fresh,
+                   bucket_cols=["customer_unique_id"], touched=person_buckets)
+            rows = read_buckets(spark, self._by_person, ORDERS_MASTER_SCHEMA, person_buckets)
+            mine = rows.join(people, rows["customer_unique_id"].eqNullSafe(
+                people["customer_unique_id"]), "left_semi")
             upsert(spark, self.features, CUSTOMER_FEATURES_SCHEMA, ["customer_unique_id"],
-                   old_people, customer_features(mine, self.snapshot))
+                   people, customer_features(mine, self.snapshot), touched=person_buckets)
 
     def run(self, sources: dict[str, str], checkpoint: str, max_files: int | None = None):
         """Catch up on every source in turn (orders, customers, payments, reviews)."""

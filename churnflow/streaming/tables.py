@@ -1,10 +1,11 @@
 """Keyed tables updated in place, one hash bucket at a time.
 
 Plain Parquet has no MERGE.  A keyed table is therefore stored partitioned by a
-hash bucket of its key; an upsert recomputes only the buckets its keys fall in
-(old rows of those buckets minus the replaced keys, plus the new rows), cuts
-the lineage with a checkpoint, and overwrites just those partitions.  Replaying
-the same upsert gives the same table, which is what a restarted stream needs.
+hash bucket of a key; an upsert reads only the buckets it touches (a literal
+partition filter, so the scan is pruned), replaces the changed keys' rows
+there, cuts the lineage with a checkpoint, and overwrites just those
+partitions.  Replaying the same upsert gives the same table, which is what a
+restarted stream needs.
 """
 
 from __future__ import annotations
@@ -18,43 +19,84 @@ from pyspark.sql.utils import AnalysisException
 from churnflow.session import checkpoint_dir
 
 BUCKET = "bucket"
+BUCKETS = 128
 
 
-def key_bucket(keys: list[str], buckets: int) -> Column:
+def key_bucket(keys: list[str], buckets: int = BUCKETS) -> Column:
     """Stable bucket of a (possibly NULL) key."""
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def read_keyed(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The stored keyed table without its bucket column; empty if not written yet."""
+def bucket_list(df: DataFrame, keys: list[str], buckets: int = BUCKETS) -> list[int]:
+    """The distinct buckets of ``df``'s keys: at most ``buckets`` numbers."""
+    return sorted(r[0] for r in df.select(key_bucket(keys, buckets)).distinct().collect())
+
+
+def read_buckets(spark: SparkSession, path: str, schema: str, only: list[int] | None = None,
+                 extra: str = "") -> DataFrame:
+    """Rows of a bucketed table (bucket column dropped), pruned to ``only`` if given.
+
+    An unwritten table reads as empty.  ``extra`` declares further partition
+    columns of the layout.
+    """
+    full = f"{schema}, {BUCKET} int" + (f", {extra}" if extra else "")
+    columns = [f.split(" ")[0] for f in schema.split(", ")]
     try:
-        return spark.read.parquet(path).drop(BUCKET)
+        df = spark.read.schema(full).parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+    if only is not None:
+        df = df.where(F.col(BUCKET).isin(only))
+    return df.select(*columns)
+
+
+def read_keyed(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The whole stored keyed table without its bucket column; empty if not written yet."""
+    return read_buckets(spark, path, schema)
 
 
 def upsert(spark: SparkSession, path: str, schema: str, keys: list[str], changed_keys: DataFrame,
-           new_rows: DataFrame, buckets: int = 64) -> None:
+           new_rows: DataFrame, bucket_cols: list[str] | None = None,
+           touched: list[int] | None = None, buckets: int = BUCKETS) -> None:
     """Replace every stored row whose key is in ``changed_keys`` by ``new_rows``.
 
-    ``new_rows`` may hold zero, one or several rows per changed key (keys whose
-    rows vanish are deleted).  NULL keys match each other.
+    The table is bucketed by ``bucket_cols`` (default: the keys).  When those
+    differ from the keys, ``touched`` must list every bucket that holds a row
+    being replaced or receives a new row.  ``new_rows`` may hold zero, one or
+    several rows per changed key; keys whose rows vanish are deleted.  NULL keys
+    match each other.
     """
     checkpoint_dir(spark)
+    bucket_cols = bucket_cols or keys
     columns = [f.split(" ")[0] for f in schema.split(", ")]
-    changed = changed_keys.select(*keys).distinct().withColumn(BUCKET, key_bucket(keys, buckets))
-    touched = changed.select(BUCKET).distinct()
-    old = read_keyed(spark, path, schema).withColumn(BUCKET, key_bucket(keys, buckets))
+    if touched is None:
+        touched = bucket_list(changed_keys, bucket_cols, buckets)
+    if not touched:
+        return
+    changed = changed_keys.select(*keys).distinct()
+    stored = _with_bucket(spark, path, schema, touched)
+    old = stored.select(*columns)
     cond = [old[k].eqNullSafe(changed[k]) for k in keys]
-    kept = (old.join(F.broadcast(touched), BUCKET, "left_semi")
-            .join(changed.drop(BUCKET), cond, "left_anti"))
-    fresh = new_rows.select(*columns).withColumn(BUCKET, key_bucket(keys, buckets))
-    content = kept.select(*columns, BUCKET).unionByName(fresh).checkpoint(eager=True)
-    # Buckets left without rows are overwritten with an empty file of the schema.
-    empty = touched.join(content.select(BUCKET).distinct(), BUCKET, "left_anti").collect()
-    for row in empty:
-        target = os.path.join(path, f"{BUCKET}={row[BUCKET]}")
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(target)
-    if not content.isEmpty():
+    kept = old.join(changed, cond, "left_anti")
+    # One task per bucket, so each touched partition gets one new file.
+    content = (kept.select(*columns).unionByName(new_rows.select(*columns))
+               .withColumn(BUCKET, key_bucket(bucket_cols, buckets))
+               .repartition(F.col(BUCKET))
+               .checkpoint(eager=True))
+    present = {r[0] for r in content.select(BUCKET).distinct().collect()}
+    had = {r[0] for r in stored.select(BUCKET).distinct().collect()}
+    # Buckets that held rows and now hold none are overwritten with an empty file.
+    for b in sorted(had - present):
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(
+            os.path.join(path, f"{BUCKET}={b}"))
+    if present:
         (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(path))
+
+
+def _with_bucket(spark: SparkSession, path: str, schema: str, only: list[int]) -> DataFrame:
+    try:
+        df = spark.read.schema(f"{schema}, {BUCKET} int").parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], f"{schema}, {BUCKET} int")
+    return df.where(F.col(BUCKET).isin(only))
