@@ -122,3 +122,74 @@ def snapshot_churn_series(spark: SparkSession, master: DataFrame, first: str = "
                       F.sum(F.coalesce("d_churn", F.lit(0))).over(running).cast("bigint").alias("churned")))
     return series.withColumn(
         "churn_pct", F.try_divide(F.col("churned") * 100.0, F.col("customers")))
+
+
+def seller_summary(items: DataFrame) -> DataFrame:
+    """Item rows, distinct orders, revenue and freight per seller.
+
+    Exact repeated item rows are counted once.  The rows are shuffled once, on
+    (seller, order): that layout already groups exact repeats, and it is the
+    first level of the two-level aggregation Spark plans for the distinct order
+    count, so the de-duplication and the per-(seller, order) partial sums reuse
+    it and only partial counts travel on to the per-seller merge.  A seller that
+    holds a tenth of all items is spread over many reducers by its orders.
+    Money is summed as exact decimals, so totals do not depend on the order
+    partitions add up in.
+    """
+    rows = (items.select("order_id", "order_item_id", "product_id", "seller_id",
+                         "shipping_limit_date", "price", "freight_value")
+            .repartition("seller_id", "order_id").distinct())
+    return rows.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.countDistinct("order_id").alias("orders"),
+        F.sum(F.col("price").cast(MONEY)).cast("double").alias("revenue"),
+        F.sum(F.col("freight_value").cast(MONEY)).cast("double").alias("freight"),
+        F.count_if(F.col("price").isNull()).alias("unpriced_items"),
+    )
+
+
+# Stand-in group for reviews without a score inside the exact-median pass, whose
+# bracket join does not match NULL keys; scores run from 1 to 5.
+_NO_SCORE = -1
+
+
+def review_answer_latency(reviews: DataFrame, accuracy: int = 20000) -> DataFrame:
+    """Reviews, answered reviews and answer delay in days per review score.
+
+    The delay runs from the review request (creation time) to the answer, both
+    parsed strictly; a review whose answer time is missing or malformed counts
+    as unanswered, and a review with an unparseable request time has no delay.
+    Exact repeated rows are counted once.  The mean is one grouped aggregate;
+    the median is the distributed exact percentile, so no score's delays are
+    gathered in one task.  Reviews without a score form their own row.
+    """
+    from churnflow.functions.timeparse import parse_time_text
+    from churnflow.operators.quantiles import exact_percentiles
+    from churnflow.session import checkpoint_dir
+
+    spark = reviews.sparkSession
+    rows = reviews.select("review_id", "order_id", "review_score", "review_comment_title",
+                          "review_comment_message", "review_creation_date",
+                          "review_answer_timestamp").distinct()
+    asked = parse_time_text("review_creation_date")
+    answered = parse_time_text("review_answer_timestamp")
+    # Three narrow columns, written once to the shared checkpoint folder: the
+    # median passes and the totals read them instead of repeating the de-dup.
+    checkpoint_dir(spark)
+    timed = rows.select(
+        F.coalesce(F.col("review_score").cast("int"), F.lit(_NO_SCORE)).alias("score"),
+        answered.isNotNull().alias("answered"),
+        ((answered.cast("long") - asked.cast("long")) / F.lit(86400.0)).alias("days"),
+    ).checkpoint(eager=True)
+    totals = timed.groupBy("score").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if("answered").alias("answered"),
+        F.avg("days").alias("mean_answer_days"),
+    )
+    medians = exact_percentiles(timed, "score", "days", [0.5], accuracy)
+    median_df = spark.createDataFrame([(g, v) for g, _, v, _ in medians],
+                                      "score int, median_answer_days double")
+    return totals.join(F.broadcast(median_df), "score", "left").select(
+        F.when(F.col("score") != _NO_SCORE, F.col("score")).alias("review_score"),
+        "reviews", "answered", "mean_answer_days", "median_answer_days",
+    )

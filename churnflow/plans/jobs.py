@@ -207,6 +207,16 @@ def reviews_csv_roundtrip(spark: SparkSession, folder: str, out_dir: str | None
     return read_csv_table(spark, path, RAW_SCHEMAS["reviews"])
 
 
+def seller_item_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Items, distinct orders, revenue and freight per seller from the item extract."""
+    return reports.seller_summary(read_raw_table(spark, folder, "items"))
+
+
+def review_answer_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews, answered reviews and mean and median answer delay in days per score."""
+    return reports.review_answer_latency(read_raw_table(spark, folder, "reviews"))
+
+
 # ---------------------------------------------------------------- model preparation
 
 def feature_medians(spark: SparkSession, folder: str) -> DataFrame:

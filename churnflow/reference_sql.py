@@ -38,6 +38,8 @@ _QUERIES = {
     "raw_required_columns": ("raw_required_columns", []),
     "bronze_landing": ("bronze_landing", []),
     "reviews_csv_roundtrip": ("reviews", []),
+    "seller_item_summary": ("seller_item_summary", []),
+    "review_answer_latency": ("review_answer_latency", []),
     "silver_orders_master": ("orders_master", []),
     "layer_table_rerun": ("orders_master", []),
     "unmatched_order_customers": ("unmatched_order_customers", ["orders_master"]),
