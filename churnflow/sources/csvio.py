@@ -29,15 +29,13 @@ _COMMON = {
 }
 
 
-def write_csv_table(df: DataFrame, path: str, mode: str = "overwrite",
-                    single_file: bool = False) -> None:
+def write_csv_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` as a folder of CSV part files with a header row and no index.
 
-    ``single_file`` coalesces to one part for hand-off to tools that want one
-    file; it funnels all rows through one task, so leave it off for large tables.
+    Each task writes its own part, so the export scales with the cluster; a
+    reader of the folder reads all parts (each with its own header row).
     """
-    out = df.coalesce(1) if single_file else df
-    out.write.mode(mode).options(**_COMMON, nullValue="", emptyValue='""').csv(path)
+    df.write.mode(mode).options(**_COMMON, nullValue="", emptyValue='""').csv(path)
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: StructType | str | None = None,
