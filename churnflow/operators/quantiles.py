@@ -31,11 +31,12 @@ def exact_percentiles(df: DataFrame, group: str, value: str, probs: list[float],
     delta = 2.0 / accuracy
     lows = [max(0.0, p - delta) for p in probs]
     highs = [min(1.0, p + delta) for p in probs]
+    # One sketch per group answers both the lower and the upper bracket edges.
+    n = len(probs)
     stats = x.groupBy("g").agg(
         F.count("x").alias("m"),
-        F.percentile_approx("x", lows, accuracy).alias("lo"),
-        F.percentile_approx("x", highs, accuracy).alias("hi"),
-    )
+        F.percentile_approx("x", lows + highs, accuracy).alias("q"),
+    ).select("g", "m", F.slice("q", 1, n).alias("lo"), F.slice("q", n + 1, n).alias("hi"))
     brackets = stats.select(
         "g", "m",
         F.posexplode(F.arrays_zip(F.col("lo").alias("lo"), F.col("hi").alias("hi"))).alias("i", "b"),
