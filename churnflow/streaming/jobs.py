@@ -17,7 +17,7 @@ from churnflow.functions.timeparse import parse_time_text
 from churnflow.operators.features import customer_features
 from churnflow.operators.orders import MONEY, orders_master
 from churnflow.schemas import CUSTOMER_FEATURES_SCHEMA, ORDERS_MASTER_SCHEMA, RAW_SCHEMAS
-from churnflow.streaming.tables import BUCKET, bucket_list, key_bucket, read_buckets, upsert
+from churnflow.streaming.tables import BUCKET, BUCKETS, bucket_list, key_bucket, read_buckets, upsert
 
 
 def _source(spark: SparkSession, folder: str, schema: str, max_files: int | None) -> DataFrame:
@@ -51,12 +51,14 @@ def land_stream(spark: SparkSession, source: str, name: str, target: str, checkp
 
 
 def payment_totals_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
-                          max_files: int | None = None, available_now: bool = True):
+                          max_files: int | None = None, available_now: bool = True,
+                          buckets: int = BUCKETS):
     """Keep per-order payment totals current from a stream of payment rows.
 
     A streaming aggregation holds each order's running total in the state
     store; every batch hands over only the orders it changed, which are
-    upserted into the stored table.  Repeated rows are separate payments.
+    upserted into the stored table (``buckets`` hash buckets of order id).
+    Repeated rows are separate payments.
     """
     stream = _source(spark, source, RAW_SCHEMAS["payments"], max_files)
     totals = stream.groupBy("order_id").agg(
@@ -66,7 +68,8 @@ def payment_totals_stream(spark: SparkSession, source: str, target: str, checkpo
     def merge(batch: DataFrame, _batch_id: int) -> None:
         batch = batch.persist()
         try:
-            upsert(batch.sparkSession, target, schema, ["order_id"], batch, batch)
+            upsert(batch.sparkSession, target, schema, ["order_id"], batch, batch,
+                   buckets=buckets)
         finally:
             batch.unpersist()
 
@@ -77,12 +80,13 @@ def payment_totals_stream(spark: SparkSession, source: str, target: str, checkpo
 
 def daily_orders_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
                         status: str = "delivered", max_files: int | None = None,
-                        available_now: bool = True):
+                        available_now: bool = True, buckets: int = 8):
     """Distinct delivered orders per purchase day, from the order feed as it arrives.
 
     No watermark is set, so rows arriving months late still count; the state of
     seen (day, order) pairs is kept for that reason.  Changed day counts are
-    upserted into the stored table every batch.
+    upserted into the stored table every batch; it holds one row per day, so a
+    few buckets suffice.
     """
     stream = _source(spark, source, RAW_SCHEMAS["orders"], max_files)
     days = (stream.where(F.col("order_status") == F.lit(status))
@@ -94,7 +98,7 @@ def daily_orders_stream(spark: SparkSession, source: str, target: str, checkpoin
     def merge(batch: DataFrame, _batch_id: int) -> None:
         batch = batch.persist()
         try:
-            upsert(batch.sparkSession, target, schema, ["day"], batch, batch)
+            upsert(batch.sparkSession, target, schema, ["day"], batch, batch, buckets=buckets)
         finally:
             batch.unpersist()
 
@@ -107,9 +111,10 @@ def _key_of(name: str) -> str:
     return "customer_id" if name == "customers" else "order_id"
 
 
-def _land(batch: DataFrame, landing: str, name: str, batch_id: int, key: str) -> None:
+def _land(batch: DataFrame, landing: str, name: str, batch_id: int, key: str, buckets: int) -> None:
     """Store a batch under (key bucket, batch id); a replayed batch overwrites itself."""
-    (batch.withColumn(BUCKET, key_bucket([key])).withColumn("batch", F.lit(batch_id).cast("bigint"))
+    (batch.withColumn(BUCKET, key_bucket([key], buckets))
+     .withColumn("batch", F.lit(batch_id).cast("bigint"))
      .repartition(F.col(BUCKET))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET, "batch").parquet(os.path.join(landing, name)))
@@ -138,12 +143,17 @@ class MasterStream:
     master bucketed by person is kept as well, and the persons of the old and
     new rows of those orders are recomputed from it.  Every read is pruned to
     the buckets the batch touches, so a batch costs in proportion to its keys.
+
+    ``buckets`` fixes the layout of every table the job writes and cannot
+    change once they exist.  Size it to the data: enough buckets that one
+    bucket of the largest landed table stays a few hundred megabytes, and no
+    more, since every bucket a batch touches is one more file per write.
     """
 
     def __init__(self, spark: SparkSession, landing: str, master: str, features: str | None = None,
-                 snapshot: str = "2018-10-17"):
+                 snapshot: str = "2018-10-17", buckets: int = BUCKETS):
         self.spark, self.landing, self.master, self.features = spark, landing, master, features
-        self.snapshot = snapshot
+        self.snapshot, self.buckets = snapshot, buckets
 
     @property
     def _by_person(self) -> str:
@@ -154,28 +164,29 @@ class MasterStream:
         if name != "customers":
             return batch.select("order_id").distinct()
         ids = batch.select("customer_id").distinct()
-        index = _landed(spark, self.landing, _ORDER_INDEX, bucket_list(ids, ["customer_id"]),
-                        _ORDER_INDEX_SCHEMA)
+        index = _landed(spark, self.landing, _ORDER_INDEX,
+                        bucket_list(ids, ["customer_id"], self.buckets), _ORDER_INDEX_SCHEMA)
         return index.join(ids, "customer_id", "left_semi").select("order_id").distinct()
 
     def _merge(self, name: str, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            _land(batch, self.landing, name, batch_id, _key_of(name))
+            _land(batch, self.landing, name, batch_id, _key_of(name), self.buckets)
             if name == "orders":
                 _land(batch.select("customer_id", "order_id"), self.landing, _ORDER_INDEX,
-                      batch_id, "customer_id")
+                      batch_id, "customer_id", self.buckets)
             touched = self._touched_orders(name, batch).checkpoint(eager=True)
         finally:
             batch.unpersist()
-        order_buckets = bucket_list(touched, ["order_id"])
+        order_buckets = bucket_list(touched, ["order_id"], self.buckets)
         if not order_buckets:
             return
         scoped = {n: _landed(spark, self.landing, n, order_buckets).join(touched, "order_id", "left_semi")
                   for n in ("orders", "payments", "reviews")}
         wanted = scoped["orders"].select("customer_id").distinct().checkpoint(eager=True)
-        customers = _landed(spark, self.landing, "customers", bucket_list(wanted, ["customer_id"]))
+        customers = _landed(spark, self.landing, "customers",
+                            bucket_list(wanted, ["customer_id"], self.buckets))
         customers = customers.join(wanted, "customer_id", "left_semi")
         fresh = orders_master(scoped["orders"], customers, scoped["payments"],
                               scoped["reviews"]).checkpoint(eager=True)
@@ -185,16 +196,18 @@ class MasterStream:
                       .unionByName(fresh.select("customer_unique_id")).distinct()
                       .checkpoint(eager=True))
         upsert(spark, self.master, ORDERS_MASTER_SCHEMA, ["order_id"], touched, fresh,
-               touched=order_buckets)
+               touched=order_buckets, buckets=self.buckets)
         if self.features:
-            person_buckets = bucket_list(people, ["customer_unique_id"])
+            person_buckets = bucket_list(people, ["customer_unique_id"], self.buckets)
             upsert(spark, self._by_person, ORDERS_MASTER_SCHEMA, ["order_id"], touched, fresh,
-                   bucket_cols=["customer_unique_id"], touched=person_buckets)
+                   bucket_cols=["customer_unique_id"], touched=person_buckets,
+                   buckets=self.buckets)
             rows = read_buckets(spark, self._by_person, ORDERS_MASTER_SCHEMA, person_buckets)
             mine = rows.join(people, rows["customer_unique_id"].eqNullSafe(
                 people["customer_unique_id"]), "left_semi")
             upsert(spark, self.features, CUSTOMER_FEATURES_SCHEMA, ["customer_unique_id"],
-                   people, customer_features(mine, self.snapshot), touched=person_buckets)
+                   people, customer_features(mine, self.snapshot), touched=person_buckets,
+                   buckets=self.buckets)
 
     def run(self, sources: dict[str, str], checkpoint: str, max_files: int | None = None):
         """Catch up on every source in turn (orders, customers, payments, reviews)."""
