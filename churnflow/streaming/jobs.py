@@ -115,7 +115,7 @@ def _land(batch: DataFrame, landing: str, name: str, batch_id: int, key: str, bu
     """Store a batch under (key bucket, batch id); a replayed batch overwrites itself."""
     (batch.withColumn(BUCKET, key_bucket([key], buckets))
      .withColumn("batch", F.lit(batch_id).cast("bigint"))
-     .repartition(F.col(BUCKET))
+     .hint("rebalance", F.col(BUCKET))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET, "batch").parquet(os.path.join(landing, name)))
 

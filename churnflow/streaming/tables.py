@@ -78,15 +78,20 @@ def upsert(spark: SparkSession, path: str, schema: str, keys: list[str], changed
     old = stored.select(*columns)
     cond = [old[k].eqNullSafe(changed[k]) for k in keys]
     kept = old.join(changed, cond, "left_anti")
-    # One task per bucket, so each touched partition gets one new file.
+    # Rebalanced by bucket: a small bucket is written by one task (one new file),
+    # while adaptive execution splits a bucket that one hot key made large (a
+    # person holding a tenth of all orders) over several tasks.
     content = (kept.select(*columns).unionByName(new_rows.select(*columns))
                .withColumn(BUCKET, key_bucket(bucket_cols, buckets))
-               .repartition(F.col(BUCKET))
+               .hint("rebalance", F.col(BUCKET))
                .checkpoint(eager=True))
-    present = {r[0] for r in content.select(BUCKET).distinct().collect()}
-    had = {r[0] for r in stored.select(BUCKET).distinct().collect()}
+    # One pass names each bucket that holds rows now, or held rows before only.
+    seen = (content.select(BUCKET, F.lit(True).alias("now"))
+            .unionByName(stored.select(BUCKET, F.lit(False).alias("now")))
+            .groupBy(BUCKET).agg(F.max("now").alias("now")).collect())
+    present = {r[BUCKET] for r in seen if r["now"]}
     # Buckets that held rows and now hold none are overwritten with an empty file.
-    for b in sorted(had - present):
+    for b in sorted(r[BUCKET] for r in seen if not r["now"]):
         spark.createDataFrame([], schema).write.mode("overwrite").parquet(
             os.path.join(path, f"{BUCKET}={b}"))
     if present:
