@@ -6,7 +6,8 @@ brackets each wanted rank in a narrow value range; then one pass counts the
 values below the range and groups the values inside it, whose number is bounded
 by about ``4 / accuracy`` of the data, and the exact order statistics are read
 off those counts.  If a bracket misses (it cannot with the sketch's guarantee,
-but the check is cheap) that group falls back to Spark's exact ``percentile``.
+but the check is cheap) that group alone is redone with a wider bracket, up to
+its whole range, so no group ever lands in one aggregation buffer.
 Percentiles interpolate at position ``1 + (m - 1) p`` of the sorted values.
 """
 
@@ -28,15 +29,32 @@ def exact_percentiles(df: DataFrame, group: str, value: str, probs: list[float],
     """
     x = df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("x"))
     x = x.where(F.col("x").isNotNull() & ~F.isnan("x"))
-    delta = 2.0 / accuracy
-    lows = [max(0.0, p - delta) for p in probs]
-    highs = [min(1.0, p + delta) for p in probs]
-    # One sketch per group answers both the lower and the upper bracket edges.
+    out, pending, width = [], None, 2.0
+    while True:
+        part = x if pending is None else x.where(F.col("g").isin(pending))
+        found, missed = _bracketed(part, probs, accuracy, width / accuracy)
+        out.extend(found)
+        if not missed:
+            return out
+        # A missed group is retried alone with an eight times wider bracket; once
+        # the bracket spans the whole group (min to max) it cannot miss.
+        pending, width = sorted(missed), width * 8
+
+
+def _bracketed(x: DataFrame, probs: list[float], accuracy: int, delta: float) -> tuple[list, set]:
+    """One bracketed pass over ``x`` (columns g, x): the answered rows and the missed groups."""
     n = len(probs)
-    stats = x.groupBy("g").agg(
-        F.count("x").alias("m"),
-        F.percentile_approx("x", lows + highs, accuracy).alias("q"),
-    ).select("g", "m", F.slice("q", 1, n).alias("lo"), F.slice("q", n + 1, n).alias("hi"))
+    if delta >= 1.0:
+        edges = [F.array_repeat(F.min("x"), n).alias("lo"), F.array_repeat(F.max("x"), n).alias("hi")]
+        stats = x.groupBy("g").agg(F.count("x").alias("m"), *edges)
+    else:
+        lows = [max(0.0, p - delta) for p in probs]
+        highs = [min(1.0, p + delta) for p in probs]
+        # One sketch per group answers both the lower and the upper bracket edges.
+        stats = x.groupBy("g").agg(
+            F.count("x").alias("m"),
+            F.percentile_approx("x", lows + highs, accuracy).alias("q"),
+        ).select("g", "m", F.slice("q", 1, n).alias("lo"), F.slice("q", n + 1, n).alias("hi"))
     brackets = stats.select(
         "g", "m",
         F.posexplode(F.arrays_zip(F.col("lo").alias("lo"), F.col("hi").alias("hi"))).alias("i", "b"),
@@ -48,7 +66,7 @@ def exact_percentiles(df: DataFrame, group: str, value: str, probs: list[float],
               .groupBy("g", "i", "x").agg(F.count(F.lit(1)).alias("c")))
     w = Window.partitionBy("g", "i").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
     cum = inside.withColumn("cum", F.sum("c").over(w))
-    probs_df = df.sparkSession.createDataFrame(list(enumerate(probs)), "i int, p double")
+    probs_df = x.sparkSession.createDataFrame(list(enumerate(probs)), "i int, p double")
     ranks = (brackets.join(F.broadcast(probs_df), "i")
              .withColumn("pos", F.lit(1.0) + (F.col("m") - 1) * F.col("p"))
              .withColumn("k_lo", F.floor("pos")).withColumn("k_hi", F.ceil("pos")))
@@ -60,22 +78,17 @@ def exact_percentiles(df: DataFrame, group: str, value: str, probs: list[float],
                   F.max("rank").alias("top"), F.first("below").alias("below")))
     result = ranks.join(picked, ["g", "i"], "left").select(
         "g", "i", "p", "m", "pos", "k_lo", "k_hi", "v_lo", "v_hi", "below", "top").collect()
-    out, retry = [], set()
+    rows, missed = {}, set()
     for r in result:
         if r["m"] == 0:
-            out.append((r["g"], r["p"], None, 0))
+            rows[(r["g"], r["i"])] = (r["g"], r["p"], None, 0)
             continue
         ok = (r["below"] is not None and r["below"] < r["k_lo"] and r["top"] is not None
               and r["top"] >= r["k_hi"] and r["v_lo"] is not None and r["v_hi"] is not None)
         if not ok:
-            retry.add(r["g"])
+            missed.add(r["g"])
             continue
         frac = r["pos"] - math.floor(r["pos"])
-        out.append((r["g"], r["p"], r["v_lo"] + frac * (r["v_hi"] - r["v_lo"]), r["m"]))
-    if retry:
-        exact = (x.where(F.col("g").isin(list(retry)))
-                 .groupBy("g").agg(F.percentile("x", probs).alias("q"), F.count("x").alias("m"))
-                 .collect())
-        for r in exact:
-            out.extend((r["g"], p, q, r["m"]) for p, q in zip(probs, r["q"]))
-    return out
+        rows[(r["g"], r["i"])] = (r["g"], r["p"], r["v_lo"] + frac * (r["v_hi"] - r["v_lo"]), r["m"])
+    # A missed group is answered whole in a later pass, not partly here.
+    return [v for (g, _), v in rows.items() if g not in missed], missed
