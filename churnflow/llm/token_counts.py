@@ -24,6 +24,7 @@ from churnflow.llm.units import UnitCache, gather
 from churnflow.llm.words import SpanHasher, text_buffers, text_ranges
 
 PAIRS = 1 << 18                               # token pairs that a worker remembers
+_EMPTY, _BLANK = (pa.scalar(x, pa.large_string()) for x in ("", " "))
 _MARK = "▁"                                # how the model writes a space
 
 
@@ -114,8 +115,8 @@ def token_prefix_counts(docs: DataFrame, model: bytes, limit: int, text: str = "
             column = batch.column(text).cast(pa.large_string()).fill_null("")
             for start, stop in text_ranges(column):
                 texts = pc.replace_substring(column.slice(start, stop - start), _MARK, " ")
-                texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(
-                    "", texts, " "))            # the model reads each text after a space
+                texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(
+                    _EMPTY, texts, _BLANK))     # the model reads each text after a space
                 data, offsets = text_buffers(texts)
                 counts, first = shared.value.table(data[offsets[0]:offsets[-1]],
                                                    offsets - offsets[0])
