@@ -11,6 +11,7 @@ document id order.  Spark commits the files, so a lost executor leaves no torn s
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -95,6 +96,7 @@ class WordTokenizer:
     def encode(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Per block of texts: its first row, the ids, and where each text's ids start."""
         if "_cache" not in self.__dict__:
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"       # Spark runs a task per core
             tokenizer = tokenizers.Tokenizer.from_str(self.model)
             self._cache = UnitCache(lambda words: [e.ids for e in tokenizer.encode_batch_fast(
                 [w.decode() for w in words], add_special_tokens=False)])

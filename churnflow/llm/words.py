@@ -30,18 +30,32 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse from 0 on; the tables grow with the longest block."""
+    global _POWERS
+    if len(_POWERS[0]) < size:
+        tables = []
+        for base in (_BASE, _INVERSE):
+            table = np.full(max(size, 2 * BLOCK_BYTES), base, np.uint64)
+            table[0] = 1
+            tables.append(np.cumprod(table, out=table))
+        _POWERS = tuple(tables)
+    return _POWERS[0][:size], _POWERS[1][:size]
+
+
+_POWERS = (np.ones(1, np.uint64), np.ones(1, np.uint64))
+
+
 class SpanHasher:
     """Hashes of any byte spans of one buffer, from one running polynomial sum."""
 
     def __init__(self, data: np.ndarray):
-        n = len(data) + 1
-        powers = np.full(n, _BASE, np.uint64)
-        self._inverse = np.full(n, _INVERSE, np.uint64)
-        powers[0] = self._inverse[0] = 1
-        np.cumprod(powers, out=powers)
-        np.cumprod(self._inverse, out=self._inverse)
-        self._sums = np.zeros(n, np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:-1], out=self._sums[1:])
+        powers, self._inverse = _powers(len(data) + 1)
+        self._sums = np.zeros(len(data) + 1, np.uint64)
+        terms = data.astype(np.uint64)
+        terms += np.uint64(1)
+        terms *= powers[:-1]
+        np.cumsum(terms, out=self._sums[1:])
 
     def hash(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self._sums[ends] - self._sums[starts]) * self._inverse[starts])
