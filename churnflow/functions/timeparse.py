@@ -4,9 +4,8 @@ The raw extracts carry times as text.  Only two layouts are accepted:
 ``YYYY-MM-DD HH:MM:SS`` and ``YYYY-MM-DD`` (midnight), each naming a real
 calendar date and time.  Anything else (empty, ``not-a-date``, month 00 or 13,
 February 30, stray spaces) becomes NULL and never raises, also under ANSI mode.
-Spark's datetime parser is strict about field widths and ranges, so the two
-``try_to_timestamp`` calls are all that is needed and the expression stays in
-whole-stage code generation.
+Spark's datetime parser is strict about ranges but takes a signed year of more than
+four digits, so the text's length is checked as well.
 """
 
 from __future__ import annotations
@@ -25,7 +24,8 @@ def _col(c: Column | str) -> Column:
 def parse_time_text(c: Column | str) -> Column:
     """Timestamp of a raw time text, or NULL when it is not one of the two layouts."""
     text = _col(c)
-    return F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in TIME_FORMATS])
+    return F.coalesce(*[F.when(F.length(text) == len(fmt), F.try_to_timestamp(text, F.lit(fmt)))
+                        for fmt in TIME_FORMATS])
 
 
 def parse_date_text(c: Column | str) -> Column:
@@ -36,7 +36,7 @@ def parse_date_text(c: Column | str) -> Column:
 def is_malformed_time(c: Column | str) -> Column:
     """True for text that is present, not blank, and still does not parse."""
     text = _col(c)
-    return (text.isNotNull() & (F.trim(text) != F.lit("")) & parse_time_text(text).isNull())
+    return (text.isNotNull() & ~text.rlike(r"^\s*$") & parse_time_text(text).isNull())
 
 
 def delivery_days(delivered: Column | str, purchased: Column | str) -> Column:

@@ -25,12 +25,17 @@ def class_totals(scored: DataFrame, label: str = "is_churned") -> DataFrame:
 
 def accuracy(scored: DataFrame, label: str = "is_churned",
              predicted: str = "predicted") -> DataFrame:
-    """Rows, correct predictions, predicted positives and their share correct."""
+    """Rows, correct predictions, predicted positives and their share correct.
+
+    The share is NULL if no row has a prediction.
+    """
     return scored.agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.count_if(F.col(predicted) == F.col(label)).alias("correct"),
         F.count_if(F.col(predicted) == 1).alias("predicted_pos"),
-    ).withColumn("accuracy", F.try_divide(F.col("correct").cast("double"), F.col("test_rows")))
+        F.count(predicted).alias("_predicted"),
+    ).withColumn("accuracy", F.when(F.col("_predicted") > 0, F.try_divide(
+        F.col("correct").cast("double"), F.col("test_rows")))).drop("_predicted")
 
 
 def score_counts(scored: DataFrame, score: str = "probability",

@@ -55,6 +55,12 @@ class LogitFit:
         return self.converged and self.intercept is not None and all(
             c is not None and math.isfinite(c) for c in self.coefficients)
 
+    @property
+    def scorable(self) -> bool:
+        """True when the last iteration left finite estimates, converged or not."""
+        return self.intercept is not None and all(
+            c is not None and math.isfinite(c) for c in [self.intercept, *self.coefficients])
+
     def linear_predictor(self) -> Column:
         """intercept + sum(estimate * feature) as a column expression."""
         expr = F.lit(self.intercept)
@@ -63,8 +69,11 @@ class LogitFit:
         return expr
 
     def probability(self) -> Column:
-        """Fitted churn probability 1 / (1 + exp(-eta)); NULL if the fit is not usable."""
-        if not self.usable:
+        """Churn probability 1 / (1 + exp(-eta)) under the last iteration's estimates.
+
+        A fit that did not converge still ranks and classifies; NULL without finite estimates.
+        """
+        if not self.scorable:
             return F.lit(None).cast("double")
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-self.linear_predictor()))
 
@@ -173,11 +182,11 @@ def fit_stats(spark: SparkSession, fit: LogitFit) -> DataFrame:
 
 def deviance_residuals(train: DataFrame, fit: LogitFit) -> DataFrame:
     """Signed deviance residual of every training row under the fitted model."""
-    p = fit.probability()
+    eta = fit.linear_predictor()
     y = F.col(fit.label).cast("double")
-    loglik = y * F.log(p) + (F.lit(1.0) - y) * F.log(F.lit(1.0) - p)
+    loglik = y * eta - _softplus(eta)          # finite also where the probability is 0 or 1
     return train.select(
-        (F.signum(y - p) * F.sqrt(F.greatest(F.lit(0.0), F.lit(-2.0) * loglik))).alias("residual"))
+        (F.signum(y - F.lit(0.5)) * F.sqrt(F.greatest(F.lit(0.0), F.lit(-2.0) * loglik))).alias("residual"))
 
 
 def residual_summary(spark: SparkSession, train: DataFrame, fit: LogitFit) -> DataFrame:

@@ -7,6 +7,7 @@ folder under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ from churnflow.operators.model import (
 from churnflow.operators.ordered import BUCKET_COLUMN, range_bucketed, with_global_position
 from churnflow.operators.prepare import KEY, LABEL, train_only_frame
 from churnflow.plans import stages
+from churnflow.plans.layers import CSV_PARTS, store_features
 from churnflow.schemas import (
     CUSTOMER_FEATURES_SCHEMA,
     FEATURE_COLUMNS,
@@ -39,6 +41,9 @@ from churnflow.sources.raw import read_raw_table
 from churnflow.sources.store import land_tables, read_table, write_table
 
 
+log = logging.getLogger(__name__)
+
+
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir or scratch_path(spark, name)
 
@@ -78,7 +83,7 @@ def order_time_parsing(spark: SparkSession, folder: str) -> DataFrame:
 def silver_orders_master(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The order master, stored in replace mode and read back from storage."""
     path = os.path.join(_out(spark, out_dir, "silver"), "orders_master")
-    write_table(stages.master(spark, folder), path)
+    log.info("orders_master: %d rows written", write_table(stages.master(spark, folder), path))
     return read_table(spark, path)
 
 
@@ -154,9 +159,15 @@ def raw_required_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- features and reports
 
-def gold_customer_features(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per person with recency, frequency, money and service features and the label."""
-    return stages.features(spark, folder)
+def gold_customer_features(spark: SparkSession, folder: str,
+                           out_dir: str | None = None) -> DataFrame:
+    """One row per person with recency, frequency, money and service features and the label.
+
+    The rows are stored as a table, a Parquet copy and a CSV export, and read back.
+    """
+    path = _out(spark, out_dir, "gold")
+    store_features(stages.features(spark, folder), path)
+    return read_table(spark, os.path.join(path, "customer_features"))
 
 
 def churned_customer_value(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,8 +207,8 @@ def snapshot_churn_series(spark: SparkSession, folder: str) -> DataFrame:
 def features_csv_roundtrip(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Export the features as CSV parts (header, no index) and load them back typed."""
     path = os.path.join(_out(spark, out_dir, "features-csv"), "customer_features")
-    write_csv_table(stages.features(spark, folder), path)
-    return read_csv_table(spark, path, CUSTOMER_FEATURES_SCHEMA)
+    write_csv_table(stages.features(spark, folder), path, parts=CSV_PARTS)
+    return read_csv_table(spark, path, CUSTOMER_FEATURES_SCHEMA, multi_line=False)
 
 
 def reviews_csv_roundtrip(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -21,6 +21,7 @@ from churnflow.sources.store import land_tables, read_table, write_table
 
 log = logging.getLogger(__name__)
 
+CSV_PARTS = 8                                  # files of the feature export
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 
 
@@ -55,12 +56,19 @@ def gold_stage(spark: SparkSession, out_dir: str, snapshot: str, fmt: str = "par
     index) for the modelling stage.  Returns the rows written.
     """
     master = read_table(spark, os.path.join(out_dir, SILVER, "orders_master"), fmt)
-    gold = os.path.join(out_dir, GOLD)
-    rows = write_table(customer_features(master, snapshot),
-                       os.path.join(gold, "customer_features"), fmt)
+    return store_features(customer_features(master, snapshot), os.path.join(out_dir, GOLD), fmt)
+
+
+def store_features(features: DataFrame, gold: str, fmt: str = "parquet") -> int:
+    """Store the customer features under ``gold`` as table, Parquet copy and CSV parts.
+
+    Logs the rows written and the persons per label, and returns the rows.
+    """
+    spark = features.sparkSession
+    rows = write_table(features, os.path.join(gold, "customer_features"), fmt)
     stored = read_table(spark, os.path.join(gold, "customer_features"), fmt)
     stored.write.mode("overwrite").parquet(os.path.join(gold, "customer_features_parquet"))
-    write_csv_table(stored, os.path.join(gold, "customer_features_csv"))
+    write_csv_table(stored, os.path.join(gold, "customer_features_csv"), parts=CSV_PARTS)
     log.info("gold customer_features: %d rows written", rows)
     for r in churn_class_counts(stored).collect():
         log.info("gold is_churned=%s: %d persons", r["is_churned"], r["customers"])

@@ -74,7 +74,7 @@ def modelling_stage(spark: SparkSession, out_dir: str, predictors=FEATURE_COLUMN
 
     gold = os.path.join(out_dir, layers.GOLD)
     feats = materialize(read_csv_table(spark, os.path.join(gold, "customer_features_csv"),
-                                       CUSTOMER_FEATURES_SCHEMA))
+                                       CUSTOMER_FEATURES_SCHEMA, multi_line=False))
     medians = median_values(feature_medians(feats))
     frame = model_frame(feats, medians)
     split = train_test_split(frame, KEY, SEED, TRAIN_FRACTION)

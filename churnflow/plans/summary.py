@@ -37,9 +37,9 @@ def summary_rows(spark: SparkSession, m: Modelling, diagnostics: bool = False) -
         "train_rows": fit.train_rows,
         "null_deviance": fit.null_deviance,
         "null_df": fit.null_df,
-        "residual_deviance": fit.residual_deviance if fit.usable else None,
+        "residual_deviance": fit.residual_deviance if fit.scorable else None,
         "residual_df": fit.residual_df,
-        "aic": fit.aic if fit.usable else None,
+        "aic": fit.aic if fit.scorable else None,
     }
     if diagnostics:
         stats.update({"iterations": fit.iterations, "converged": 1.0 if fit.converged else 0.0})

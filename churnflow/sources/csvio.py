@@ -29,12 +29,15 @@ _COMMON = {
 }
 
 
-def write_csv_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv_table(df: DataFrame, path: str, mode: str = "overwrite",
+                    parts: int | None = None) -> None:
     """Write ``df`` as a folder of CSV part files with a header row and no index.
 
     Each task writes its own part, so the export scales with the cluster; a
-    reader of the folder reads all parts (each with its own header row).
+    reader of the folder reads all parts (each with its own header row).  ``parts``
+    sets the number of files where the plan alone might write a single one.
     """
+    df = df.repartition(parts) if parts else df
     df.write.mode(mode).options(**_COMMON, nullValue="", emptyValue='""').csv(path)
 
 
