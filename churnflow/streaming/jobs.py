@@ -12,12 +12,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from churnflow.functions.timeparse import parse_time_text
 from churnflow.operators.features import customer_features
 from churnflow.operators.orders import MONEY, orders_master
 from churnflow.schemas import CUSTOMER_FEATURES_SCHEMA, ORDERS_MASTER_SCHEMA, RAW_SCHEMAS
-from churnflow.streaming.tables import BUCKET, BUCKETS, bucket_list, key_bucket, read_buckets, upsert
+from churnflow.session import checkpoint_dir
+from churnflow.streaming.tables import BUCKET, BUCKETS, KeyedStore, bucket_list, key_bucket
+
+TOTALS_SCHEMA = "order_id string, order_value double"
+DAYS_SCHEMA = "day date, orders bigint"
 
 
 def _source(spark: SparkSession, folder: str, schema: str, max_files: int | None) -> DataFrame:
@@ -50,32 +55,37 @@ def land_stream(spark: SparkSession, source: str, name: str, target: str, checkp
     return _run(writer, available_now)
 
 
+def _keep_current(changes: DataFrame, store: KeyedStore, name: str, schema: str, key: str,
+                  checkpoint: str, available_now: bool):
+    """Replace the rows of every key that a batch of the aggregate ``changes`` updates."""
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            store.begin()
+            store.replace(name, schema, [key], batch, batch)
+            store.publish()
+        finally:
+            batch.unpersist()
+
+    return _run(changes.writeStream.outputMode("update").foreachBatch(merge)
+                .option("checkpointLocation", checkpoint), available_now)
+
+
 def payment_totals_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
                           max_files: int | None = None, available_now: bool = True,
                           buckets: int = BUCKETS):
     """Keep per-order payment totals current from a stream of payment rows.
 
     A streaming aggregation holds each order's running total in the state
-    store; every batch hands over only the orders it changed, which are
-    upserted into the stored table (``buckets`` hash buckets of order id).
-    Repeated rows are separate payments.
+    store; every batch hands over only the orders it changed, which replace
+    those in table ``payment_totals`` of the keyed store ``target``
+    (``buckets`` hash buckets of order id).  Repeated rows are separate payments.
     """
     stream = _source(spark, source, RAW_SCHEMAS["payments"], max_files)
     totals = stream.groupBy("order_id").agg(
         F.sum(F.col("payment_value").cast(MONEY)).cast("double").alias("order_value"))
-    schema = "order_id string, order_value double"
-
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            upsert(batch.sparkSession, target, schema, ["order_id"], batch, batch,
-                   buckets=buckets)
-        finally:
-            batch.unpersist()
-
-    writer = (totals.writeStream.outputMode("update").foreachBatch(merge)
-              .option("checkpointLocation", checkpoint))
-    return _run(writer, available_now)
+    return _keep_current(totals, KeyedStore(spark, target, buckets), "payment_totals", TOTALS_SCHEMA,
+                         "order_id", checkpoint, available_now)
 
 
 def daily_orders_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -84,27 +94,18 @@ def daily_orders_stream(spark: SparkSession, source: str, target: str, checkpoin
     """Distinct delivered orders per purchase day, from the order feed as it arrives.
 
     No watermark is set, so rows arriving months late still count; the state of
-    seen (day, order) pairs is kept for that reason.  Changed day counts are
-    upserted into the stored table every batch; it holds one row per day, so a
-    few buckets suffice.
+    seen (day, order) pairs is kept for that reason (on disk, with the RocksDB
+    state store that ``build_session`` selects).  Every batch replaces the changed
+    days in table ``daily_orders`` of the keyed store ``target``; it holds one
+    row per day, so a few buckets suffice.
     """
     stream = _source(spark, source, RAW_SCHEMAS["orders"], max_files)
     days = (stream.where(F.col("order_status") == F.lit(status))
             .select(F.to_date(parse_time_text("order_purchase_timestamp")).alias("day"), "order_id")
             .dropDuplicates(["day", "order_id"])
             .groupBy("day").agg(F.count(F.lit(1)).alias("orders")))
-    schema = "day date, orders bigint"
-
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            upsert(batch.sparkSession, target, schema, ["day"], batch, batch, buckets=buckets)
-        finally:
-            batch.unpersist()
-
-    writer = (days.writeStream.outputMode("update").foreachBatch(merge)
-              .option("checkpointLocation", checkpoint))
-    return _run(writer, available_now)
+    return _keep_current(days, KeyedStore(spark, target, buckets), "daily_orders", DAYS_SCHEMA, "day",
+                         checkpoint, available_now)
 
 
 def _key_of(name: str) -> str:
@@ -123,8 +124,13 @@ def _land(batch: DataFrame, landing: str, name: str, batch_id: int, key: str, bu
 def _landed(spark: SparkSession, landing: str, name: str, only: list[int],
             schema: str | None = None) -> DataFrame:
     """Rows landed so far for ``name`` in the given key buckets (empty before the first batch)."""
-    return read_buckets(spark, os.path.join(landing, name), schema or RAW_SCHEMAS[name], only,
-                        extra="batch bigint")
+    schema = schema or RAW_SCHEMAS[name]
+    try:
+        rows = spark.read.schema(f"{schema}, {BUCKET} int, batch bigint").parquet(
+            os.path.join(landing, name))
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    return rows.where(F.col(BUCKET).isin(only)).drop(BUCKET, "batch")
 
 
 _ORDER_INDEX = "orders_by_customer"
@@ -139,25 +145,33 @@ class MasterStream:
     index.  A batch of any source names the orders it can change (its order
     ids, or for customers the orders of its customer ids); those orders are
     recomputed from the landed copies with the batch rules of the order master
-    and replaced in the stored master.  With ``features`` set, a copy of the
+    and replaced in the stored master.  With ``with_features``, a copy of the
     master bucketed by person is kept as well, and the persons of the old and
     new rows of those orders are recomputed from it.  Every read is pruned to
     the buckets the batch touches, so a batch costs in proportion to its keys.
 
+    All tables of a batch are published in one step, so a job that stops at any
+    point inside a batch and starts again ends with the same tables.
+
     ``buckets`` fixes the layout of every table the job writes and cannot
-    change once they exist.  Size it to the data: enough buckets that one
-    bucket of the largest landed table stays a few hundred megabytes, and no
-    more, since every bucket a batch touches is one more file per write.
+    change once they exist; see :func:`churnflow.streaming.tables.buckets_for`.
     """
 
-    def __init__(self, spark: SparkSession, landing: str, master: str, features: str | None = None,
+    def __init__(self, spark: SparkSession, root: str, with_features: bool = False,
                  snapshot: str = "2018-10-17", buckets: int = BUCKETS):
-        self.spark, self.landing, self.master, self.features = spark, landing, master, features
+        checkpoint_dir(spark)
+        self.spark, self.with_features = spark, with_features
+        self.landing = os.path.join(root, "landed")
+        self.store = KeyedStore(spark, os.path.join(root, "tables"), buckets)
         self.snapshot, self.buckets = snapshot, buckets
 
-    @property
-    def _by_person(self) -> str:
-        return os.path.join(self.features, "_master_by_person")
+    def master(self) -> DataFrame:
+        """The order master as last published."""
+        return self.store.read("orders_master", ORDERS_MASTER_SCHEMA)
+
+    def features(self) -> DataFrame:
+        """The customer features as last published."""
+        return self.store.read("customer_features", CUSTOMER_FEATURES_SCHEMA)
 
     def _touched_orders(self, name: str, batch: DataFrame) -> DataFrame:
         spark = batch.sparkSession
@@ -169,7 +183,8 @@ class MasterStream:
         return index.join(ids, "customer_id", "left_semi").select("order_id").distinct()
 
     def _merge(self, name: str, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        spark, store = batch.sparkSession, self.store
+        store.begin()
         batch = batch.persist()
         try:
             _land(batch, self.landing, name, batch_id, _key_of(name), self.buckets)
@@ -190,24 +205,22 @@ class MasterStream:
         customers = customers.join(wanted, "customer_id", "left_semi")
         fresh = orders_master(scoped["orders"], customers, scoped["payments"],
                               scoped["reviews"]).checkpoint(eager=True)
-        if self.features:
-            old = read_buckets(spark, self.master, ORDERS_MASTER_SCHEMA, order_buckets)
+        if self.with_features:
+            old = store.read("orders_master", ORDERS_MASTER_SCHEMA, order_buckets)
             people = (old.join(touched, "order_id", "left_semi").select("customer_unique_id")
                       .unionByName(fresh.select("customer_unique_id")).distinct()
                       .checkpoint(eager=True))
-        upsert(spark, self.master, ORDERS_MASTER_SCHEMA, ["order_id"], touched, fresh,
-               touched=order_buckets, buckets=self.buckets)
-        if self.features:
-            person_buckets = bucket_list(people, ["customer_unique_id"], self.buckets)
-            upsert(spark, self._by_person, ORDERS_MASTER_SCHEMA, ["order_id"], touched, fresh,
-                   bucket_cols=["customer_unique_id"], touched=person_buckets,
-                   buckets=self.buckets)
-            rows = read_buckets(spark, self._by_person, ORDERS_MASTER_SCHEMA, person_buckets)
+            homes = bucket_list(people, ["customer_unique_id"], self.buckets)
+            store.replace("master_by_person", ORDERS_MASTER_SCHEMA, ["order_id"], touched, fresh,
+                          bucket_by=["customer_unique_id"], touched=homes)
+            rows = store.read("master_by_person", ORDERS_MASTER_SCHEMA, homes)
             mine = rows.join(people, rows["customer_unique_id"].eqNullSafe(
                 people["customer_unique_id"]), "left_semi")
-            upsert(spark, self.features, CUSTOMER_FEATURES_SCHEMA, ["customer_unique_id"],
-                   people, customer_features(mine, self.snapshot), touched=person_buckets,
-                   buckets=self.buckets)
+            store.replace("customer_features", CUSTOMER_FEATURES_SCHEMA, ["customer_unique_id"],
+                          people, customer_features(mine, self.snapshot), touched=homes)
+        store.replace("orders_master", ORDERS_MASTER_SCHEMA, ["order_id"], touched, fresh,
+                      touched=order_buckets)
+        store.publish()
 
     def run(self, sources: dict[str, str], checkpoint: str, max_files: int | None = None):
         """Catch up on every source in turn (orders, customers, payments, reviews)."""

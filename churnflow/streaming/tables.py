@@ -1,25 +1,33 @@
-"""Keyed tables updated in place, one hash bucket at a time.
-
-Plain Parquet has no MERGE.  A keyed table is therefore stored partitioned by a
-hash bucket of a key; an upsert reads only the buckets it touches (a literal
-partition filter, so the scan is pruned), replaces the changed keys' rows
-there, cuts the lineage with a checkpoint, and overwrites just those
-partitions.  Replaying the same upsert gives the same table, which is what a
-restarted stream needs.
+"""Keyed tables that a stream keeps current, several of them in one step.
+
+Plain Parquet has no MERGE.  A store therefore holds its tables in hash buckets of a key.  An
+update writes the new content of the buckets it touches to a fresh folder and overwrites
+nothing.  ``publish`` then adds one small file that names the current folder of every bucket of
+every table.  A job that stops before that file exists has changed nothing, and one that stops
+after it has changed all tables together, so a replayed batch always starts from whole tables.
+
+A store has one writer at a time.  Folders that the newest published file doesn't name are no
+longer read by new queries; a retention job may remove them once older queries have ended.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from churnflow.session import checkpoint_dir
-
 BUCKET = "bucket"
 BUCKETS = 128
+ROWS_PER_BUCKET = 2_000_000
+_PUBLISHED = "version bigint, name string, bucket int, folder string"
+
+
+def buckets_for(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Bucket count for a table expected to hold ``rows`` rows: a bucket is one task's work."""
+    return max(4, -(-rows // rows_per_bucket))
 
 
 def key_bucket(keys: list[str], buckets: int = BUCKETS) -> Column:
@@ -32,76 +40,70 @@ def bucket_list(df: DataFrame, keys: list[str], buckets: int = BUCKETS) -> list[
     return sorted(r[0] for r in df.select(key_bucket(keys, buckets)).distinct().collect())
 
 
-def read_buckets(spark: SparkSession, path: str, schema: str, only: list[int] | None = None,
-                 extra: str = "") -> DataFrame:
-    """Rows of a bucketed table (bucket column dropped), pruned to ``only`` if given.
-
-    An unwritten table reads as empty.  ``extra`` declares further partition
-    columns of the layout.
-    """
-    full = f"{schema}, {BUCKET} int" + (f", {extra}" if extra else "")
-    columns = [f.split(" ")[0] for f in schema.split(", ")]
-    try:
-        df = spark.read.schema(full).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    if only is not None:
-        df = df.where(F.col(BUCKET).isin(only))
-    return df.select(*columns)
-
-
-def read_keyed(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The whole stored keyed table without its bucket column; empty if not written yet."""
-    return read_buckets(spark, path, schema)
-
-
-def upsert(spark: SparkSession, path: str, schema: str, keys: list[str], changed_keys: DataFrame,
-           new_rows: DataFrame, bucket_cols: list[str] | None = None,
-           touched: list[int] | None = None, buckets: int = BUCKETS) -> None:
-    """Replace every stored row whose key is in ``changed_keys`` by ``new_rows``.
-
-    The table is bucketed by ``bucket_cols`` (default: the keys).  When those
-    differ from the keys, ``touched`` must list every bucket that holds a row
-    being replaced or receives a new row.  ``new_rows`` may hold zero, one or
-    several rows per changed key; keys whose rows vanish are deleted.  NULL keys
-    match each other.
-    """
-    checkpoint_dir(spark)
-    bucket_cols = bucket_cols or keys
-    columns = [f.split(" ")[0] for f in schema.split(", ")]
-    if touched is None:
-        touched = bucket_list(changed_keys, bucket_cols, buckets)
-    if not touched:
-        return
-    changed = changed_keys.select(*keys).distinct()
-    stored = _with_bucket(spark, path, schema, touched)
-    old = stored.select(*columns)
-    cond = [old[k].eqNullSafe(changed[k]) for k in keys]
-    kept = old.join(changed, cond, "left_anti")
-    # Rebalanced by bucket: a small bucket is written by one task (one new file),
-    # while adaptive execution splits a bucket that one hot key made large (a
-    # person holding a tenth of all orders) over several tasks.
-    content = (kept.select(*columns).unionByName(new_rows.select(*columns))
-               .withColumn(BUCKET, key_bucket(bucket_cols, buckets))
-               .hint("rebalance", F.col(BUCKET))
-               .checkpoint(eager=True))
-    # One pass names each bucket that holds rows now, or held rows before only.
-    seen = (content.select(BUCKET, F.lit(True).alias("now"))
-            .unionByName(stored.select(BUCKET, F.lit(False).alias("now")))
-            .groupBy(BUCKET).agg(F.max("now").alias("now")).collect())
-    present = {r[BUCKET] for r in seen if r["now"]}
-    # Buckets that held rows and now hold none are overwritten with an empty file.
-    for b in sorted(r[BUCKET] for r in seen if not r["now"]):
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(
-            os.path.join(path, f"{BUCKET}={b}"))
-    if present:
-        (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(path))
-
-
-def _with_bucket(spark: SparkSession, path: str, schema: str, only: list[int]) -> DataFrame:
-    try:
-        df = spark.read.schema(f"{schema}, {BUCKET} int").parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], f"{schema}, {BUCKET} int")
-    return df.where(F.col(BUCKET).isin(only))
+class KeyedStore:
+    """Bucketed tables under ``root`` whose changes become visible together."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
+        self.spark, self.root, self.buckets = spark, root, buckets
+        self._version = 0
+        self._current: dict[tuple[str, int], str] = {}
+        self._staged: dict[tuple[str, int], str | None] = {}
+        self.begin()
+
+    def begin(self) -> None:
+        """Start from the last published state and forget what an unfinished update staged."""
+        self._staged = {}
+        try:
+            rows = self.spark.read.schema(_PUBLISHED).parquet(os.path.join(self.root, "published"))
+        except AnalysisException:                # nothing published yet
+            return
+        # One row per table and bucket, however large the tables are.
+        newest = rows.where(F.col("version") == (rows.agg(F.max("version")).first()[0] or 0)).collect()
+        self._version = max((r["version"] for r in newest), default=0)
+        self._current = {(r["name"], r["bucket"]): r["folder"] for r in newest}
+
+    def read(self, name: str, schema: str, only: list[int] | None = None) -> DataFrame:
+        """Rows of table ``name`` with staged changes, from the buckets ``only`` if given."""
+        state = {**self._current, **self._staged}
+        paths = [os.path.join(self.root, folder, f"{BUCKET}={b}")
+                 for (table, b), folder in sorted(state.items(), key=lambda kv: kv[0])
+                 if table == name and folder and (only is None or b in set(only))]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def replace(self, name: str, schema: str, keys: list[str], changed: DataFrame,
+                new_rows: DataFrame, bucket_by: list[str] | None = None,
+                touched: list[int] | None = None) -> None:
+        """Stage ``new_rows`` in place of every row whose key is in ``changed``.
+
+        The table is bucketed by ``bucket_by`` (default: the keys).  When those differ from the
+        keys, ``touched`` must list every bucket that loses or receives a row.  ``new_rows`` may
+        hold zero, one or several rows per changed key; keys whose rows vanish are deleted.
+        NULL keys match each other.
+        """
+        bucket_by = bucket_by or keys
+        if touched is None:
+            touched = bucket_list(changed, bucket_by, self.buckets)
+        if not touched:
+            return
+        old, gone = self.read(name, schema, touched), changed.select(*keys).distinct()
+        kept = old.join(gone, [old[k].eqNullSafe(gone[k]) for k in keys], "left_anti")
+        folder = f"{name}-{uuid.uuid4().hex}"
+        path = os.path.join(self.root, folder)
+        # Rebalancing writes a small bucket as one file and splits one that a hot key made large.
+        (kept.unionByName(new_rows.select(*kept.columns))
+         .withColumn(BUCKET, key_bucket(bucket_by, self.buckets))
+         .hint("rebalance", F.col(BUCKET))
+         .write.partitionBy(BUCKET).parquet(path))
+        written = self.spark.read.schema(f"{schema}, {BUCKET} int").parquet(path)
+        filled = {r[0] for r in written.select(BUCKET).distinct().collect()}
+        self._staged.update({(name, b): folder if b in filled else None for b in touched})
+
+    def publish(self) -> None:
+        """Make all staged changes current by adding one file."""
+        state = {k: v for k, v in {**self._current, **self._staged}.items() if v}
+        rows = [(self._version + 1, name, b, folder) for (name, b), folder in state.items()]
+        (self.spark.createDataFrame(rows or [(self._version + 1, "", 0, "")], _PUBLISHED).coalesce(1)
+         .write.mode("append").parquet(os.path.join(self.root, "published")))
+        self._version, self._current, self._staged = self._version + 1, state, {}

@@ -1,10 +1,10 @@
-"""Keyed-table upserts against a plain Python model of the same table."""
+"""Keyed-table updates against a plain Python model of the same table."""
 
 from __future__ import annotations
 
 import os
 
-from churnflow.streaming.tables import bucket_list, key_bucket, read_keyed, upsert
+from churnflow.streaming.tables import KeyedStore, bucket_list, key_bucket
 
 SCHEMA = "k string, v bigint"
 
@@ -13,6 +13,18 @@ def _rows(df):
     return sorted(((r["k"], r["v"]) for r in df.collect()), key=lambda t: (t[0] is None, t[0] or "", t[1]))
 
 
+def _update(spark, path, changed, new, buckets):
+    store = KeyedStore(spark, path, buckets)
+    store.replace("t", SCHEMA, ["k"], changed, new)
+    before = _rows(KeyedStore(spark, path, buckets).read("t", SCHEMA))
+    store.publish()
+    return before
+
+
+def _stored(spark, path):
+    return KeyedStore(spark, path).read("t", SCHEMA)
+
+
 def _model_upsert(table, changed, new):
     kept = [(k, v) for k, v in table if k not in changed]
     return sorted(kept + new, key=lambda t: (t[0] is None, t[0] or "", t[1]))
@@ -23,35 +35,36 @@ def test_upsert_replaces_deletes_and_replays(spark, scratch):
     # One hot key holds most rows; a NULL key and several single-row keys sit beside it.
     first = [("hot", i) for i in range(300)] + [(None, 1), (None, 2)] + [(f"k{i}", i) for i in range(20)]
     df = spark.createDataFrame(first, SCHEMA)
-    upsert(spark, path, SCHEMA, ["k"], df.select("k"), df, buckets=4)
+    _update(spark, path, df.select("k"), df, 4)
     model = _model_upsert([], set(), first)
-    assert _rows(read_keyed(spark, path, SCHEMA)) == model
+    assert _rows(_stored(spark, path)) == model
 
     # Replace the hot key with fewer rows, give k3 two rows, delete k5 and the NULL key.
     changed = ["hot", "k3", "k5", None]
     new = [("hot", 7), ("hot", 8), ("k3", 30), ("k3", 31), ("new", 0)]
     changed_df = spark.createDataFrame([(k,) for k in changed + ["new"]], "k string")
     new_df = spark.createDataFrame(new, SCHEMA)
-    upsert(spark, path, SCHEMA, ["k"], changed_df, new_df, buckets=4)
+    # Nothing changes for readers before the update is published.
+    assert _update(spark, path, changed_df, new_df, 4) == model
     model = _model_upsert(model, set(changed + ["new"]), new)
-    assert _rows(read_keyed(spark, path, SCHEMA)) == model
+    assert _rows(_stored(spark, path)) == model
 
     # Replaying the same upsert (a restarted batch) leaves the table as it is.
-    upsert(spark, path, SCHEMA, ["k"], changed_df, new_df, buckets=4)
-    assert _rows(read_keyed(spark, path, SCHEMA)) == model
+    _update(spark, path, changed_df, new_df, 4)
+    assert _rows(_stored(spark, path)) == model
 
 
 def test_upsert_empties_a_bucket(spark, scratch):
     path = os.path.join(scratch, "keyed")
     rows = [(f"k{i}", i) for i in range(40)]
     df = spark.createDataFrame(rows, SCHEMA)
-    upsert(spark, path, SCHEMA, ["k"], df.select("k"), df, buckets=8)
+    _update(spark, path, df.select("k"), df, 8)
     # Delete every key of one bucket: that bucket must read back empty.
     bucket_of = {r["k"]: r["b"] for r in df.select("k", key_bucket(["k"], 8).alias("b")).collect()}
     target = sorted(set(bucket_of.values()))[0]
     gone = [k for k, b in bucket_of.items() if b == target]
     gone_df = spark.createDataFrame([(k,) for k in gone], "k string")
-    upsert(spark, path, SCHEMA, ["k"], gone_df, spark.createDataFrame([], SCHEMA), buckets=8)
+    _update(spark, path, gone_df, spark.createDataFrame([], SCHEMA), 8)
     expected = sorted((k, v) for k, v in rows if k not in gone)
-    assert _rows(read_keyed(spark, path, SCHEMA)) == expected
-    assert target not in bucket_list(read_keyed(spark, path, SCHEMA), ["k"], 8)
+    assert _rows(_stored(spark, path)) == expected
+    assert target not in bucket_list(_stored(spark, path), ["k"], 8)
