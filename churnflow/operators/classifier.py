@@ -1,9 +1,7 @@
 """A tree-ensemble churn classifier on features that do not define the label.
 
-Recency and frequency define the churn label, so they are left out.  The money
-columns still carry a trace of frequency (for a one-order person the total and
-the average order value coincide), which trees pick up from their difference;
-gradient-boosted trees from MLlib train distributed, one tree per pass.
+Recency and frequency define the churn label, so they are left out.
+Gradient-boosted trees from MLlib train distributed, one tree per pass.
 """
 
 from __future__ import annotations
@@ -20,10 +18,8 @@ SAFE_FEATURES = ("monetary_total", "avg_order_value", "avg_review_score", "avg_d
 
 
 def _design(df: DataFrame) -> DataFrame:
-    extra = (F.col("monetary_total") - F.col("avg_order_value")).alias("_spend_gap")
-    with_gap = df.select("*", extra)
-    return VectorAssembler(inputCols=[*SAFE_FEATURES, "_spend_gap"], outputCol="_x",
-                           handleInvalid="keep").transform(with_gap)
+    return VectorAssembler(inputCols=list(SAFE_FEATURES), outputCol="_x",
+                           handleInvalid="keep").transform(df)
 
 
 def boosted_churn_scores(labelled: DataFrame, key: str = "customer_unique_id",

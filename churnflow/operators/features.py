@@ -31,13 +31,13 @@ def churn_label(frequency: Column | str, recency_days: Column | str, max_frequen
 
 
 def customer_features(master: DataFrame, snapshot: str = "2018-10-17",
-                      churn_days: int = 180) -> DataFrame:
+                      churn_days: int = 180, **more: Column) -> DataFrame:
     """Per-person features and the churn label from the order master.
 
     All master rows with a NULL person form one row with a NULL id.  Recency is in
     calendar days from the latest purchase date to ``snapshot`` (negative if the
     purchase is later, NULL if no date); frequency counts the person's master rows;
-    the means skip NULLs.
+    the means skip NULLs.  ``more`` names further aggregates over a person's rows.
     """
     value = F.col("order_value").cast(MONEY)
     rolled = master.groupBy("customer_unique_id").agg(
@@ -48,6 +48,7 @@ def customer_features(master: DataFrame, snapshot: str = "2018-10-17",
         F.try_divide(F.sum(value).cast("double"), F.count(value)).alias("avg_order_value"),
         F.avg(F.col("review_score").cast("double")).alias("avg_review_score"),
         F.avg(F.col("delivery_days").cast("double")).alias("avg_delivery_days"),
+        *(column.alias(name) for name, column in more.items()),
     )
     return rolled.withColumn("is_churned", churn_label("frequency", "recency_days", 1, churn_days))
 

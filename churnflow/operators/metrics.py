@@ -8,10 +8,16 @@ scores in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnflow.operators.ordered import quantile_bucket, with_running_sums
+from churnflow.operators.ordered import (
+    BUCKET_COLUMN,
+    bucket_from_edges,
+    quantile_edges,
+    range_bucketed,
+    with_running_sums,
+)
 
 
 def class_totals(scored: DataFrame, label: str = "is_churned") -> DataFrame:
@@ -47,19 +53,24 @@ def score_counts(scored: DataFrame, score: str = "probability",
     )
 
 
-def roc_curve(scored: DataFrame, score: str = "probability", label: str = "is_churned",
-              buckets: int = 64) -> DataFrame:
+def _falling_counts(scored: DataFrame, score: str, label: str) -> DataFrame:
+    """Stored score counts in range buckets of falling scores; rows without a score are left out."""
+    counts = score_counts(scored, score, label).where(F.col("threshold").isNotNull())
+    return range_bucketed(counts, [F.col("threshold").desc()])
+
+
+def roc_curve(scored: DataFrame, score: str = "probability",
+              label: str = "is_churned") -> DataFrame:
     """One ROC point per distinct score, with the trapezoid area to the previous point.
 
     tp and fp count positives and negatives scored at or above the threshold; the
     previous point is that of the next higher threshold, or (0, 0).  The areas
     sum to the AUC.
     """
-    counts = score_counts(scored, score, label).where(F.col("threshold").isNotNull())
+    counts = _falling_counts(scored, score, label)
     totals = counts.agg(F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg")).first()
     n_pos, n_neg = int(totals["n_pos"] or 0), int(totals["n_neg"] or 0)
-    bucket = quantile_bucket(counts, "threshold", buckets, descending=True)
-    run = with_running_sums(counts, bucket, [F.col("threshold").desc()],
+    run = with_running_sums(counts, F.col(BUCKET_COLUMN), [F.col("threshold").desc()],
                             {"tp": "pos", "fp": "neg"})
     tpr = F.try_divide(F.col("tp").cast("double"), F.lit(n_pos))
     fpr = F.try_divide(F.col("fp").cast("double"), F.lit(n_neg))
@@ -75,16 +86,19 @@ def roc_curve(scored: DataFrame, score: str = "probability", label: str = "is_ch
     )
 
 
-def auc(scored: DataFrame, score: str = "probability", label: str = "is_churned",
-        buckets: int = 64) -> DataFrame:
+def auc(scored: DataFrame, score: str = "probability", label: str = "is_churned") -> DataFrame:
     """One row: n_pos, n_neg and the AUC (NULL when a class is empty).
 
     AUC = (pairs ranked correctly + half the tied pairs) / (n_pos * n_neg), the
     Mann-Whitney form, independent of row order.
     """
-    counts = score_counts(scored, score, label).where(F.col("threshold").isNotNull())
-    bucket = quantile_bucket(counts, "threshold", buckets, descending=True)
-    run = with_running_sums(counts, bucket, [F.col("threshold").desc()], {"tp": "pos"})
+    run = with_running_sums(_falling_counts(scored, score, label), F.col(BUCKET_COLUMN),
+                            [F.col("threshold").desc()], {"tp": "pos"})
+    return _area(run)
+
+
+def _area(run: DataFrame) -> DataFrame:
+    """The AUC row from counts ``pos, neg`` per score or bin and running positives ``tp``."""
     wins = F.col("neg").cast("double") * (F.col("tp") - F.col("pos") / F.lit(2.0))
     return run.agg(
         F.sum("pos").cast("bigint").alias("n_pos"),
@@ -99,40 +113,18 @@ def auc(scored: DataFrame, score: str = "probability", label: str = "is_churned"
 
 
 def approx_auc(scored: DataFrame, score: str = "probability", label: str = "is_churned",
-               bins: int = 1 << 20, tolerance: float = 0.005) -> DataFrame:
-    """AUC from fixed-width score bins on [0, 1], with no sort of the scores.
-
-    Scores are counted into ``bins`` equal bins; pairs in different bins are
-    ranked exactly and pairs sharing a bin count half, so the error is at most
-    half the share of positive-negative pairs that share a bin.  That bound is
-    computed from the same bin table; if it exceeds ``tolerance`` the exact
-    :func:`auc` is returned instead, so the answer is always within tolerance.
+               bins: int = 256, relative_error: float = 0.0002) -> DataFrame:
+    """AUC from about ``2 * bins`` score bins, with no sort of the scores.
+
+    Approximate quantiles of the scores are bins of their own and so are the gaps between them.
+    A score that many rows share is such a quantile, and its ties rightly count half.  A gap
+    holds at most ``1 / bins + 2 * relative_error`` of the rows, and only different scores that
+    share a gap are misjudged, so the error is at most that share: 0.0043 by default.
     """
-    b = F.least(F.greatest(F.floor(F.col(score) * bins), F.lit(0)), F.lit(bins - 1)).cast("long")
-    counts = (scored.where(F.col(score).isNotNull())
-              .groupBy(b.alias("bin"))
-              .agg(F.count_if(F.col(label) == 1).alias("pos"),
-                   F.count_if(F.col(label) == 0).alias("neg"))).persist()
-    try:
-        coarse = (F.lit(bins // 1024 * 1024) - F.col("bin")) / F.lit(max(1, bins // 1024))
-        run = with_running_sums(counts, F.floor(coarse).cast("long"), [F.col("bin").desc()],
-                                {"tp": "pos"})
-        wins = F.col("neg").cast("double") * (F.col("tp") - F.col("pos") / F.lit(2.0))
-        shared = F.col("neg").cast("double") * F.col("pos")
-        row = run.agg(
-            F.coalesce(F.sum("pos"), F.lit(0)).cast("bigint").alias("n_pos"),
-            F.coalesce(F.sum("neg"), F.lit(0)).cast("bigint").alias("n_neg"),
-            F.sum(wins).alias("wins"),
-            F.sum(shared).alias("shared"),
-        ).first()
-    finally:
-        counts.unpersist()
-    n_pos, n_neg = int(row["n_pos"]), int(row["n_neg"])
-    spark = scored.sparkSession
-    schema = "n_pos bigint, n_neg bigint, auc double"
-    if n_pos == 0 or n_neg == 0:
-        return spark.createDataFrame([(n_pos, n_neg, None)], schema)
-    pairs = float(n_pos) * n_neg
-    if row["shared"] / pairs / 2.0 > tolerance:
-        return auc(scored, score, label)
-    return spark.createDataFrame([(n_pos, n_neg, row["wins"] / pairs)], schema)
+    rows = scored.where(F.col(score).isNotNull())
+    edges = quantile_edges(rows, score, bins, relative_error)
+    place = bucket_from_edges(score, edges) * 2 + F.when(F.col(score).isin(edges), 0).otherwise(1)
+    counts = rows.groupBy(place.alias("bin")).agg(
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
+    # The window runs over one row per bin, whatever the data size.
+    return _area(counts.withColumn("tp", F.sum("pos").over(Window.orderBy(F.desc("bin")))))

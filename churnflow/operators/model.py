@@ -27,6 +27,9 @@ from churnflow.functions.labels import significance_code
 from churnflow.operators.quantiles import exact_percentiles
 
 INTERCEPT = "(Intercept)"
+# Squared standard error times the information of a predictor alone: how far the other
+# predictors inflate its variance.  Beyond this the information matrix is singular in doubles.
+MAX_INFLATION = 1e10
 
 
 @dataclass
@@ -48,6 +51,7 @@ class LogitFit:
     aic: float | None = None
     iterations: int = 0
     converged: bool = False
+    collinear: bool = False
 
     @property
     def usable(self) -> bool:
@@ -55,6 +59,11 @@ class LogitFit:
         return self.converged and self.intercept is not None and all(
             c is not None and math.isfinite(c) for c in self.coefficients)
 
+    @property
+    def identified(self) -> bool:
+        """True when every estimate is determined: finite and free of collinear predictors."""
+        return self.usable and not self.collinear
+
     @property
     def scorable(self) -> bool:
         """True when the last iteration left finite estimates, converged or not."""
@@ -83,9 +92,9 @@ def fit_logit(train: DataFrame, features: list[str], label: str = "is_churned",
     """Fit an unpenalised logistic regression with an intercept on ``train``.
 
     The training rows are persisted for the duration of the fit (each iteration
-    is one pass over them); the deviances and AIC then take one more pass.  Standard errors are NULL when the information
-    matrix is singular (collinear predictors); all estimates are NULL when the
-    fit did not converge within ``max_iter`` iterations.
+    is one pass over them); the deviances, AIC and a check for collinear
+    predictors then take one more pass.  The Wald table is NULL for collinear
+    predictors and for a fit that did not converge within ``max_iter`` iterations.
     """
     assembled = VectorAssembler(inputCols=list(features), outputCol="_x",
                                 handleInvalid="error").transform(
@@ -136,8 +145,12 @@ def _fill_deviances(train: DataFrame, fit: LogitFit) -> None:
     for name, beta in zip(fit.features, fit.coefficients):
         eta = eta + F.lit(beta) * F.col(name)
     loglik = y * eta - _softplus(eta)
-    row = train.agg(F.count(F.lit(1)).alias("n"), F.sum(y).alias("pos"),
-                    F.sum(loglik).alias("ll")).first()
+    weight = F.exp(-_softplus(eta) - _softplus(-eta))          # p (1 - p)
+    row = train.agg(F.count(F.lit(1)).alias("n"), F.sum(y).alias("pos"), F.sum(loglik).alias("ll"),
+                    *(F.sum(weight * F.col(c) * F.col(c)).alias(f"info_{i}")
+                      for i, c in enumerate(fit.features))).first()
+    fit.collinear = any(se is None or not se * se * (row[f"info_{i}"] or 0.0) < MAX_INFLATION
+                        for i, se in enumerate(fit.std_errors[1:]))
     n, pos = int(row["n"]), float(row["pos"] or 0.0)
     k = len(fit.features) + 1
     fit.train_rows = n
@@ -157,7 +170,7 @@ def coefficient_table(spark: SparkSession, fit: LogitFit) -> DataFrame:
     estimates = [fit.intercept] + fit.coefficients
     rows = []
     for i, term in enumerate(terms):
-        if fit.usable:
+        if fit.identified:
             row = (term, estimates[i], fit.std_errors[i], fit.z_values[i], fit.p_values[i])
         else:
             row = (term, None, None, None, None)

@@ -77,36 +77,33 @@ def train_count(n: int, fraction: float) -> int:
     return math.floor(Fraction(str(fraction)) * n)
 
 
-def train_test_split(df: DataFrame, key: str = KEY, seed: int = 42, fraction: float = 0.8,
-                     hash_digits: int = 3) -> DataFrame:
-    """Rank rows by the seeded MD5 of their key and mark the first floor(fraction n) 'train'.
+def with_split(df: DataFrame, key: str = KEY, seed: int = 42, fraction: float = 0.8,
+               hash_digits: int = 3) -> DataFrame:
+    """``df`` with ``rank`` and ``split``: the first floor(fraction n) rows by rank are 'train'.
 
-    Returns ``(key, rank, split)``.  The rank is global and exact, yet computed
-    per hash-prefix bucket (``16 ** hash_digits`` of them) plus bucket offsets,
-    so no task sees all rows.  The result does not depend on row order or
+    Rows are ranked by the seeded MD5 of their key.  The rank is global and exact, yet
+    computed per hash-prefix bucket (``16 ** hash_digits`` of them) plus bucket
+    offsets, so no task sees all rows.  The result does not depend on row order or
     partitioning.
     """
-    n = df.count()
-    cut = train_count(n, fraction)
-    hashed = df.select(key).withColumn("_h", split_hash(key, seed))
+    cut = train_count(df.count(), fraction)
+    hashed = df.withColumn("_h", split_hash(key, seed))
     ranked = with_global_position(hashed, hash_prefix_bucket("_h", hash_digits),
                                   [F.col("_h").asc(), F.col(key).asc_nulls_last()], "rank")
     return ranked.select(
-        key, F.col("rank").cast("bigint").alias("rank"),
+        *df.columns, F.col("rank").cast("bigint").alias("rank"),
         F.when(F.col("rank") <= cut, F.lit("train")).otherwise(F.lit("test")).alias("split"),
     )
 
 
-def with_split(frame: DataFrame, split: DataFrame, key: str = KEY) -> DataFrame:
-    """Attach the split label to a per-person frame (NULL keys match each other)."""
-    return (frame.join(split.select(F.col(key).alias("_k"), "split", "rank"),
-                       frame[key].eqNullSafe(F.col("_k")), "inner").drop("_k"))
+def train_test_split(df: DataFrame, key: str = KEY, seed: int = 42, fraction: float = 0.8,
+                     hash_digits: int = 3) -> DataFrame:
+    """``(key, rank, split)`` of every row; see :func:`with_split`."""
+    return with_split(df.select(key), key, seed, fraction, hash_digits)
 
 
-def train_only_frame(features: DataFrame, split: DataFrame,
-                     feature_cols=FEATURE_COLUMNS) -> DataFrame:
-    """Impute every person with medians from the training persons only."""
-    labelled = with_split(features, split)
+def train_only_frame(labelled: DataFrame, feature_cols=FEATURE_COLUMNS) -> DataFrame:
+    """Impute every person of a split table with medians from the training persons only."""
     train = labelled.where(F.col("split") == "train")
     medians = median_values(feature_medians(train, feature_cols))
     filled = impute(labelled, medians, feature_cols)

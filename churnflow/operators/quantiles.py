@@ -1,14 +1,13 @@
 """Exact interpolated percentiles without holding a whole column in one task.
 
 Spark's ``percentile`` is exact but keeps every distinct value of a group in one
-aggregation buffer.  Here an approximate sketch (``percentile_approx``) first
-brackets each wanted rank in a narrow value range; then one pass counts the
-values below the range and groups the values inside it, whose number is bounded
-by about ``4 / accuracy`` of the data, and the exact order statistics are read
-off those counts.  If a bracket misses (it cannot with the sketch's guarantee,
-but the check is cheap) that group alone is redone with a wider bracket, up to
-its whole range, so no group ever lands in one aggregation buffer.
-Percentiles interpolate at position ``1 + (m - 1) p`` of the sorted values.
+aggregation buffer.  Here one pass takes a sketch (``percentile_approx``) that
+brackets each wanted rank in a narrow value range, and a second pass counts the
+values below the range and groups those inside it, about ``4 / accuracy`` of the
+data.  The exact order statistics are read off these counts, which also show
+whether the bracket held the rank; if not, running counts over all values in
+range buckets give it.  Percentiles interpolate at position ``1 + (m - 1) p`` of
+the sorted values.
 """
 
 from __future__ import annotations
@@ -17,78 +16,61 @@ import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from churnflow.operators.ordered import BUCKET_COLUMN, range_bucketed, with_running_sums
 
 
 def exact_percentiles(df: DataFrame, group: str, value: str, probs: list[float],
-                      accuracy: int = 20000) -> list[tuple]:
+                      accuracy: int = 20000, bracket: float = 2.0) -> list[tuple]:
     """Exact percentiles of ``value`` per ``group``; returns ``[(group, p, value, m)]``.
 
-    NULL and NaN values are ignored; ``m`` is the number of values counted, and the
-    percentile is None where ``m`` is 0.  The number of groups should be small
-    (features, classes): the result comes back to the driver.
+    NULL and NaN values are ignored; ``m`` is the number of values counted, and a
+    group without values is left out.  ``bracket`` is half the width of the bracket in
+    rank errors of the sketch.  The number of groups should be small (features,
+    classes): the result comes back to the driver.
     """
     x = df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("x"))
-    x = x.where(F.col("x").isNotNull() & ~F.isnan("x"))
-    out, pending, width = [], None, 2.0
-    while True:
-        part = x if pending is None else x.where(F.col("g").isin(pending))
-        found, missed = _bracketed(part, probs, accuracy, width / accuracy)
-        out.extend(found)
-        if not missed:
-            return out
-        # A missed group is retried alone with an eight times wider bracket; once
-        # the bracket spans the whole group (min to max) it cannot miss.
-        pending, width = sorted(missed), width * 8
+    x = x.where(F.col("g").isNotNull() & F.col("x").isNotNull() & ~F.isnan("x"))
+    delta, n = bracket / accuracy, len(probs)
+    edges = [max(0.0, p - delta) for p in probs] + [min(1.0, p + delta) for p in probs]
+    sketches = x.groupBy("g").agg(F.count("x").alias("m"),
+                                  F.percentile_approx("x", edges, accuracy).alias("q")).collect()
+    spots = []
+    for s in sketches:
+        for i, p in enumerate(probs):
+            at = 1 + (s["m"] - 1) * p
+            spots.append((s["g"], i, s["q"][i], s["q"][n + i], math.floor(at), math.ceil(at)))
+    found = _inside_brackets(x, spots)
+    out, sizes = [], {s["g"]: s["m"] for s in sketches}
+    for g, i, _, _, low, high in spots:
+        a, b = found.get((g, i)) or _by_running_counts(x.where(F.col("g") == F.lit(g)), low, high)
+        share = 1 + (sizes[g] - 1) * probs[i] - low
+        out.append((g, probs[i], a + share * (b - a), sizes[g]))
+    return out
 
 
-def _bracketed(x: DataFrame, probs: list[float], accuracy: int, delta: float) -> tuple[list, set]:
-    """One bracketed pass over ``x`` (columns g, x): the answered rows and the missed groups."""
-    n = len(probs)
-    if delta >= 1.0:
-        edges = [F.array_repeat(F.min("x"), n).alias("lo"), F.array_repeat(F.max("x"), n).alias("hi")]
-        stats = x.groupBy("g").agg(F.count("x").alias("m"), *edges)
-    else:
-        lows = [max(0.0, p - delta) for p in probs]
-        highs = [min(1.0, p + delta) for p in probs]
-        # One sketch per group answers both the lower and the upper bracket edges.
-        stats = x.groupBy("g").agg(
-            F.count("x").alias("m"),
-            F.percentile_approx("x", lows + highs, accuracy).alias("q"),
-        ).select("g", "m", F.slice("q", 1, n).alias("lo"), F.slice("q", n + 1, n).alias("hi"))
-    brackets = stats.select(
-        "g", "m",
-        F.posexplode(F.arrays_zip(F.col("lo").alias("lo"), F.col("hi").alias("hi"))).alias("i", "b"),
-    ).select("g", "m", "i", F.col("b.lo").alias("lo"), F.col("b.hi").alias("hi"))
+def _inside_brackets(x: DataFrame, spots: list[tuple]) -> dict[tuple, tuple[float, float]]:
+    """The values at ranks ``low`` and ``high`` of each spot whose bracket holds them both."""
+    schema = StructType([x.schema["g"]]).add("i", "integer").add("lo", "double").add("hi", "double")
     # One row per group and wanted rank: bounded by the caller's groups and probabilities.
-    joined = x.join(F.broadcast(brackets), "g")
-    below = joined.groupBy("g", "i").agg(F.count_if(F.col("x") < F.col("lo")).alias("below"))
-    inside = (joined.where((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi")))
-              .groupBy("g", "i", "x").agg(F.count(F.lit(1)).alias("c")))
-    w = Window.partitionBy("g", "i").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
-    cum = inside.withColumn("cum", F.sum("c").over(w))
-    probs_df = x.sparkSession.createDataFrame(list(enumerate(probs)), "i int, p double")
-    ranks = (brackets.join(F.broadcast(probs_df), "i")
-             .withColumn("pos", F.lit(1.0) + (F.col("m") - 1) * F.col("p"))
-             .withColumn("k_lo", F.floor("pos")).withColumn("k_hi", F.ceil("pos")))
-    picked = (cum.join(below, ["g", "i"]).join(ranks.select("g", "i", "k_lo", "k_hi"), ["g", "i"])
-              .withColumn("rank", F.col("cum") + F.col("below"))
-              .groupBy("g", "i").agg(
-                  F.min(F.when(F.col("rank") >= F.col("k_lo"), F.col("x"))).alias("v_lo"),
-                  F.min(F.when(F.col("rank") >= F.col("k_hi"), F.col("x"))).alias("v_hi"),
-                  F.max("rank").alias("top"), F.first("below").alias("below")))
-    result = ranks.join(picked, ["g", "i"], "left").select(
-        "g", "i", "p", "m", "pos", "k_lo", "k_hi", "v_lo", "v_hi", "below", "top").collect()
-    rows, missed = {}, set()
-    for r in result:
-        if r["m"] == 0:
-            rows[(r["g"], r["i"])] = (r["g"], r["p"], None, 0)
-            continue
-        ok = (r["below"] is not None and r["below"] < r["k_lo"] and r["top"] is not None
-              and r["top"] >= r["k_hi"] and r["v_lo"] is not None and r["v_hi"] is not None)
-        if not ok:
-            missed.add(r["g"])
-            continue
-        frac = r["pos"] - math.floor(r["pos"])
-        rows[(r["g"], r["i"])] = (r["g"], r["p"], r["v_lo"] + frac * (r["v_hi"] - r["v_lo"]), r["m"])
-    # A missed group is answered whole in a later pass, not partly here.
-    return [v for (g, _), v in rows.items() if g not in missed], missed
+    table = x.sparkSession.createDataFrame(spots, schema.add("low", "long").add("high", "long"))
+    counts = (x.join(F.broadcast(table), "g").where(F.col("x") <= F.col("hi"))
+              .groupBy("g", "i", "low", "high", F.when(F.col("x") >= F.col("lo"), F.col("x")).alias("v"))
+              .agg(F.count(F.lit(1)).alias("c")))
+    order = Window.partitionBy("g", "i").orderBy(F.col("v").asc_nulls_first())
+    upto = F.sum("c").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    picked = (counts.withColumn("upto", upto).where(F.col("v").isNotNull()).groupBy("g", "i").agg(
+        F.min(F.when(F.col("upto") >= F.col("low"), F.col("v"))).alias("a"),
+        F.min(F.when(F.col("upto") >= F.col("high"), F.col("v"))).alias("b"),
+        F.min(F.col("upto") - F.col("c") - F.col("low")).alias("short")))
+    return {(r["g"], r["i"]): (r["a"], r["b"]) for r in picked.collect()
+            if r["b"] is not None and r["short"] < 0}
+
+
+def _by_running_counts(x: DataFrame, low: int, high: int) -> tuple[float, float]:
+    """The values at two ranks from running counts over all distinct values."""
+    order = [F.col("x").asc()]
+    counts = range_bucketed(x.groupBy("x").agg(F.count(F.lit(1)).alias("c")), order)
+    run = with_running_sums(counts, F.col(BUCKET_COLUMN), order, {"upto": "c"})
+    return tuple(run.agg(*(F.min(F.when(F.col("upto") >= k, F.col("x"))) for k in (low, high))).first())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnflow.operators.orders import MONEY
@@ -34,29 +34,23 @@ def monthly_delivered_revenue(master: DataFrame) -> DataFrame:
     )
 
 
-def latest_state_per_person(master: DataFrame) -> DataFrame:
-    """Each person's state: that of their latest order, ties to the smallest state.
+def latest_state() -> Column:
+    """Aggregate of a person's master rows: the state of the latest order, ties to the smallest.
 
-    NULL times sort last and a NULL state loses to any named one.  This is one
-    aggregate (a minimum over an ordering struct), so a person with a huge number
-    of orders is reduced map-side instead of being sorted in one task.
+    NULL times sort last and a NULL state loses to any named one.  It is a minimum
+    over an ordering struct, so a person with a huge number of orders is reduced
+    map-side instead of being sorted in one task.
     """
-    key = F.struct(
+    return F.min(F.struct(
         F.col("order_purchase_ts").isNull().alias("no_time"),
         (-F.unix_micros(F.col("order_purchase_ts"))).alias("newest"),
         F.col("customer_state").isNull().alias("no_state"),
         F.col("customer_state").alias("state"),
-    )
-    return (master.groupBy("customer_unique_id")
-            .agg(F.min(key).alias("_k"))
-            .select("customer_unique_id", F.col("_k.state").alias("customer_state")))
+    ))["state"]
 
 
-def churn_by_state(features: DataFrame, master: DataFrame) -> DataFrame:
-    """Persons, churned persons, churn percentage and spend per state of the latest order."""
-    states = latest_state_per_person(master)
-    people = features.join(states, features["customer_unique_id"].eqNullSafe(
-        states["customer_unique_id"]), "left").drop(states["customer_unique_id"])
+def churn_by_state(people: DataFrame) -> DataFrame:
+    """Persons, churned persons, churn percentage and spend per ``customer_state``."""
     return people.groupBy("customer_state").agg(
         F.count(F.lit(1)).alias("customers"),
         F.count_if(F.col("is_churned") == 1).alias("churned"),
@@ -159,7 +153,7 @@ def review_answer_latency(reviews: DataFrame, accuracy: int = 20000) -> DataFram
     The delay runs from the review request (creation time) to the answer, both
     parsed strictly; a review whose answer time is missing or malformed counts
     as unanswered, and a review with an unparseable request time has no delay.
-    Exact repeated rows are counted once.  The mean is one grouped aggregate;
+    Copies of a review are counted once.  The mean is one grouped aggregate;
     the median is the distributed exact percentile, so no score's delays are
     gathered in one task.  Reviews without a score form their own row.
     """
@@ -168,8 +162,7 @@ def review_answer_latency(reviews: DataFrame, accuracy: int = 20000) -> DataFram
     from churnflow.session import checkpoint_dir
 
     spark = reviews.sparkSession
-    rows = reviews.select("review_id", "order_id", "review_score", "review_comment_title",
-                          "review_comment_message", "review_creation_date",
+    rows = reviews.select("review_id", "order_id", "review_score", "review_creation_date",
                           "review_answer_timestamp").distinct()
     asked = parse_time_text("review_creation_date")
     answered = parse_time_text("review_answer_timestamp")

@@ -26,7 +26,7 @@ from churnflow.operators.model import (
     score,
 )
 from churnflow.operators.ordered import BUCKET_COLUMN, range_bucketed, with_global_position
-from churnflow.operators.prepare import KEY, LABEL, train_only_frame
+from churnflow.operators.prepare import KEY, LABEL, train_only_frame, with_split
 from churnflow.plans import stages
 from churnflow.plans.layers import CSV_PARTS, store_features
 from churnflow.schemas import (
@@ -195,9 +195,13 @@ def monthly_delivered_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return reports.monthly_delivered_revenue(stages.master(spark, folder))
 
 
+def _people_with_state(spark: SparkSession, folder: str) -> DataFrame:
+    return feat.customer_features(stages.master(spark, folder), stages.SNAPSHOT,
+                                  customer_state=reports.latest_state())
+
+
 def churn_by_state(spark: SparkSession, folder: str) -> DataFrame:
-    master = stages.materialize(stages.master(spark, folder))
-    return reports.churn_by_state(feat.customer_features(master, stages.SNAPSHOT), master)
+    return reports.churn_by_state(_people_with_state(spark, folder))
 
 
 def snapshot_churn_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -247,16 +251,14 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_only_imputation(spark: SparkSession, folder: str) -> DataFrame:
-    from churnflow.operators.prepare import train_test_split as split
     feats = stages.materialize(stages.features(spark, folder))
-    return train_only_frame(feats, split(feats, KEY, stages.SEED, stages.TRAIN_FRACTION))
+    return train_only_frame(stages.materialize(
+        with_split(feats, KEY, stages.SEED, stages.TRAIN_FRACTION)))
 
 
 def test_class_totals(spark: SparkSession, folder: str) -> DataFrame:
-    from churnflow.operators.prepare import train_test_split as split
-    from churnflow.operators.prepare import with_split
-    feats = stages.materialize(stages.features(spark, folder))
-    labelled = with_split(feats, split(feats, KEY, stages.SEED, stages.TRAIN_FRACTION))
+    feats = stages.materialize(stages.features(spark, folder).select(KEY, LABEL))
+    labelled = with_split(feats, KEY, stages.SEED, stages.TRAIN_FRACTION)
     return metrics.class_totals(labelled.where(F.col("split") == "test"))
 
 
@@ -412,11 +414,7 @@ def median_retention_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retention_curve_by_state(spark: SparkSession, folder: str) -> DataFrame:
-    master = stages.materialize(stages.master(spark, folder))
-    feats = feat.customer_features(master, stages.SNAPSHOT)
-    states = reports.latest_state_per_person(master)
-    people = feats.join(states, feats[KEY].eqNullSafe(states[KEY]), "left").drop(states[KEY])
-    return survival.kaplan_meier_by(people, "customer_state")
+    return survival.kaplan_meier_by(_people_with_state(spark, folder), "customer_state")
 
 
 def recency_histogram_by_status(spark: SparkSession, folder: str) -> DataFrame:

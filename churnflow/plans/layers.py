@@ -10,7 +10,6 @@ import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churnflow.operators.features import churn_class_counts, customer_features
 from churnflow.operators.orders import orders_master
@@ -75,18 +74,6 @@ def store_features(features: DataFrame, gold: str, fmt: str = "parquet") -> int:
     return rows
 
 
-def stored_features(spark: SparkSession, out_dir: str, fmt: str = "parquet") -> DataFrame:
-    return read_table(spark, os.path.join(out_dir, GOLD, "customer_features"), fmt)
-
-
-def stored_master(spark: SparkSession, out_dir: str, fmt: str = "parquet") -> DataFrame:
-    return read_table(spark, os.path.join(out_dir, SILVER, "orders_master"), fmt)
-
-
-def count_rows(df: DataFrame) -> int:
-    return int(df.agg(F.count(F.lit(1))).first()[0])
-
-
 def csv_bronze_stage(spark: SparkSession, csv_folder: str, out_dir: str,
                      fmt: str = "parquet") -> DataFrame:
     """Land raw extracts delivered as CSV folders ``<csv_folder>/<name>``.

@@ -14,18 +14,11 @@ import os
 import time
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churnflow.operators.histogram import recency_histogram
 from churnflow.operators.survival import kaplan_meier
 from churnflow.plans import layers
-from churnflow.plans.stages import (
-    SEED,
-    SNAPSHOT,
-    TRAIN_FRACTION,
-    Modelling,
-    materialize,
-)
+from churnflow.plans.stages import SNAPSHOT, materialize, modelling_from
 from churnflow.plans.summary import summary_rows
 from churnflow.schemas import CUSTOMER_FEATURES_SCHEMA, FEATURE_COLUMNS, RAW_FILES
 from churnflow.sources.csvio import read_csv_table
@@ -62,25 +55,10 @@ def modelling_stage(spark: SparkSession, out_dir: str, predictors=FEATURE_COLUMN
     features, as the churn report has always used; its summary then records
     that the fit did not converge (see :mod:`churnflow.operators.model`).
     """
-    from churnflow.operators.model import fit_logit
-    from churnflow.operators.prepare import (
-        KEY,
-        feature_medians,
-        median_values,
-        model_frame,
-        train_test_split,
-        with_split,
-    )
-
     gold = os.path.join(out_dir, layers.GOLD)
     feats = materialize(read_csv_table(spark, os.path.join(gold, "customer_features_csv"),
                                        CUSTOMER_FEATURES_SCHEMA, multi_line=False))
-    medians = median_values(feature_medians(feats))
-    frame = model_frame(feats, medians)
-    split = train_test_split(frame, KEY, SEED, TRAIN_FRACTION)
-    labelled = materialize(with_split(frame, split))
-    fit = fit_logit(labelled.where(F.col("split") == "train"), list(predictors))
-    m = Modelling(feats, frame, split, labelled, fit, medians)
+    m = modelling_from(feats, predictors)
     counts = {
         "model_summary": write_table(summary_rows(spark, m, diagnostics=True),
                                      os.path.join(gold, "model_summary"), fmt),

@@ -8,6 +8,7 @@ cluster's shared storage.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +16,7 @@ from pyspark.sql import functions as F
 from churnflow.operators.features import customer_features
 from churnflow.operators.model import LogitFit, fit_logit, score
 from churnflow.operators.orders import orders_master
-from churnflow.operators.prepare import (
-    KEY,
-    feature_medians,
-    median_values,
-    model_frame,
-    train_test_split,
-    with_split,
-)
+from churnflow.operators.prepare import KEY, model_frame, with_split
 from churnflow.schemas import FEATURE_COLUMNS, MODEL_FEATURES
 from churnflow.session import checkpoint_dir
 from churnflow.sources.raw import read_raw_tables
@@ -67,14 +61,16 @@ def materialize(df: DataFrame) -> DataFrame:
 
 @dataclass
 class Modelling:
-    """Everything the model queries share: features, imputed frame, split and fit."""
+    """What the model queries share: the features, the imputed and split frame, and the fit."""
 
     features: DataFrame
-    frame: DataFrame
-    split: DataFrame
     labelled: DataFrame
-    fit: LogitFit
-    medians: dict
+    predictors: tuple[str, ...]
+
+    @cached_property
+    def fit(self) -> LogitFit:
+        """The churn model, fitted on the training persons when first asked for."""
+        return fit_logit(self.train, list(self.predictors))
 
     @property
     def train(self) -> DataFrame:
@@ -88,30 +84,18 @@ class Modelling:
         return score(self.test, self.fit)
 
 
+def modelling_from(feats: DataFrame, predictors=MODEL_FEATURES, seed: int = SEED,
+                   fraction: float = TRAIN_FRACTION) -> Modelling:
+    """Impute stored features with all-person medians and split the persons."""
+    labelled = materialize(with_split(model_frame(feats), KEY, seed, fraction))
+    return Modelling(feats, labelled, tuple(predictors))
+
+
 def modelling(spark: SparkSession, folder: str, predictors=MODEL_FEATURES,
-              snapshot: str = SNAPSHOT, seed: int = SEED,
-              fraction: float = TRAIN_FRACTION) -> Modelling:
-    """Build features, impute with all-person medians, split and fit the churn model."""
-    feats = materialize(features(spark, folder, snapshot))
-    medians = median_values(feature_medians(feats))
-    frame = model_frame(feats, medians)
-    split = train_test_split(frame, KEY, seed, fraction)
-    labelled = materialize(with_split(frame, split))
-    fit = fit_logit(labelled.where(F.col("split") == "train"), list(predictors))
-    return Modelling(feats, frame, split, labelled, fit, medians)
-
-
-def churn_evaluation(m: Modelling) -> DataFrame:
-    """One row: hold-out accuracy at 0.5 and AUC of a prepared, split and fitted model."""
-    from churnflow.operators import metrics
-
-    scored = m.scored_test()
-    acc = metrics.accuracy(scored).select("test_rows", "accuracy")
-    area = metrics.auc(scored).select("auc")
-    a, b = acc.first(), area.first()
-    return m.features.sparkSession.createDataFrame(
-        [(a["test_rows"], a["accuracy"], b["auc"])], "test_rows bigint, accuracy double, auc double")
-
-
-__all__ = ["churn_evaluation", "FEATURE_COLUMNS", "MODEL_FEATURES", "Modelling", "features", "master",
-           "master_from", "materialize", "modelling", "raw"]
+              snapshot: str = SNAPSHOT) -> Modelling:
+    """Build the features from the raw extracts in ``folder`` and prepare the churn model."""
+    return modelling_from(materialize(features(spark, folder, snapshot)), predictors)
+
+
+__all__ = ["FEATURE_COLUMNS", "MODEL_FEATURES", "Modelling", "features", "master", "master_from",
+           "materialize", "modelling", "modelling_from", "raw"]

@@ -25,7 +25,7 @@ def summary_rows(spark: SparkSession, m: Modelling, diagnostics: bool = False) -
     fit = m.fit
     rows = []
     for i, term in enumerate([INTERCEPT] + fit.features):
-        ok = fit.usable
+        ok = fit.identified
         vals = {
             "estimate": ([fit.intercept] + fit.coefficients)[i] if ok else None,
             "std_error": fit.std_errors[i] if ok and fit.std_errors else None,

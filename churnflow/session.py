@@ -14,6 +14,11 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Spark removes a checkpoint once nothing refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state lives on disk instead of the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -36,11 +41,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder, setting a local one only if unset.
 
     A cluster names a shared folder in ``spark.checkpoint.dir``; it is used as is.
-    Only a session without one (a laptop or a test) gets a fresh local folder.
+    Only a local session without one (a laptop or a test) gets a fresh local folder; on a
+    cluster each executor would write to its own disk, so a missing setting is an error.
     """
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="churnflow-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)

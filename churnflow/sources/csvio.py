@@ -47,11 +47,12 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType | str | No
 
     ``multi_line`` keeps quoted line breaks inside one record.  Such files cannot
     be split within a file, so each file is read by one task; write many parts.
-    Unparseable numbers become NULL rather than failing the read.  Without a
-    schema the types are inferred, which costs an extra pass over the files;
-    declare the schema for production reads.
+    A header that differs from the schema and a value that does not parse fail
+    the read: neither may change data unseen.  Without a schema the types are
+    inferred, which costs an extra pass over the files; declare the schema for
+    production reads.
     """
     reader = spark.read.options(**_COMMON, multiLine=multi_line, nullValue=_NULL_MARKER,
-                                emptyValue="", mode="PERMISSIVE")
+                                emptyValue="", mode="FAILFAST", enforceSchema=False)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)

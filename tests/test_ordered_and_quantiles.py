@@ -67,15 +67,17 @@ def test_split_does_not_depend_on_partitioning(spark):
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
 
 
-@pytest.mark.parametrize("accuracy", [50, 20000])
-def test_exact_percentiles_match_numpy(spark, accuracy):
+@pytest.mark.parametrize("accuracy, bracket", [(50, 2.0), (20000, 2.0), (10, 0.0)])
+def test_exact_percentiles_match_numpy(spark, accuracy, bracket):
+    """A bracket without width misses most ranks, which must not change the result."""
     rng = np.random.default_rng(3)
     values = np.concatenate([rng.normal(size=700), np.full(300, 0.25), [np.nan]])
     rows = [("a", float(v)) for v in values] + [("b", float(v)) for v in range(1, 5)]
     rows += [("c", None)]
     df = spark.createDataFrame(rows, "g string, x double")
     probs = [0.0, 0.25, 0.5, 0.75, 1.0]
-    got = {(g, p): (v, m) for g, p, v, m in exact_percentiles(df, "g", "x", probs, accuracy)}
+    got = {(g, p): (v, m) for g, p, v, m in exact_percentiles(df, "g", "x", probs, accuracy,
+                                                              bracket)}
     clean = values[~np.isnan(values)]
     for p in probs:
         assert got[("a", p)][0] == pytest.approx(float(np.quantile(clean, p)), abs=1e-12)
@@ -84,27 +86,6 @@ def test_exact_percentiles_match_numpy(spark, accuracy):
     assert ("c", 0.5) not in got
 
 
-def test_percentile_bracket_passes_miss_or_answer_exactly(spark):
-    from churnflow.operators.quantiles import _bracketed
-    rng = np.random.default_rng(5)
-    values = rng.normal(size=401)
-    rows = [("a", float(v)) for v in values] + [("b", float(v)) for v in (1, 2, 3, 4)]
-    x = spark.createDataFrame(rows, "g string, x double")
-    probs = [0.1, 0.5, 0.9]
-    truth = {"a": [float(np.quantile(values, p)) for p in probs],
-             "b": [float(np.quantile([1, 2, 3, 4], p)) for p in probs]}
-    # A zero-width bracket misses between two values; whatever it answers is exact.
-    found, missed = _bracketed(x, probs, 10, 0.0)
-    for g, p, v, m in found:
-        assert g not in missed and v == pytest.approx(truth[g][probs.index(p)], abs=1e-12)
-    assert "b" in missed
-    # The whole-range pass answers every group exactly.
-    found, missed = _bracketed(x, probs, 10, 1.0)
-    assert not missed and len(found) == 6
-    for g, p, v, m in found:
-        assert v == pytest.approx(truth[g][probs.index(p)], abs=1e-12)
-
-
 def test_range_buckets_split_a_hot_tie(spark):
     from churnflow.operators.ordered import BUCKET_COLUMN, range_bucketed
     rows = [(f"k{i:04d}", 0.5) for i in range(600)] + [(f"z{i}", 0.9) for i in range(10)]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from churnflow.sources.csvio import read_csv_table, write_csv_table
 from churnflow.sources.store import land_tables, read_table, write_table
 
@@ -39,6 +41,18 @@ def test_quoted_multiline_csv_is_two_records(spark, scratch):
         ("o01", 5, "first line\nsecond line"), ("o02", 3, 'said "fine", then left')]
 
 
+@pytest.mark.parametrize("text", [
+    "customer_id,order_id,score\nc1,o1,3\n",       # columns in another order
+    "order_id,customer_id,score\no1,c1,three\n",   # not a number
+])
+def test_csv_that_does_not_fit_its_schema_fails(spark, scratch, text):
+    path = os.path.join(scratch, "bad.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(text)
+    with pytest.raises(Exception):
+        read_csv_table(spark, path, "order_id string, customer_id string, score int").collect()
+
+
 def test_overwrite_replaces_instead_of_adding(spark, scratch):
     df = spark.createDataFrame([(1,), (1,), (2,)], "x int")
     path = os.path.join(scratch, "t")

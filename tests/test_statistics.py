@@ -95,11 +95,33 @@ def test_auc_matches_brute_force_pairs(spark):
     pos = [s for s, y in rows if y == 1]
     neg = [s for s, y in rows if y == 0]
     wins = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
-    assert metrics.auc(df, buckets=8).first().auc == pytest.approx(wins / (len(pos) * len(neg)))
+    assert metrics.auc(df).first().auc == pytest.approx(wins / (len(pos) * len(neg)))
     assert metrics.approx_auc(df).first().auc == pytest.approx(wins / (len(pos) * len(neg)),
                                                                abs=0.005)
 
 
+@pytest.mark.parametrize("scores", [
+    lambda rng: 0.5 if rng.random() < 0.6 else rng.random(),     # one score holds most rows
+    lambda rng: 0.5 + rng.random() * 1e-9,                       # all scores almost equal
+])
+def test_approx_auc_stays_within_its_bound(spark, scores):
+    rng = random.Random(11)
+    rows = [(s, int(rng.random() < 0.2 + 0.6 * (s > 0.5000000005))) for s in
+            (scores(rng) for _ in range(5000))]
+    df = spark.createDataFrame(rows, "probability double, is_churned int")
+    assert metrics.approx_auc(df).first().auc == pytest.approx(metrics.auc(df).first().auc, abs=0.005)
+
+
+def test_collinear_predictors_have_no_wald_table(spark):
+    rng = random.Random(3)
+    rows = [(x, 2 * x, int(rng.random() < 1 / (1 + 2.718 ** -x))) for x in
+            (rng.gauss(0, 1) for _ in range(300))]
+    df = spark.createDataFrame(rows, "a double, b double, is_churned int")
+    both = coefficient_table(spark, fit_logit(df, ["a", "b"])).collect()
+    assert all(r.estimate is None and r.std_error is None for r in both)
+    assert all(r.estimate is not None for r in coefficient_table(spark, fit_logit(df, ["a"])).collect())
+
+
 def test_auc_single_class_is_null(spark):
     df = spark.createDataFrame([(0.2, 1), (0.4, 1)], "probability double, is_churned int")
     assert metrics.auc(df).first().auc is None
