@@ -15,29 +15,30 @@ from pyspark.storagelevel import StorageLevel
 
 # Features that describe spend and service, not the label's own inputs.
 SAFE_FEATURES = ("monetary_total", "avg_order_value", "avg_review_score", "avg_delivery_days")
+UNKNOWN = -1.0e6                               # below every known value, so a split can tell it apart
 
 
-def _design(df: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=list(SAFE_FEATURES), outputCol="_x",
-                           handleInvalid="keep").transform(df)
+def _design(df: DataFrame, features) -> DataFrame:
+    known = df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(UNKNOWN)) for c in features})
+    return VectorAssembler(inputCols=list(features), outputCol="_x").transform(known)
 
 
 def boosted_churn_scores(labelled: DataFrame, key: str = "customer_unique_id",
                          label: str = "is_churned", max_iter: int = 40, max_depth: int = 4,
-                         seed: int = 42) -> DataFrame:
+                         seed: int = 42, features=SAFE_FEATURES) -> DataFrame:
     """Fit on rows with split 'train', score rows with split 'test'.
 
     Returns ``(key, probability, predicted)`` for the test rows, with predicted
     1 when the probability is above 0.5.
     """
-    train = _design(labelled.where(F.col("split") == "train")).select(
+    train = _design(labelled.where(F.col("split") == "train"), features).select(
         "_x", F.col(label).cast("double").alias("_y")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = GBTClassifier(featuresCol="_x", labelCol="_y", maxIter=max_iter,
                               maxDepth=max_depth, seed=seed, stepSize=0.1).fit(train)
     finally:
         train.unpersist()
-    scored = model.transform(_design(labelled.where(F.col("split") == "test")))
+    scored = model.transform(_design(labelled.where(F.col("split") == "test"), features))
     prob = vector_to_array(F.col("probability")).getItem(1)
     return scored.select(
         key, prob.alias("probability"),

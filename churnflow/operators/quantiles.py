@@ -13,6 +13,7 @@ the sorted values.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,12 +23,15 @@ from churnflow.operators.ordered import BUCKET_COLUMN, range_bucketed, with_runn
 
 
 def exact_percentiles(df: DataFrame, group: str, value: str, probs: list[float],
-                      accuracy: int = 20000, bracket: float = 2.0) -> list[tuple]:
+                      accuracy: int = 20000, bracket: float = 2.0,
+                      position: Callable[[int, float], float] = lambda m, p: 1 + (m - 1) * p
+                      ) -> list[tuple]:
     """Exact percentiles of ``value`` per ``group``; returns ``[(group, p, value, m)]``.
 
     NULL and NaN values are ignored; ``m`` is the number of values counted, and a
     group without values is left out.  ``bracket`` is half the width of the bracket in
-    rank errors of the sketch.  The number of groups should be small (features,
+    rank errors of the sketch; ``position`` gives the wanted rank, from 1, among ``m``
+    values, and fractions interpolate.  The number of groups should be small (features,
     classes): the result comes back to the driver.
     """
     x = df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("x"))
@@ -39,13 +43,13 @@ def exact_percentiles(df: DataFrame, group: str, value: str, probs: list[float],
     spots = []
     for s in sketches:
         for i, p in enumerate(probs):
-            at = 1 + (s["m"] - 1) * p
+            at = position(s["m"], p)
             spots.append((s["g"], i, s["q"][i], s["q"][n + i], math.floor(at), math.ceil(at)))
     found = _inside_brackets(x, spots)
     out, sizes = [], {s["g"]: s["m"] for s in sketches}
     for g, i, _, _, low, high in spots:
         a, b = found.get((g, i)) or _by_running_counts(x.where(F.col("g") == F.lit(g)), low, high)
-        share = 1 + (sizes[g] - 1) * probs[i] - low
+        share = position(sizes[g], probs[i]) - low
         out.append((g, probs[i], a + share * (b - a), sizes[g]))
     return out
 

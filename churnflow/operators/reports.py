@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from churnflow.functions.timeparse import parse_date_text, parse_time_text
 from churnflow.operators.orders import MONEY
 
 
@@ -157,7 +158,6 @@ def review_answer_latency(reviews: DataFrame, accuracy: int = 20000) -> DataFram
     the median is the distributed exact percentile, so no score's delays are
     gathered in one task.  Reviews without a score form their own row.
     """
-    from churnflow.functions.timeparse import parse_time_text
     from churnflow.operators.quantiles import exact_percentiles
     from churnflow.session import checkpoint_dir
 
@@ -186,3 +186,47 @@ def review_answer_latency(reviews: DataFrame, accuracy: int = 20000) -> DataFram
         F.when(F.col("score") != _NO_SCORE, F.col("score")).alias("review_score"),
         "reviews", "answered", "mean_answer_days", "median_answer_days",
     )
+
+
+def delivery_promise_report(master: DataFrame, orders: DataFrame, status: str = "delivered") -> DataFrame:
+    """Late and punctual deliveries per purchase month and state, and how each are reviewed.
+
+    An order is late if delivered after the promised date, the earliest one if its rows differ.
+    Orders without either date count in ``orders`` only.
+    """
+    promised = (orders.where(F.col("order_status") == F.lit(status)).groupBy("order_id")
+                .agg(F.min(parse_date_text("order_estimated_delivery_date")).alias("promised")))
+    arrived = F.date_add(F.to_date("order_purchase_ts"), F.col("delivery_days"))
+    rows = master.join(promised, "order_id", "left").select(
+        purchase_month().alias("month"), "customer_state", F.col("review_score").cast("double"),
+        F.datediff(arrived, "promised").alias("days_late"))
+    late, on_time = F.col("days_late") > 0, F.col("days_late") <= 0
+    return rows.groupBy("month", "customer_state").agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if(late).alias("late"),
+        F.count_if(on_time).alias("on_time"),
+        F.try_divide(F.count_if(late) * 100.0, F.count("days_late")).alias("late_pct"),
+        F.avg(F.when(late, F.col("days_late"))).alias("avg_days_late"),
+        F.avg(F.when(late, F.col("review_score"))).alias("late_review_score"),
+        F.avg(F.when(on_time, F.col("review_score"))).alias("on_time_review_score"))
+
+
+def payment_reconciliation(items: DataFrame, payments: DataFrame) -> DataFrame:
+    """What each order's items cost, what was paid, and money counted again in repeated rows.
+
+    Copies of an item (same order and item number) or payment (same order and sequence number)
+    count once; ``repeated_value`` is what surplus payment copies add to a plain sum.
+    """
+    cost = F.col("price").cast(MONEY) + F.col("freight_value").cast(MONEY)
+    billed = (items.groupBy("order_id", "order_item_id").agg(F.min(cost).alias("cost"))
+              .groupBy("order_id").agg(F.when(F.count_if(F.col("cost").isNull()) == 0, F.sum("cost"))
+                                       .alias("item")))
+    value = F.col("payment_value").cast(MONEY)
+    paid = (payments.groupBy("order_id", "payment_sequential")
+            .agg(F.min(value).alias("once"), F.sum(value).alias("every"))
+            .groupBy("order_id").agg(F.sum("once").alias("paid"), F.sum("every").alias("every"),
+                                     (F.count_if(F.col("once").isNull()) > 0).alias("unknown")))
+    cents = lambda c: F.round(c, 2).cast("double")
+    return billed.join(paid, "order_id", "full").select(
+        "order_id", cents("item").alias("item_total"), cents("paid").alias("paid_total"),
+        F.coalesce(cents(F.col("every") - F.col("paid")), F.lit(0.0)).alias("repeated_value"),
+        F.when(~F.col("unknown"), cents(F.col("paid") - F.col("item"))).alias("difference"))

@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import logging
 import os
+from calendar import monthrange
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnflow.functions.labels import round_half_even
 from churnflow.operators import features as feat
-from churnflow.operators import metrics, orders, quality, reports, survival
+from churnflow.operators import customers, metrics, orders, quality, reports, survival
+from churnflow.operators.classifier import boosted_churn_scores
 from churnflow.operators.histogram import feature_histograms as _feature_histograms
 from churnflow.operators.histogram import recency_histogram
 from churnflow.operators.model import (
@@ -43,6 +45,13 @@ from churnflow.sources.store import land_tables, read_table, write_table
 
 log = logging.getLogger(__name__)
 
+# Month ends at which past customer behaviour is looked at, and the last one whose 180-day
+# outcomes were known at the latest.
+CUT_OFFS = [f"{year}-{month:02d}-{monthrange(year, month)[1]}" for year, month in
+            [(2016, m) for m in range(9, 13)] + [(2017, m) for m in range(1, 13)]
+            + [(2018, m) for m in range(1, 4)]]
+LAST_TRAINED = "2017-09-30"
+
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir or scratch_path(spark, name)
@@ -232,6 +241,59 @@ def review_answer_latency(spark: SparkSession, folder: str) -> DataFrame:
     return reports.review_answer_latency(read_raw_table(spark, folder, "reviews"))
 
 
+def delivery_promise_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Late and punctual deliveries per purchase month and customer state, with review scores."""
+    return reports.delivery_promise_report(stages.master(spark, folder),
+                                           read_raw_table(spark, folder, "orders"))
+
+
+def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Item cost against payments per order, and money counted again in repeated rows."""
+    return reports.payment_reconciliation(read_raw_table(spark, folder, "items"),
+                                          read_raw_table(spark, folder, "payments"))
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Returning persons and their spend per monthly cohort of new customers."""
+    return customers.cohort_retention(stages.master(spark, folder))
+
+
+def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every person scored from 1 to 5 on recency, frequency and money."""
+    return customers.rfm_scores(stages.materialize(stages.features(spark, folder)))
+
+
+# ---------------------------------------------------------------- looking forward from past dates
+
+def point_in_time_churn_frame(spark: SparkSession, folder: str) -> DataFrame:
+    """Each person's features as of every month end, labelled by whether they order again."""
+    return customers.point_in_time_frame(stages.master(spark, folder),
+                                         read_raw_table(spark, folder, "reviews"), CUT_OFFS)
+
+
+def feature_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Distance of each feature's distribution from that of the last training cut-off."""
+    since = [c for c in CUT_OFFS if c >= LAST_TRAINED]
+    return customers.feature_drift(point_in_time_churn_frame(spark, folder), since, LAST_TRAINED)
+
+
+def forward_churn_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each person known at the latest cut-off won't order again in 180 days.
+
+    Trained on cut-offs whose outcomes were known by then; logs accuracy at 0.5 and AUC.
+    """
+    frame = stages.materialize(point_in_time_churn_frame(spark, folder))
+    day = F.col("cut_off").cast("string")
+    labelled = frame.withColumn("split", F.when(day <= LAST_TRAINED, "train").when(day == CUT_OFFS[-1], "test"))
+    scores = boosted_churn_scores(labelled, KEY, "churned_next", features=FEATURE_COLUMNS)
+    known = labelled.where(F.col("split") == "test").select(KEY, "churned_next")
+    scored = stages.materialize(known.join(scores, KEY))
+    log.info("forward churn model: accuracy %s, AUC %s",
+             metrics.accuracy(scored, "churned_next").first()["accuracy"],
+             metrics.auc(scored, label="churned_next").first()["auc"])
+    return scored.select(KEY, "churned_next", "probability")
+
+
 # ---------------------------------------------------------------- model preparation
 
 def feature_medians(spark: SparkSession, folder: str) -> DataFrame:
@@ -356,7 +418,6 @@ def separation_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
 
 def churn_classifier_learned(spark: SparkSession, folder: str) -> DataFrame:
     """Gradient-boosted trees on the four non-leaking features, scored on held-out persons."""
-    from churnflow.operators.classifier import boosted_churn_scores
     m = stages.modelling(spark, folder)
     return boosted_churn_scores(m.labelled)
 

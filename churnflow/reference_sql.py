@@ -16,6 +16,7 @@ _DERIVED = {
     "orders_master": [],
     "customer_features": ["orders_master"],
     "person_states": ["orders_master"],
+    "churn_frame": ["orders_master"],
     "person_split": ["customer_features"],
     "feature_long": ["customer_features"],
     "feature_histograms": ["customer_features"],
@@ -40,6 +41,12 @@ _QUERIES = {
     "reviews_csv_roundtrip": ("reviews", []),
     "seller_item_summary": ("seller_item_summary", []),
     "review_answer_latency": ("review_answer_latency", []),
+    "payment_reconciliation": ("payment_reconciliation", []),
+    "delivery_promise_report": ("delivery_promise_report", ["orders_master"]),
+    "cohort_retention": ("cohort_retention", ["orders_master"]),
+    "rfm_scores": ("rfm_scores", ["customer_features"]),
+    "point_in_time_churn_frame": ("churn_frame", ["orders_master"]),
+    "feature_drift_report": ("feature_drift_report", ["churn_frame"]),
     "silver_orders_master": ("orders_master", []),
     "layer_table_rerun": ("orders_master", []),
     "unmatched_order_customers": ("unmatched_order_customers", ["orders_master"]),

@@ -36,6 +36,42 @@ def test_classifier_at_least_as_good_as_logit(spark, folder):
     assert joined.where((F.col("probability") < 0) | (F.col("probability") > 1)).isEmpty()
 
 
+def test_forward_model_ranks_no_worse_than_frequency(spark, folder):
+    scores = jobs.forward_churn_model(spark, folder)
+    frame = jobs.point_in_time_churn_frame(spark, folder).where(F.col("cut_off") == "2018-03-31")
+    rows = scores.join(frame.select("customer_unique_id", "frequency"), "customer_unique_id")
+    assert rows.count() == frame.count() == scores.count()
+    assert scores.where("probability is null or probability < 0 or probability > 1").isEmpty()
+    learned = metrics.auc(rows, "probability", "churned_next").first().auc
+    plain = metrics.auc(rows.withColumn("few", -F.col("frequency")), "few", "churned_next").first().auc
+    assert learned >= plain - 0.01
+
+
+def test_every_person_is_scored(spark, folder):
+    scores = jobs.churn_scores_all_customers(spark, folder)
+    assert scores.count() == jobs.gold_customer_features(spark, folder).count()
+    assert scores.where("probability is null or probability < 0 or probability > 1").isEmpty()
+
+
+def test_sketches_stay_within_their_rank_error(spark, folder):
+    people = jobs.gold_customer_features(spark, folder).toPandas()
+    for r in jobs.approx_feature_medians(spark, folder).collect():
+        known = people[r.feature].dropna()
+        assert r["values"] == len(known)
+        assert (known < r.median).mean() <= 0.51 and (known <= r.median).mean() >= 0.49
+    for r in jobs.approx_recency_quantiles(spark, folder).collect():
+        days = people[people.is_churned == (r.status == "Churned")].recency_days.dropna()
+        assert r.persons == len(days)
+        assert (days < r.value).mean() <= r.q + 0.01 and (days <= r.value).mean() >= r.q - 0.01
+
+
+def test_monthly_persons_are_close_to_exact(spark, folder):
+    exact = {r.month: r for r in jobs.monthly_delivered_revenue(spark, folder).collect()}
+    for r in jobs.approx_monthly_persons(spark, folder).collect():
+        assert r.orders == exact[r.month].orders
+        assert abs(r.persons - exact[r.month].persons) <= max(1, 0.05 * exact[r.month].persons)
+
+
 def test_separation_is_diagnosed(spark, folder):
     rows = {r.model: r for r in jobs.separation_diagnosis(spark, folder).collect()}
     assert not rows["six_features"].converged
