@@ -72,6 +72,27 @@ def rfm_scores(features: DataFrame, groups: int = 5) -> DataFrame:
     return rows.select(PERSON, *map(scored, measures))
 
 
+def days_to_second_order(master: DataFrame, until: str) -> DataFrame:
+    """Per person the first order's value, review and delivery, and the days to the second one.
+
+    ``event`` tells whether a second order came by ``until``; without one, ``time`` runs to that
+    day.  Rows without a person or purchase time are left out, repeated rows of an order count
+    once.  Only the first two orders of a person leave each task, however many there are.
+    """
+    last = F.lit(until).cast("date")
+    orders = (master.where(F.col(PERSON).isNotNull() & (F.to_date("order_purchase_ts") <= last))
+              .groupBy(PERSON, "order_id").agg(F.min(F.struct(
+                  "order_purchase_ts", "order_value", "review_score", "delivery_days")).alias("o")))
+    place = F.row_number().over(Window.partitionBy(PERSON).orderBy("o.order_purchase_ts", "order_id"))
+    pairs = (orders.withColumn("place", place).where("place <= 2").groupBy(PERSON).agg(
+        F.max(F.when(F.col("place") == 1, F.col("o"))).alias("first"),
+        F.max(F.when(F.col("place") == 2, F.to_date("o.order_purchase_ts"))).alias("second")))
+    return pairs.select(
+        PERSON, F.datediff(F.coalesce("second", last), F.to_date("first.order_purchase_ts")).alias("time"),
+        F.col("second").isNotNull().alias("event"),
+        "first.order_value", "first.review_score", "first.delivery_days")
+
+
 def _reviews_as_of(reviews: DataFrame, cut_offs: list[str]) -> DataFrame:
     """Per order, the score of its first requested review among those answered by each date."""
     asked = parse_time_text("review_creation_date")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnflow.functions.timeparse import parse_date_text, parse_time_text
-from churnflow.operators.orders import MONEY
+from churnflow.operators.orders import MONEY, dedup_delivered_orders, first_review_per_order
 
 
 def state_order_summary(master: DataFrame) -> DataFrame:
@@ -188,18 +188,26 @@ def review_answer_latency(reviews: DataFrame, accuracy: int = 20000) -> DataFram
     )
 
 
+def _promised_dates(orders: DataFrame, status: str) -> DataFrame:
+    """The date promised per order, the earliest one if its rows differ."""
+    return (orders.where(F.col("order_status") == F.lit(status)).groupBy("order_id")
+            .agg(F.min(parse_date_text("order_estimated_delivery_date")).alias("promised")))
+
+
+def _days_late() -> Column:
+    """Days from the promised date to the delivery."""
+    return F.datediff(F.date_add(F.to_date("order_purchase_ts"), F.col("delivery_days")), "promised")
+
+
 def delivery_promise_report(master: DataFrame, orders: DataFrame, status: str = "delivered") -> DataFrame:
     """Late and punctual deliveries per purchase month and state, and how each are reviewed.
 
     An order is late if delivered after the promised date, the earliest one if its rows differ.
     Orders without either date count in ``orders`` only.
     """
-    promised = (orders.where(F.col("order_status") == F.lit(status)).groupBy("order_id")
-                .agg(F.min(parse_date_text("order_estimated_delivery_date")).alias("promised")))
-    arrived = F.date_add(F.to_date("order_purchase_ts"), F.col("delivery_days"))
-    rows = master.join(promised, "order_id", "left").select(
+    rows = master.join(_promised_dates(orders, status), "order_id", "left").select(
         purchase_month().alias("month"), "customer_state", F.col("review_score").cast("double"),
-        F.datediff(arrived, "promised").alias("days_late"))
+        _days_late().alias("days_late"))
     late, on_time = F.col("days_late") > 0, F.col("days_late") <= 0
     return rows.groupBy("month", "customer_state").agg(
         F.count(F.lit(1)).alias("orders"), F.count_if(late).alias("late"),
@@ -210,6 +218,34 @@ def delivery_promise_report(master: DataFrame, orders: DataFrame, status: str =
         F.avg(F.when(on_time, F.col("review_score"))).alias("on_time_review_score"))
 
 
+def seller_delivery_scorecard(items: DataFrame, orders: DataFrame, reviews: DataFrame,
+                              status: str = "delivered") -> DataFrame:
+    """Delivered orders, late ones, review scores and freight share per seller and purchase month.
+
+    An order counts once for each of its sellers, copies of an item (same order and item number)
+    count once.  ``late_pct`` is the share among orders with both a delivery and a promised date,
+    ``freight_pct`` freight as a share of what buyers paid for priced items and their freight.
+    Items are shuffled once, by order, which serves their copies, the sums and the joins.
+    """
+    price, freight = F.col("price").cast(MONEY), F.col("freight_value").cast(MONEY)
+    sold = (items.select("order_id", "order_item_id", "seller_id", "price", "freight_value")
+            .repartition("order_id").groupBy("order_id", "order_item_id")
+            .agg(F.min(F.struct("seller_id", price.alias("price"), freight.alias("freight"))).alias("i"))
+            .groupBy("order_id", "i.seller_id").agg(
+                F.sum("i.price").alias("price"),
+                F.sum(F.when(F.col("i.price").isNotNull(), F.col("i.freight"))).alias("freight")))
+    rows = (sold.join(dedup_delivered_orders(orders, status), "order_id")
+            .join(_promised_dates(orders, status), "order_id", "left")
+            .join(first_review_per_order(reviews), "order_id", "left")
+            .withColumn("days_late", _days_late()))
+    late, paid = F.count_if(F.col("days_late") > 0), F.sum("price") + F.sum("freight")
+    return rows.groupBy("seller_id", purchase_month().alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"), late.alias("late"),
+        F.try_divide(late * 100.0, F.count("days_late")).alias("late_pct"),
+        F.avg(F.col("review_score").cast("double")).alias("avg_review_score"),
+        F.try_divide(F.sum("freight").cast("double") * 100, paid.cast("double")).alias("freight_pct"))
+
+
 def payment_reconciliation(items: DataFrame, payments: DataFrame) -> DataFrame:
     """What each order's items cost, what was paid, and money counted again in repeated rows.
 

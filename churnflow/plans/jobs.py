@@ -18,6 +18,7 @@ from churnflow.functions.labels import round_half_even
 from churnflow.operators import features as feat
 from churnflow.operators import customers, metrics, orders, quality, reports, survival
 from churnflow.operators.classifier import boosted_churn_scores
+from churnflow.operators.hazards import cox_regression
 from churnflow.operators.histogram import feature_histograms as _feature_histograms
 from churnflow.operators.histogram import recency_histogram
 from churnflow.operators.model import (
@@ -247,6 +248,12 @@ def delivery_promise_report(spark: SparkSession, folder: str) -> DataFrame:
                                            read_raw_table(spark, folder, "orders"))
 
 
+def seller_delivery_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Late deliveries, review scores and freight share per seller and purchase month."""
+    return reports.seller_delivery_scorecard(*(
+        read_raw_table(spark, folder, name) for name in ("items", "orders", "reviews")))
+
+
 def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Item cost against payments per order, and money counted again in repeated rows."""
     return reports.payment_reconciliation(read_raw_table(spark, folder, "items"),
@@ -263,6 +270,16 @@ def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
     return customers.rfm_scores(stages.materialize(stages.features(spark, folder)))
 
 
+def repeat_purchase_hazards(spark: SparkSession, folder: str) -> DataFrame:
+    """How a first order's value, review and delivery time bear on when the second one comes."""
+    from churnflow.operators.prepare import feature_medians as medians, impute, median_values
+    predictors = ["order_value", "review_score", "delivery_days"]
+    people = stages.materialize(customers.days_to_second_order(
+        stages.master(spark, folder), stages.SNAPSHOT))
+    filled = impute(people, median_values(medians(people, predictors)), predictors)
+    return cox_regression(filled, predictors)
+
+
 # ---------------------------------------------------------------- looking forward from past dates
 
 def point_in_time_churn_frame(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,8 @@ from importlib import resources
 # Derived tables other statements read, each with the tables it needs first.
 _DERIVED = {
     "orders_master": [],
+    "dedup_delivered_orders": [],
+    "first_review_per_order": [],
     "customer_features": ["orders_master"],
     "person_states": ["orders_master"],
     "churn_frame": ["orders_master"],
@@ -43,6 +45,8 @@ _QUERIES = {
     "review_answer_latency": ("review_answer_latency", []),
     "payment_reconciliation": ("payment_reconciliation", []),
     "delivery_promise_report": ("delivery_promise_report", ["orders_master"]),
+    "seller_delivery_scorecard": ("seller_delivery_scorecard",
+                                  ["dedup_delivered_orders", "first_review_per_order"]),
     "cohort_retention": ("cohort_retention", ["orders_master"]),
     "rfm_scores": ("rfm_scores", ["customer_features"]),
     "point_in_time_churn_frame": ("churn_frame", ["orders_master"]),
