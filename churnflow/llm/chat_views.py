@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnflow.plans.stages import materialize
+
 INSTRUCTIONS = "system"
 TURNS_PER_EXAMPLE = 512
 
@@ -19,10 +21,32 @@ def _message(role: Column, name: Column, text: Column) -> tuple[Column, Column,
     return head, text, F.lit("<|im_end|>\n")
 
 
+def _in_pieces(rows: DataFrame, limit: int) -> DataFrame:
+    """Number the pieces of parts that hold over twice ``limit`` rows, so that all stay small.
+
+    Only repeated or missing turn numbers make a part so large.  Its equal rows are counted and
+    dealt out in turn, so even copies of a single row spread over all pieces.
+    """
+    place = ["conv_id", "alone", "part"]
+    crowded = materialize(rows.groupBy(*place).agg(F.count("*").alias("n")).where(
+        F.col("n") > 2 * limit).select(*(F.col(c).alias(f"_{c}") for c in place),
+                                       F.ceil(F.col("n") / limit).alias("pieces")))
+    if crowded.isEmpty():
+        return rows.withColumn("piece", F.lit(0).cast("bigint"))
+    here = F.lit(True)
+    for c in place:
+        here &= F.col(c).eqNullSafe(F.col(f"_{c}"))
+    spread = (rows.join(crowded, here).groupBy(*place, "pieces", "message").agg(F.count("*").alias("n"))
+              .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("n"))))
+              .withColumn("piece", F.pmod(F.xxhash64("message") + F.col("copy"), "pieces")))
+    return (rows.join(crowded, here, "left_anti").withColumn("piece", F.lit(0).cast("bigint"))
+            .unionByName(spread.select(*rows.columns, "piece")))
+
+
 def perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn",
                  role: str = "role", text: str = "text",
                  turns_per_example: int = TURNS_PER_EXAMPLE) -> DataFrame:
-    """``conv_id, part, speaker, n_turns, text, learned`` for each participant of each dialogue.
+    """``conv_id, part, piece, speaker, n_turns, text, learned`` per participant of each dialogue.
 
     ``learned`` lists the spans ``start, stop`` (code points, from 0) of the speaker's messages with
     their end marks.  ``system`` turns are instructions: they keep their role and have no view of
@@ -30,7 +54,8 @@ def perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
     empty, and a chat marker inside a text is broken up by a space.  Equal turn numbers are
     ordered by role and text, turns without a number come last.  Rows without a conversation id
     are dialogues of their own.  A longer dialogue is cut into parts of ``turns_per_example``
-    turn numbers, so no group grows without bound; a part has views of those who speak in it.
+    turn numbers; a part has views of those who speak in it.  A part with far more rows than that,
+    from repeated or missing turn numbers, is dealt out to pieces, so no group grows without bound.
     """
     name = F.coalesce(F.trim(F.regexp_replace(F.col(role), r"[\s<>|=]+", "_")), F.lit("unknown"))
     clean = F.replace(F.coalesce(F.col(text), F.lit("")), F.lit("<|"), F.lit("< |"))
@@ -40,11 +65,12 @@ def perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
         F.coalesce(F.floor(F.col(turn) / turns_per_example), F.lit(-1)).alias("part"),
         F.struct(F.col(turn).isNull().alias("late"), F.col(turn).alias("turn"), name.alias("name"),
                  clean.alias("text")).alias("message"))
-    dialogues = (rows.groupBy("conv_id", "alone", "part")
+    dialogues = (_in_pieces(rows, turns_per_example).groupBy("conv_id", "alone", "part", "piece")
                  .agg(F.array_sort(F.collect_list("message")).alias("messages")))
     speakers = F.array_distinct(F.filter(F.transform("messages", lambda m: m["name"]),
                                          lambda n: n != INSTRUCTIONS))
-    views = dialogues.select("conv_id", "part", "messages", F.explode(speakers).alias("speaker"))
+    views = dialogues.select("conv_id", "part", "piece", "messages",
+                             F.explode(speakers).alias("speaker"))
 
     def render(m: Column) -> Column:
         own, fixed = m["name"] == F.col("speaker"), m["name"] == INSTRUCTIONS
@@ -63,6 +89,6 @@ def perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,stop:int>>")
                      .alias("spans"))
     return (views.withColumn("shown", F.transform("messages", render))
-            .select("conv_id", "part", "speaker", F.size("messages").alias("n_turns"),
+            .select("conv_id", "part", "piece", "speaker", F.size("messages").alias("n_turns"),
                     F.array_join(F.transform("shown", lambda m: m["text"]), "").alias("text"),
                     F.aggregate("shown", start, add)["spans"].alias("learned")))

@@ -248,6 +248,20 @@ def test_every_participant_is_the_assistant_once(spark):
     assert chat_views.perspectives(turns.limit(0)).count() == 0
 
 
+def test_crowded_dialogues_are_split_without_loss(spark):
+    # Made-up turns: copies of one row, and rows without a turn number, in one conversation.
+    turns = spark.createDataFrame(
+        [(1, 5, "ana", "again")] * 300 + [(1, None, f"s{i % 2}", f"late {i}") for i in range(200)]
+        + [(2, i, "bo", f"turn {i}") for i in range(20)] + [(None, None, "ana", "lost")] * 90,
+        "conv_id bigint, turn bigint, role string, text string")
+    rows = chat_views.perspectives(turns, turns_per_example=20).collect()
+    assert max(r.n_turns for r in rows) <= 40
+    shown = "\n".join(r.text for r in rows)
+    assert sum(len(r.learned) for r in rows) == 610
+    assert shown.count("again<") == 300 and shown.count("lost<") == 90
+    assert [r.n_turns for r in rows if r.conv_id == 2] == [20]
+
+
 def test_empty_documents_table(spark, corpus):
     none = corpus.limit(0)
     assert near_sets.near_duplicate_groups(none).count() == 0
