@@ -26,19 +26,23 @@ _RARE_TEXT = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202
 
 
 def space_units(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Cut texts where white space begins, and before the last space or after the last break.
+    """Cut texts where white space begins, and around its last character if a word follows.
 
-    ``"a b.\\n\\n  c"`` gives ``a``, `` b.``, ``\\n\\n ``, `` c``.  These cuts are borders for every
-    split pattern that lets a word take one leading space along.  A text with rarer white
-    space stays in one piece.  Returns the cuts and, per text, its first unit's number.
+    A last space stays with the word: ``"a b.\\n\\n  c\\n\\nd"`` gives ``a``, `` b.``, ``\\n\\n ``,
+    `` c``, ``\\n``, ``\\n``, ``d``.  These cuts are borders for every split pattern that lets a word
+    take one leading space along and ends longer white space one character before a word.  White
+    space at a text's end stays whole, as does a text with rarer white space.  Returns the cuts
+    and, per text, its first unit's number.
     """
     n = len(data)
     space = np.ones(n + 2, bool)
     space[1:-1] = _SPACE[data]
-    here, before, after = space[1:-1], space[:-2], space[2:]
+    word_next = ~space[2:]
+    word_next[offsets[offsets > 0] - 1] = False    # the next text's word doesn't count
+    here, before = space[1:-1], space[:-2]
     blank = data == 0x20
     cut = np.zeros(n + 1, bool)
-    cut[:n] = (here & ~before) | (blank & before & ~after)
+    cut[:n] = here & (~before | word_next)
     cut[1:n] |= here[:-1] & ~blank[:-1] & ~here[1:]
     for text in _with_rare_space(data, offsets):
         cut[offsets[text]:offsets[text + 1]] = False

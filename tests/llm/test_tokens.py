@@ -40,6 +40,18 @@ def test_byte_bpe_equals_the_library_and_decodes(docs, bpe):
         assert row.decoded.decode() == text
 
 
+def test_white_space_before_words_and_at_text_ends_equals_the_library(bpe):
+    library = tiktoken.Encoding("test", pat_str=byte_bpe.PATTERN, mergeable_ranks=bpe.ranks,
+                                special_tokens={})
+    texts = ["a\n\nb", "a \n\nb", "ends\n\n", "b", "ends  ", "b", "\n\nc", "a\r\n\r\nb\t\t\tc",
+             "a\n\n\n  b", "", "\n\n", "d"]
+    parts = [t.encode() for t in texts]
+    codes, first = bpe.encode(np.frombuffer(b"".join(parts), np.uint8),
+                              np.cumsum([0, *map(len, parts)]))
+    assert [codes[a:b].tolist() for a, b in zip(first, first[1:])] == [
+        library.encode_ordinary(t) for t in texts]
+
+
 def test_perfect_hash_is_minimal_and_rejects_foreign_keys(bpe):
     assert sorted(bpe.whole.values.tolist()) == sorted(set(bpe.whole.values.tolist()))
     assert (bpe.whole.lookup(bpe.whole.keys) == bpe.whole.values).all()
