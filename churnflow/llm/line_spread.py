@@ -3,6 +3,9 @@
 A sketch per line estimates its number of distinct sites and merges like a sum, so one line may
 stand in any share of all documents.  Lines whose estimate is too close to the limit for the
 sketch's error are counted exactly.
+
+A copied article also shares its lines with many sites.  Boilerplate differs from it by standing
+beside longer text of a document's own, so only such documents count as sites of boilerplate.
 """
 
 from __future__ import annotations
@@ -15,7 +18,6 @@ from churnflow.plans.stages import materialize
 MIN_SITES = 10
 SKETCH_BITS = 11                               # 2**11 registers: a standard error near 2 %
 NEAR = 0.15                                    # counted exactly within this share of the limit
-COPY_CHARS = 400
 _WORDS = r"[^\x20\x09-\x0D]"
 
 
@@ -23,6 +25,10 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def _chars(held: str) -> Column:
+    return F.aggregate(held, F.lit(0), lambda total, line: total + line["size"])
+
+
 def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS,
                      near: float = NEAR) -> DataFrame:
     """Keys of the lines that at least ``min_sites`` distinct sites hold.
@@ -39,30 +45,40 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits:
 
 
 def remove_widespread_lines(docs: DataFrame, text: str = "text", site: str = "source",
-                            min_sites: int = MIN_SITES, copy_chars: int = COPY_CHARS) -> DataFrame:
-    """Cut lines that ``min_sites`` or more sites share; adds ``n_lines_removed``.
-
-    Lines are compared without the spaces around them; blank lines are never boilerplate.  If
-    more than half of a text and more than ``copy_chars`` characters would go, the document is a
-    copy of a widespread document rather than one with boilerplate; it stays whole, for the
-    removal of near duplicates.  Null texts stay null, rows without a site form one site, and
-    every input row is returned, though its text may have become empty.
+                            min_sites: int = MIN_SITES) -> DataFrame:
+    """Cut lines that ``min_sites`` or more sites share as boilerplate; adds ``n_lines_removed``.
+
+    Lines are compared without the spaces around them; blank lines are never boilerplate.  A
+    document more than half of which consists of shared lines may be a copy of a widespread one,
+    so it doesn't make its lines boilerplate: copies of any length keep their text, for the
+    removal of near duplicates, and lose only what is boilerplate elsewhere.  Null texts stay
+    null, rows without a site form one site, and every input row is returned, though its text may
+    have become empty.
     """
     key = F.xxhash64(F.col(site), F.col(text))
     kept = F.filter(F.split(F.col(text), "\n"), lambda line: line.rlike(_WORDS))
+    held = F.array_distinct(F.transform(kept, lambda line: F.struct(
+        _line_key(line).alias("line"), F.length(F.trim(line)).alias("size"))))
     lines = materialize(docs.select(
         key.alias("row_key"), F.coalesce(F.xxhash64(site), F.lit(0)).alias("site"),
-        F.explode(F.array_distinct(F.transform(kept, _line_key))).alias("line")))
-    gone = (lines.join(widespread_lines(lines.select("line", "site"), min_sites), "line")
+        held.alias("held")).select("row_key", "site", _chars("held").alias("chars"),
+                                   F.inline("held")))
+    shared = materialize(
+        lines.join(widespread_lines(lines.select("line", "site"), min_sites), "line")
+        .groupBy("row_key", "site", "chars").agg(F.collect_set(F.struct("line", "size")).alias("held"))
+        .select("row_key", "site", (2 * _chars("held") > F.col("chars")).alias("copy"),
+                F.col("held.line").alias("lines")))
+    beside_own = shared.where(~F.col("copy")).select(F.explode("lines").alias("line"), "site")
+    gone = (shared.select("row_key", F.explode("lines").alias("line"))
+            .join(widespread_lines(beside_own, min_sites), "line")
             .groupBy("row_key").agg(F.collect_set("line").alias("_gone"))
             .withColumnRenamed("row_key", "_row_key"))
     rest = F.filter(F.split(F.col(text), "\n"),
                     lambda line: ~F.array_contains(F.col("_gone"), _line_key(line)))
-    cut = F.length(text) - F.length("_cleaned")
-    whole = F.col("_gone").isNull() | ((cut > copy_chars) & (2 * cut > F.length(text)))
+    whole = F.col("_gone").isNull()
     lost = F.size(F.split(F.col(text), "\n")) - F.size("_rest")
     return (docs.drop(*({"n_lines_removed"} - {text})).join(gone, key == F.col("_row_key"), "left")
-            .withColumn("_rest", rest).withColumn("_cleaned", F.array_join("_rest", "\n"))
+            .withColumn("_rest", rest)
             .withColumn("n_lines_removed", F.when(whole, 0).otherwise(lost))
-            .withColumn(text, F.when(whole, F.col(text)).otherwise(F.col("_cleaned")))
-            .drop("_row_key", "_gone", "_rest", "_cleaned"))
+            .withColumn(text, F.when(whole, F.col(text)).otherwise(F.array_join("_rest", "\n")))
+            .drop("_row_key", "_gone", "_rest"))
