@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnflow.operators.ordered import BUCKET_COLUMN, range_bucketed, with_global_position
 from churnflow.plans.stages import materialize
 
 INSTRUCTIONS = "system"
@@ -21,56 +22,69 @@ def _message(role: Column, name: Column, text: Column) -> tuple[Column, Column,
     return head, text, F.lit("<|im_end|>\n")
 
 
-def _in_pieces(rows: DataFrame, limit: int) -> DataFrame:
-    """Number the pieces of parts that hold over twice ``limit`` rows, so that all stay small.
+def _in_parts(rows: DataFrame, limit: int) -> DataFrame:
+    """Number the parts of dialogues with more than ``limit`` turns; all others are one part.
 
-    Only repeated or missing turn numbers make a part so large.  Its equal rows are counted and
-    dealt out in turn, so even copies of a single row spread over all pieces.
+    Parts follow the turns' ranks.  Equal rows are counted and numbered, so even copies of a
+    single row spread over parts.  Every part gets the dialogue's instructions at its head;
+    only if these alone exceed the limit do they stay in their places.
     """
-    place = ["conv_id", "alone", "part"]
-    crowded = materialize(rows.groupBy(*place).agg(F.count("*").alias("n")).where(
-        F.col("n") > 2 * limit).select(*(F.col(c).alias(f"_{c}") for c in place),
-                                       F.ceil(F.col("n") / limit).alias("pieces")))
-    if crowded.isEmpty():
-        return rows.withColumn("piece", F.lit(0).cast("bigint"))
-    here = F.lit(True)
-    for c in place:
-        here &= F.col(c).eqNullSafe(F.col(f"_{c}"))
-    spread = (rows.join(crowded, here).groupBy(*place, "pieces", "message").agg(F.count("*").alias("n"))
-              .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("n"))))
-              .withColumn("piece", F.pmod(F.xxhash64("message") + F.col("copy"), "pieces")))
-    return (rows.join(crowded, here, "left_anti").withColumn("piece", F.lit(0).cast("bigint"))
-            .unionByName(spread.select(*rows.columns, "piece")))
+    place = ["conv_id", "alone"]
+    fixed = F.col("message.name") == INSTRUCTIONS
+    long = materialize(rows.groupBy(*place).agg(F.count_if(~fixed).alias("spoken"),
+                                                F.count_if(fixed).alias("fixed"))
+                       .where((F.col("spoken") > limit) | (F.col("fixed") > limit))
+                       .select(*(F.col(c).alias(f"_{c}") for c in place),
+                               (F.col("fixed") <= limit).alias("repeats")))
+    whole = F.lit(0).cast("bigint").alias("part")
+    if long.isEmpty():
+        return rows.select("*", whole)
+    here = F.col("conv_id").eqNullSafe(F.col("_conv_id")) & F.col("alone").eqNullSafe(F.col("_alone"))
+    held = rows.join(long, here).select(*rows.columns, (fixed & F.col("repeats")).alias("head"))
+    turns = (held.where(~F.col("head")).groupBy(*place, "message").agg(F.count("*").alias("n"))
+             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("n")))))
+    text = F.col("message.text")               # a short key: samples of it reach the driver
+    order = [*map(F.col, place), F.col("message.late"), F.col("message.turn"), F.col("message.name"),
+             F.substring(text, 1, 32), F.xxhash64(text), F.col("copy")]
+    ranked = materialize(with_global_position(range_bucketed(turns, order), F.col(BUCKET_COLUMN), order)
+                         .select(*rows.columns, "position"))
+    first = ranked.groupBy(*place).agg(F.min("position").alias("first")).select(
+        *(F.col(c).alias(f"_{c}") for c in place), "first")
+    parts = ranked.join(first, here).select(
+        *rows.columns, F.floor((F.col("position") - F.col("first")) / limit).alias("part"))
+    numbers = parts.select(*(F.col(c).alias(f"_{c}") for c in place), "part").distinct()
+    heads = held.where("head").join(numbers, here).select(
+        *place, F.col("message").withField("body", F.lit(False)).alias("message"), "part")
+    return (rows.join(long, here, "left_anti").select("*", whole)
+            .unionByName(parts).unionByName(heads))
 
 
 def perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn",
                  role: str = "role", text: str = "text",
                  turns_per_example: int = TURNS_PER_EXAMPLE) -> DataFrame:
-    """``conv_id, part, piece, speaker, n_turns, text, learned`` per participant of each dialogue.
+    """``conv_id, part, speaker, n_turns, text, learned`` per participant of each dialogue.
 
     ``learned`` lists the spans ``start, stop`` (code points, from 0) of the speaker's messages with
     their end marks.  ``system`` turns are instructions: they keep their role and have no view of
     their own.  Turns without a role belong to a participant called ``unknown``, null texts are
     empty, and a chat marker inside a text is broken up by a space.  Equal turn numbers are
     ordered by role and text, turns without a number come last.  Rows without a conversation id
-    are dialogues of their own.  A longer dialogue is cut into parts of ``turns_per_example``
-    turn numbers; a part has views of those who speak in it.  A part with far more rows than that,
-    from repeated or missing turn numbers, is dealt out to pieces, so no group grows without bound.
+    are dialogues of their own.  A dialogue of more than ``turns_per_example`` turns is cut into
+    parts of so many, each with the dialogue's instructions at its head, so no group grows without
+    bound.  A part has views of those who speak in it; others would have nothing to learn there.
     """
     name = F.coalesce(F.trim(F.regexp_replace(F.col(role), r"[\s<>|=]+", "_")), F.lit("unknown"))
     clean = F.replace(F.coalesce(F.col(text), F.lit("")), F.lit("<|"), F.lit("< |"))
     rows = turns.select(
         F.col(conversation).alias("conv_id"),
         F.when(F.col(conversation).isNull(), F.xxhash64(turn, role, text)).alias("alone"),
-        F.coalesce(F.floor(F.col(turn) / turns_per_example), F.lit(-1)).alias("part"),
-        F.struct(F.col(turn).isNull().alias("late"), F.col(turn).alias("turn"), name.alias("name"),
-                 clean.alias("text")).alias("message"))
-    dialogues = (_in_pieces(rows, turns_per_example).groupBy("conv_id", "alone", "part", "piece")
+        F.struct(F.lit(True).alias("body"), F.col(turn).isNull().alias("late"),
+                 F.col(turn).alias("turn"), name.alias("name"), clean.alias("text")).alias("message"))
+    dialogues = (_in_parts(rows, turns_per_example).groupBy("conv_id", "alone", "part")
                  .agg(F.array_sort(F.collect_list("message")).alias("messages")))
     speakers = F.array_distinct(F.filter(F.transform("messages", lambda m: m["name"]),
                                          lambda n: n != INSTRUCTIONS))
-    views = dialogues.select("conv_id", "part", "piece", "messages",
-                             F.explode(speakers).alias("speaker"))
+    views = dialogues.select("conv_id", "part", "messages", F.explode(speakers).alias("speaker"))
 
     def render(m: Column) -> Column:
         own, fixed = m["name"] == F.col("speaker"), m["name"] == INSTRUCTIONS
@@ -89,6 +103,6 @@ def perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,stop:int>>")
                      .alias("spans"))
     return (views.withColumn("shown", F.transform("messages", render))
-            .select("conv_id", "part", "piece", "speaker", F.size("messages").alias("n_turns"),
+            .select("conv_id", "part", "speaker", F.size("messages").alias("n_turns"),
                     F.array_join(F.transform("shown", lambda m: m["text"]), "").alias("text"),
                     F.aggregate("shown", start, add)["spans"].alias("learned")))

@@ -274,6 +274,22 @@ def test_crowded_dialogues_are_split_without_loss(spark):
     assert [r.n_turns for r in rows if r.conv_id == 2] == [20]
 
 
+def test_parts_follow_ranks_and_repeat_the_instructions(spark):
+    # Made-up turns: one short dialogue numbered in seconds, and one longer than an example.
+    turns = spark.createDataFrame(
+        [(1, 1_700_000_000 + 900 * i, ["system", "ana", "bo"][min(i, 1 + i % 2)], f"t{i}")
+         for i in range(7)]
+        + [(2, 7 * i, "ana" if i % 2 else "bo", f"turn {i};") for i in range(1, 51)]
+        + [(2, 0, "system", "Be brief.")], "conv_id bigint, turn bigint, role string, text string")
+    rows = chat_views.perspectives(turns, turns_per_example=20).collect()
+    assert sorted((r.conv_id, r.part, r.speaker, r.n_turns) for r in rows) == [
+        (1, 0, "ana", 7), (1, 0, "bo", 7),
+        *((2, part, who, n) for part, n in enumerate([21, 21, 11]) for who in ("ana", "bo"))]
+    assert all(r.text.startswith("<|im_start|>system\n") for r in rows)
+    shown = [r.text for r in sorted(rows, key=lambda r: r.part) if (r.conv_id, r.speaker) == (2, "bo")]
+    assert re.findall(r"turn (\d+);", "".join(shown)) == [str(i) for i in range(1, 51)]
+
+
 def test_empty_documents_table(spark, corpus):
     none = corpus.limit(0)
     assert near_sets.near_duplicate_groups(none).count() == 0
