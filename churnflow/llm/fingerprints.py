@@ -1,9 +1,10 @@
 """128-bit SimHash fingerprints of texts, and search within a Hamming radius.
 
-Every distinct pair of adjacent words is a term; its hash votes for or against each bit with a
-weight that grows with the logarithm of the term's count.  Search cuts a fingerprint into
-blocks: two fingerprints within the radius agree on all but ``radius`` blocks at most, so one
-table per choice of agreeing blocks, keyed by those blocks, finds every such pair by equality.
+Every distinct word is a term; its hash votes for or against each bit with a weight that grows
+with the logarithm of the term's count.  Search cuts a fingerprint into blocks and shares the
+radius out among them: of two fingerprints within the radius, at least one block differs by no
+more than its share.  Stored fingerprints are keyed by each block, queries also by all blocks
+within the share, so equality finds every pair.
 """
 
 from __future__ import annotations
@@ -22,11 +23,10 @@ from churnflow.llm.words import mix, shingle_hashes, text_ranges, word_blocks
 from churnflow.plans.stages import materialize
 
 BITS = 128
-TERM_WORDS = 2
-RADIUS = 3
+TERM_WORDS = 1
+RADIUS = 12                                    # texts of Jaccard 0.8 in five-word runs lie within
 BLOCKS = 5
 _TERMS_AT_ONCE = 1 << 14
-_DIGITS = BITS // 4
 
 
 def simhash(terms: np.ndarray) -> np.ndarray:
@@ -77,30 +77,54 @@ def fingerprint_hex(high: Column, low: Column) -> Column:
     return F.lower(F.concat(F.lpad(F.hex(high), 16, "0"), F.lpad(F.hex(low), 16, "0")))
 
 
+def _bits(high: Column, low: Column, start: int, stop: int) -> Column:
+    """Bits ``start`` to ``stop`` of a fingerprint, counted from the highest, as a number."""
+    if stop <= 64:
+        part = F.shiftrightunsigned(high, 64 - stop)
+    else:
+        part = F.shiftrightunsigned(low, BITS - stop)
+        if start < 64:
+            part = part.bitwiseOR(F.shiftleft(high, stop - 64))
+    return part.bitwiseAND(F.lit((1 << (stop - start)) - 1))
+
+
 def within_radius(queries: DataFrame, prints: DataFrame, radius: int = RADIUS,
                   blocks: int = BLOCKS) -> DataFrame:
     """All pairs of a query's and a stored fingerprint that differ in at most ``radius`` bits.
 
     Both tables have columns ``high`` and ``low``; equal fingerprints count as one.  The result
-    has the query's, the other's as ``near_high`` and ``near_low``, and their ``distance``.
+    has the query's, the other's as ``near_high`` and ``near_low``, their ``distance``, and how
+    many rows of ``prints`` have the other as ``n_rows``.
     """
-    edges = [_DIGITS * i // blocks for i in range(blocks + 1)]
-
-    def keyed(table: DataFrame) -> DataFrame:
-        digits = fingerprint_hex(F.col("high"), F.col("low"))
-        part = [F.substring(digits, a + 1, b - a) for a, b in zip(edges, edges[1:])]
-        keys = [F.xxhash64(F.lit(number), *(part[i] for i in same))
-                for number, same in enumerate(combinations(range(blocks), blocks - radius))]
-        return table.select("high", "low").distinct().select(
-            "high", "low", F.explode(F.array(*keys)).alias("key"))
-
-    found = keyed(prints).select("key", F.col("high").alias("near_high"),
-                                 F.col("low").alias("near_low"))
-    distance = (F.bit_count(F.col("high").bitwiseXOR(F.col("near_high")))
-                + F.bit_count(F.col("low").bitwiseXOR(F.col("near_low"))))
-    pairs = keyed(queries)
-    return (pairs.join(found, (pairs["key"] == found["key"]) & (distance <= radius))
-            .select("high", "low", "near_high", "near_low", distance.alias("distance")).distinct())
+    edges = [BITS * i // blocks for i in range(blocks + 1)]
+    steps = [(radius + 1) * i // blocks for i in range(blocks + 1)]
+    shares = [b - a - 1 for a, b in zip(steps, steps[1:])]      # a block with -1 is not needed
+    used = [i for i in range(blocks) if shares[i] >= 0]
+
+    def block(i: int, high: Column, low: Column) -> Column:
+        return _bits(high, low, edges[i], edges[i + 1])
+
+    def key(i: int, value: Column) -> Column:
+        return value * blocks + i
+
+    def flips(i: int) -> Column:
+        width = range(edges[i + 1] - edges[i])
+        return F.array(*(F.lit(sum(1 << bit for bit in bits)).cast("bigint")
+                         for n in range(shares[i] + 1) for bits in combinations(width, n)))
+
+    high, low = F.col("high"), F.col("low")
+    found = prints.groupBy("high", "low").agg(F.count("*").alias("n_rows")).select(
+        high.alias("near_high"), low.alias("near_low"), "n_rows",
+        F.explode(F.array(*(key(i, block(i, high, low)) for i in used))).alias("near_key"))
+    asked = queries.select("high", "low").distinct().select("high", "low", F.explode(F.flatten(
+        F.array(*(F.transform(flips(i), lambda flip: key(i, block(i, high, low).bitwiseXOR(flip)))
+                  for i in used)))).alias("key"))
+    apart = high.bitwiseXOR(F.col("near_high")), low.bitwiseXOR(F.col("near_low"))
+    distance = F.bit_count(apart[0]) + F.bit_count(apart[1])
+    first = F.coalesce(*(F.when(F.bit_count(block(i, *apart)) <= shares[i], i) for i in used))
+    return (asked.join(found, (F.col("key") == F.col("near_key")) & (distance <= radius)
+                       & (F.pmod("key", F.lit(blocks)) == first))       # each pair once
+            .select("high", "low", "near_high", "near_low", distance.alias("distance"), "n_rows"))
 
 
 _EDITS = ("doc_id bigint, n_chars bigint, edited_sha256 string, high bigint, low bigint, "

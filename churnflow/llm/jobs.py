@@ -40,13 +40,13 @@ def _vocabulary(name: str, folder: str | None) -> str:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all documents, how they move under a large edit, and who is near.
 
-    ``n_near`` counts the other fingerprints within the search radius, for every document whose
-    id is divisible by 100; it is null for the others.
+    ``n_near`` counts the other documents within the search radius, exact copies included, for
+    every document whose id is divisible by 100; it is null for the others.
     """
     rows = fingerprints.edit_sensitivity(_table(spark, folder, "documents"))
     searched = rows.where(F.col("doc_id") % QUERY_ONE_IN == 0)
     near = (fingerprints.within_radius(searched, rows).groupBy("high", "low")
-            .agg((F.count("*") - 1).alias("found")))
+            .agg((F.sum("n_rows") - 1).alias("found")))
     return (rows.join(near, ["high", "low"], "left").select(
         "doc_id", "n_chars", "edited_sha256",
         fingerprints.fingerprint_hex(F.col("high"), F.col("low")).alias("fingerprint"),

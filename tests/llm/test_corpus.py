@@ -106,19 +106,31 @@ def test_fingerprints_and_edits(spark, corpus):
     assert np.mean([r.near_edited > r.near_next for r in single]) > 0.9
 
 
-def test_search_finds_all_within_the_radius(spark):
+@pytest.mark.parametrize("radius", [3, fingerprints.RADIUS])
+def test_search_finds_all_within_the_radius(spark, radius):
     draw = random.Random(3)
     signed = lambda x: x - 2**64 if x >= 2**63 else x
     base = [draw.getrandbits(128) for _ in range(20)]
-    prints = base + [b ^ sum(1 << draw.randrange(128) for _ in range(k)) for b in base for k in range(6)]
+    prints = base + [b ^ sum(1 << draw.randrange(128) for _ in range(k)) for b in base for k in range(16)]
     table = spark.createDataFrame([(signed(p >> 64), signed(p & 2**64 - 1)) for p in prints],
                                   "high bigint, low bigint")
-    want = {(a, b) for a in set(base) for b in set(prints) if (a ^ b).bit_count() <= 3}
-    got = fingerprints.within_radius(table.limit(20), table).collect()
+    want = {(a, b) for a in set(base) for b in set(prints) if (a ^ b).bit_count() <= radius}
+    got = fingerprints.within_radius(table.limit(20), table, radius).collect()
     whole = lambda h, l: (h % 2**64) << 64 | l % 2**64
     assert {(whole(r.high, r.low), whole(r.near_high, r.near_low)) for r in got} == want
 
 
+def test_search_finds_edited_texts(spark):
+    rows = [(i, prose(250, i), "s") for i in range(40)]
+    rows += [(100 + i, _edited(text, 5, i), "s") for i, text, _ in rows]
+    prints = fingerprints.fingerprint_texts(documents(spark, rows))
+    names = {(r.high, r.low): r.doc_id % 100 for r in prints.collect()}
+    pairs = fingerprints.within_radius(prints.where("doc_id < 100"), prints).collect()
+    assert len(pairs) == len({tuple(r) for r in pairs})
+    near = [(names[r.high, r.low], names[r.near_high, r.near_low]) for r in pairs if r.distance]
+    assert len(near) >= 38 and all(a == b for a, b in near)
+
+
 def test_text_statistics_equal_brute_force(corpus):
     for row in quality_forest.text_statistics(corpus.selectExpr("*", "text AS kept")).collect():
         text = row.kept or ""
