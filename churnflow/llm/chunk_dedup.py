@@ -1,105 +1,180 @@
-"""Find passages that repeat across documents by content-defined chunks.
+"""Find passages that repeat across documents by anchors that their own text selects.
 
-A gear hash over the last few bytes decides where a chunk ends, so an insertion moves no border
-beyond its own neighbourhood and a copied passage falls into the same chunks wherever it
-stands.  Chunks are matched by digest.  A passage counts as repeated if neighbouring chunks that
-all occurred before make up enough text.
+Of every stretch of text as long as the shortest passage, the run of bytes with the smallest hash
+becomes an anchor.  A copied passage has the same anchors wherever it stands, at least one in each
+such stretch, and neighbouring anchors overlap.  Anchors are matched by digest; the text around a
+matched run is then compared with that of the earlier document, which gives the true ends.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnflow.llm.words import WordBlock, mix, word_blocks
+from churnflow.llm.words import WordBlock, distinct, word_blocks
+from churnflow.plans.stages import materialize
 
-WINDOW_STEPS = 4                               # the hash covers 2**4 bytes
-BORDER_ONE_IN = 24
-MIN_CHUNK = 12                                 # bytes from one border to the next
 MIN_PASSAGE = 160                              # characters
-_GEAR = (mix(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
-
-
-def chunk_borders(data: np.ndarray, offsets: np.ndarray, one_in: int = BORDER_ONE_IN,
-                  min_chunk: int = MIN_CHUNK) -> np.ndarray:
-    """Ends of all chunks of consecutive texts, each text's end included."""
-    rolled = _GEAR[data]
-    for step in range(WINDOW_STEPS):           # sums over 1, 2, 4, ... bytes, shifted like a gear
-        width = 1 << step
-        rolled[width:] += rolled[:-width] << np.uint32(width)
-    top = (rolled >> np.uint32(4)) & np.uint32(0xFFF)          # bits that all 16 bytes reach
-    ends = np.flatnonzero(top < 4096 // one_in) + 1
-    ends = ends[np.diff(ends, prepend=-min_chunk) >= min_chunk]
-    ends = ends[ends < len(data)]
-    ends = ends[(data[ends] & 0xC0) != 0x80]                   # never inside a character
-    return np.union1d(ends, offsets[1:])
-
-
-def _chunks(block: WordBlock) -> tuple[np.ndarray, ...]:
-    ends = chunk_borders(block.data, block.offsets)
-    ends = ends[ends > block.offsets[0]]
-    starts = np.concatenate((block.offsets[:1], ends[:-1]))
-    chars = np.concatenate(([0], np.cumsum((block.data & 0xC0) != 0x80)))
+_PLACE = np.uint64(0xFFFFFFFF)
+
+
+def _anchor_bytes(min_passage: int) -> int:
+    return min(min_passage // 2 + 5, min_passage)      # over half, so that neighbours overlap
+
+
+def anchor_places(block: WordBlock, min_passage: int = MIN_PASSAGE) -> np.ndarray:
+    """First bytes of all anchors; no anchor depends on the text before or after its own."""
+    size = _anchor_bytes(min_passage)
+    if len(block.data) < min_passage:
+        return np.zeros(0, np.int64)
+    at = np.arange(len(block.data) - size + 1)
+    least = (block.hasher.hash(at, at + size) & ~_PLACE) | at.astype(np.uint64)
+    width, window = 1, min_passage - size + 1
+    while width < window:                      # minima over 1, 2, 4, ... places
+        step = min(width, window - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
+    text_end = np.repeat(block.offsets[1:], np.diff(block.offsets))[:len(least)]
+    return distinct((least[at[:len(least)] + min_passage <= text_end] & _PLACE).astype(np.int64))
+
+
+def _anchors(block: WordBlock, min_passage: int) -> tuple[np.ndarray, ...]:
+    starts = anchor_places(block, min_passage)
+    ends = starts + _anchor_bytes(min_passage)
+    first = np.append((block.data & 0xC0) != 0x80, True)       # first bytes of characters
+    chars = np.concatenate(([0], np.cumsum(first)))
     owner = np.searchsorted(block.offsets, starts, "right") - 1
     base = chars[block.offsets[owner]]
     return (owner + block.row, block.hasher.hash(starts, ends), chars[starts] - base,
-            chars[ends] - base)
+            chars[ends] - base - ~first[ends])                 # whole characters only
 
 
-def text_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id, digest, start, stop`` of every chunk (code points); null texts have none."""
+def text_anchors(docs: DataFrame, min_passage: int = MIN_PASSAGE) -> DataFrame:
+    """``doc_id, digest, start, stop`` of every anchor (code points); null texts have none."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in word_blocks(batch.column(1)):
-                row, digest, start, stop = _chunks(block)
+                row, digest, start, stop = _anchors(block, min_passage)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(row)), pa.array(digest.view(np.int64)),
                      pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32))],
                     names=["doc_id", "digest", "start", "stop"])
 
-    return (docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-            .mapInArrow(run, "doc_id bigint, digest bigint, start int, stop int"))
+    return docs.select("doc_id", "text").mapInArrow(
+        run, "doc_id bigint, digest bigint, start int, stop int")
 
 
-def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                      min_passage: int = MIN_PASSAGE) -> DataFrame:
-    """``doc_id, start, stop, first_doc_id``: passages that a document with a smaller id holds.
+_SPANS = "doc_id bigint, start int, stop int, first_doc_id bigint, first_start int"
+_NAMES = [c.split()[0] for c in _SPANS.split(", ")]
 
-    A passage is a run of neighbouring chunks, each of them seen in an earlier document, of at
-    least ``min_passage`` characters; ``start`` and ``stop`` count code points from 0.  The
-    earliest document keeps its text and is named by ``first_doc_id``.  Repeats inside one
-    document don't count.  Rows without an id are left out, since no order holds for them; rows
-    that share an id are one document.
-    """
-    chunks = text_chunks(docs.where(F.col(doc_id).isNotNull()), doc_id, text)
-    first = (chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"),
-                                          F.max("doc_id").alias("last"))
-             .where("first_doc_id < last").drop("last"))
-    seen = chunks.join(first, "digest").where("doc_id > first_doc_id")
-    spans = (seen.groupBy("doc_id").agg(F.array_sort(F.collect_set(
-        F.struct("start", "stop", "first_doc_id"))).alias("spans")))
 
+def _joined(spans: DataFrame, least: int = 0, new: int = 0) -> DataFrame:
+    """Join touching spans that continue in the same earlier text; drop those under ``least``.
+
+    Smaller ids go first: a span that adds fewer than ``new`` characters to theirs is dropped.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans = batch.column(1)
             flat = spans.flatten()
             owner = np.repeat(np.arange(len(batch)), np.asarray(spans.value_lengths()))
-            start, stop, source = (np.asarray(flat.field(i)) for i in range(3))
+            source, shift, start, stop = (np.asarray(flat.field(i)) for i in range(4))
             opens = np.ones(len(start), bool)
-            opens[1:] = (owner[1:] != owner[:-1]) | (start[1:] > stop[:-1])
+            opens[1:] = ((owner[1:] != owner[:-1]) | (source[1:] != source[:-1])
+                         | (shift[1:] != shift[:-1]) | (start[1:] > stop[:-1]))
             at = np.flatnonzero(opens)
             ends = np.maximum.reduceat(stop, at) if len(at) else stop
-            long = ends - start[at] >= min_passage
+            long = ends - start[at] >= least
+            at, ends = at[long], ends[long]
+            if new:
+                adds = _adding(owner[at], start[at], ends, new)
+                at, ends = at[adds], ends[adds]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(owner[at][long])), pa.array(start[at][long]),
-                 pa.array(ends[long]), pa.array(source[at][long])],
-                names=["doc_id", "start", "stop", "first_doc_id"])
+                [batch.column(0).take(pa.array(owner[at])), pa.array(start[at]), pa.array(ends),
+                 pa.array(source[at]), pa.array(start[at] + shift[at])], names=_NAMES)
+
+    return (spans.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct(
+        "first_doc_id", (F.col("first_start") - F.col("start")).alias("shift"), "start", "stop")))
+        .alias("spans")).mapInArrow(run, _SPANS))
+
+
+def _adding(owner: np.ndarray, start: np.ndarray, stop: np.ndarray, new: int) -> np.ndarray:
+    """Which spans add at least ``new`` characters to the earlier ones of their document?"""
+    adds, kept, last = np.zeros(len(owner), bool), [], -1
+    for i, (doc, a, b) in enumerate(zip(owner.tolist(), start.tolist(), stop.tolist())):
+        if doc != last:
+            kept, last = [], doc
+        if b - a - sum(max(0, min(b, d) - max(a, c)) for c, d in kept) >= new:
+            adds[i] = True
+            kept.append((a, b))
+    return adds
+
+
+def _extended(runs: DataFrame, docs: DataFrame, reach: int) -> DataFrame:
+    """Each run twice: extended to its true start, and to its true end, at most by ``reach``."""
+    ends = runs.select("doc_id", "start", "stop", "first_doc_id", "first_start", F.inline(F.array(
+        F.struct(F.lit(False).alias("after"), F.col("start").alias("at"),
+                 F.col("first_doc_id").alias("other"), F.col("first_start").alias("other_at")),
+        F.struct(F.lit(True).alias("after"), F.col("stop").alias("at"),
+                 F.col("first_doc_id").alias("other"),
+                 (F.col("first_start") + F.col("stop") - F.col("start")).alias("other_at")))))
+    wanted = (ends.select("doc_id", "at", "after")
+              .unionByName(ends.select(F.col("other").alias("doc_id"),
+                                       F.col("other_at").alias("at"), "after"))
+              .groupBy("doc_id").agg(F.collect_set(F.struct("at", "after")).alias("places")))
+    near = lambda p: F.when(p["after"], F.substring("text", p["at"] + 1, F.lit(reach))).otherwise(
+        F.substring("text", F.greatest(p["at"] - reach, F.lit(0)) + 1, F.least(p["at"], F.lit(reach))))
+    pieces = materialize(docs.join(wanted, "doc_id").select("doc_id", F.inline(F.transform(
+        "places", lambda p: F.struct(p["at"].alias("at"), p["after"].alias("after"),
+                                     near(p).alias("piece")))))
+        .groupBy("doc_id", "at", "after").agg(F.max("piece").alias("piece")))
+    others = pieces.select(F.col("doc_id").alias("other"), F.col("at").alias("other_at"), "after",
+                           F.col("piece").alias("other_piece"))
+    pairs = ends.join(pieces, ["doc_id", "at", "after"]).join(others, ["other", "other_at", "after"])
 
-    return spans.mapInArrow(run, "doc_id bigint, start int, stop int, first_doc_id bigint")
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            after = np.asarray(batch.column("after").to_pylist(), bool)
+            more = np.array([len(commonprefix((a, b) if right else (a[::-1], b[::-1])))
+                             for a, b, right in zip(batch.column("piece").to_pylist(),
+                                                    batch.column("other_piece").to_pylist(), after)],
+                            np.int32)
+            left, right = np.where(after, 0, more), np.where(after, more, 0)
+            moved = {"start": -left, "stop": right, "first_start": -left}
+            yield pa.RecordBatch.from_arrays(
+                [pa.array((np.asarray(batch.column(n)) + moved[n]).astype(np.int32)) if n in moved
+                 else batch.column(n) for n in _NAMES], names=_NAMES)
+
+    return pairs.select("doc_id", "start", "stop", "first_doc_id", "first_start", "after", "piece",
+                        "other_piece").mapInArrow(run, _SPANS)
+
+
+def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                      min_passage: int = MIN_PASSAGE) -> DataFrame:
+    """``doc_id, start, stop, first_doc_id``: passages that a document with a smaller id holds.
+
+    A passage has at least ``min_passage`` characters, all of them in the text of ``first_doc_id``,
+    which keeps them; ``start`` and ``stop`` count code points from 0.  Passages from different
+    documents may overlap, if each adds about half a passage.  Repeats inside one document don't
+    count.  Rows without an id are left out, since no order holds for them; rows
+    that share an id are one document.
+    """
+    known = docs.where(F.col(doc_id).isNotNull()).select(
+        F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
+    anchors = text_anchors(known, min_passage)
+    first = (anchors.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"),
+                                           F.max("doc_id").alias("last"))
+             .where("first.doc_id < last")
+             .selectExpr("digest", "first.doc_id AS first_doc_id", "first.start AS first_start"))
+    runs = materialize(_joined(anchors.join(first, "digest").where("doc_id > first_doc_id")))
+    reach = min_passage - _anchor_bytes(min_passage)
+    return _joined(_extended(runs, known, reach), min_passage, max(reach, 1)).select(
+        "doc_id", "start", "stop", "first_doc_id")
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame, doc_id: str = "doc_id",
@@ -109,7 +184,7 @@ def cut_passages(docs: DataFrame, passages: DataFrame, doc_id: str = "doc_id",
         F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("_cuts"))
     keep = F.aggregate(
         "_cuts", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")),
-        lambda done, cut: F.struct(cut["stop"].alias("at"), F.concat(done["text"], F.substring(
+        lambda done, cut: F.struct(F.greatest(done["at"], cut["stop"]).alias("at"), F.concat(done["text"], F.substring(
             F.col(text), done["at"] + 1, cut["start"] - done["at"])).alias("text")),
         lambda done: F.concat(done["text"], F.substring(F.col(text), done["at"] + 1,
                                                         F.length(text))))

@@ -182,6 +182,18 @@ def test_passages_are_found_and_cut(spark):
     assert chunk_dedup.repeated_passages(odd_documents(spark)).count() == 0
 
 
+def test_shortest_passages_are_found_with_their_true_ends(spark):
+    passages = [("é" * (i % 3) + prose(80, 3000 + i))[:160 + i] for i in range(60)]
+    around = lambda i, marks: f"{prose(i % 50, i)}{marks[0]}{passages[i % 100]}{marks[1]}{prose(40, 6000 + i)}"
+    rows = [(i, around(i, "<>"), "s") for i in range(60)]
+    rows += [(100 + i, around(100 + i, "[]"), "s") for i in range(60)]
+    found = chunk_dedup.repeated_passages(documents(spark, rows)).collect()
+    texts = {i: t for i, t, _ in rows}
+    assert {(r.doc_id, r.first_doc_id, texts[r.doc_id][r.start:r.stop]) for r in found} == {
+        (100 + i, i, passages[i]) for i in range(60)}
+    assert len(found) == 60
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, prose(20 + i % 90, i), [None, "a", "b", "c", "d"][min(i % 9, 4)]) for i in range(900)]
     docs = documents(spark, [*rows, (None, None, "a"), (901, " ", "empty")])
