@@ -9,11 +9,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from churnflow.llm import (
     chat_views, chunk_dedup, components, fingerprints, line_spread, near_sets, quality_forest,
     source_mix)
+from churnflow.llm.words import word_blocks
 from tests.llm.texts import documents, odd_documents, prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -323,3 +325,13 @@ def test_empty_documents_table(spark, corpus):
     assert line_spread.remove_widespread_lines(none).count() == 0
     labels = none.selectExpr("doc_id", "1 AS quality")
     assert quality_forest.judge_quality(none, labels).count() == 0
+
+
+def test_anchors_do_not_depend_on_the_text_before():
+    text = prose(200, 1)
+    places = []
+    for before in ("", "x", prose(90, 2), prose(91, 3)):
+        block, = word_blocks(pa.array([before, text]))
+        at = chunk_dedup.anchor_places(block)
+        places.append((at[at >= block.offsets[1]] - block.offsets[1]).tolist())
+    assert places[0] and all(p == places[0] for p in places)
