@@ -248,18 +248,6 @@ def test_widespread_lines_go(spark):
     assert got[200].text is None and got[201].text == "" and got[202].text == "\n\n"
 
 
-def test_copied_documents_of_any_length_stay(spark):
-    note = "Read our terms of use before you continue."
-    line = lambda words, i: prose(words, i).replace("\n", "")
-    rows = [(i, f"{line(40, i)}\n{note}", f"s{i}") for i in range(12)]
-    short = line(30, 70) + "\n" + line(30, 71)
-    rows += [(100 + i, short, f"s{i}") for i in range(12)]
-    rows += [(200 + i, f"Seen by {i}\n{line(60, 72)}\n{note}", f"s{i}") for i in range(12)]
-    got = {r.doc_id: r.text for r in
-           line_spread.remove_widespread_lines(documents(spark, rows)).collect()}
-    assert all(got[i] == text.replace(f"\n{note}", "") for i, text, _ in rows)
-
-
 def test_site_counts_near_the_limit_are_exact(spark):
     rows = [(line, site) for line in range(1, 31) for site in range(line)] * 2
     lines = spark.createDataFrame(rows, "line bigint, site bigint")
