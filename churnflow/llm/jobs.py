@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnflow.llm import (
@@ -15,9 +15,12 @@ from churnflow.llm import (
     chat_views,
     chunk_dedup,
     fingerprints,
+    importance,
+    lexical_search,
     line_spread,
     near_sets,
     quality_forest,
+    secret_scan,
     source_mix,
     token_counts,
     token_store,
@@ -118,3 +121,30 @@ def dialogue_perspectives(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are near copies of each other?  Five-word shingles, Jaccard 0.8."""
     return near_sets.near_duplicate_groups(_table(spark, folder, "documents"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw the twentieth of all longer documents that is most like the benchmark texts."""
+    return importance.importance_resample(
+        _table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where do documents hold secrets?  Spans are listed as ``kind:start:end``."""
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", F.element_at(F.lit(secret_scan.KINDS), s["kind"] + 1), s["start"], s["stop"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == secret_scan.KINDS.index(kind))).cast("bigint")
+
+    known = F.filter("secrets", lambda s: s["kind"] != secret_scan.KINDS.index("novel"))
+    return secret_scan.scan_secrets(_table(spark, folder, "documents")).select(
+        "doc_id", *(count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"),
+        count("novel").alias("n_novel"))

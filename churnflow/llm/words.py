@@ -19,6 +19,9 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+# Bytes between terms: all of ASCII but digits and letters.
+NO_TERM = np.zeros(256, bool)
+NO_TERM[:128] = [not chr(c).isalnum() for c in range(128)]
 _BASE = 0x9E3779B97F4A7C15          # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -101,18 +104,39 @@ def text_ranges(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tu
         row = end
 
 
-def word_blocks(texts: pa.Array, lower: bool = False,
-                block_bytes: int = BLOCK_BYTES) -> Iterator[WordBlock]:
-    """Split a text column into blocks of about ``block_bytes`` (a longer text is its own block)."""
+def word_blocks(texts: pa.Array, lower: bool = False, block_bytes: int = BLOCK_BYTES,
+                gaps: np.ndarray = _SPACE, pieces: bool = False) -> Iterator[WordBlock]:
+    """Split a text column into blocks of about ``block_bytes``.
+
+    A longer text is its own block, or with ``pieces`` several blocks with the same ``row``, cut
+    between words, so that memory doesn't grow with a text's length.  ``gaps`` tells for each
+    byte whether it separates words.
+    """
     data, offsets = text_buffers(texts)
     for row, end in text_ranges(texts, block_bytes):
-        part = data[offsets[row]:offsets[end]]
-        yield _block(row, _LOWER[part] if lower else part, offsets[row:end + 1] - offsets[row])
-
-
-def _block(row: int, data: np.ndarray, offsets: np.ndarray) -> WordBlock:
+        at, stop = int(offsets[row]), int(offsets[end])
+        while pieces and stop - at > block_bytes and end == row + 1:
+            cut = _next_gap(data, at + block_bytes, stop, gaps)
+            yield _block(row, _LOWER[data[at:cut]] if lower else data[at:cut],
+                         np.array([0, cut - at]), gaps)
+            at = cut
+        part = data[at:stop]
+        yield _block(row, _LOWER[part] if lower else part,
+                     np.maximum(offsets[row:end + 1] - at, 0), gaps)
+
+
+def _next_gap(data: np.ndarray, at: int, stop: int, gaps: np.ndarray, step: int = 1 << 16) -> int:
+    while at < stop:
+        found = np.flatnonzero(gaps[data[at:min(at + step, stop)]])
+        if len(found):
+            return at + int(found[0])
+        at += step
+    return stop
+
+
+def _block(row: int, data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray) -> WordBlock:
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~_SPACE[data]
+    inside[1:-1] = ~gaps[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
