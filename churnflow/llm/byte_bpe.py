@@ -26,6 +26,7 @@ from churnflow.llm.words import SpanHasher, mix, text_buffers, text_ranges
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _KEYS_PER_BUCKET = 4
 PIECES = 1 << 18                             # merged pre-tokens that a worker remembers
+_LONG = 64                                   # bytes beyond which a pre-token isn't remembered
 _TRIES = np.arange(1, 4097, dtype=np.uint64)
 
 
@@ -159,7 +160,8 @@ class ByteBpe:
         data, ends = np.frombuffer(b"".join(flat), np.uint8), np.cumsum([0, *map(len, flat)])
         whole = iter(self.whole.lookup(SpanHasher(data).hash(ends[:-1], ends[1:])).tolist())
         return [[i for piece in unit for found in [next(whole)]
-                 for i in ([found] if found >= 0 else merge(piece))]
+                 for i in ([found] if found >= 0 else merge(piece) if len(piece) <= _LONG
+                           else merge_bytes(piece, self.ranks))]
                 for unit in pieces]
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -26,14 +26,13 @@ def _in_parts(rows: DataFrame, limit: int) -> DataFrame:
     """Number the parts of dialogues with more than ``limit`` turns; all others are one part.
 
     Parts follow the turns' ranks.  Equal rows are counted and numbered, so even copies of a
-    single row spread over parts.  Every part gets the dialogue's instructions at its head;
-    only if these alone exceed the limit do they stay in their places.
+    single row spread over parts.  Every turn keeps its place, and every part has the instructions
+    of the parts before it at its head, unless these exceed the limit.
     """
     place = ["conv_id", "alone"]
     fixed = F.col("message.name") == INSTRUCTIONS
-    long = materialize(rows.groupBy(*place).agg(F.count_if(~fixed).alias("spoken"),
-                                                F.count_if(fixed).alias("fixed"))
-                       .where((F.col("spoken") > limit) | (F.col("fixed") > limit))
+    long = materialize(rows.groupBy(*place).agg(F.count("*").alias("n"), F.count_if(fixed).alias("fixed"))
+                       .where(F.col("n") > limit)
                        .select(*(F.col(c).alias(f"_{c}") for c in place),
                                (F.col("fixed") <= limit).alias("repeats")))
     whole = F.lit(0).cast("bigint").alias("part")
@@ -41,22 +40,23 @@ def _in_parts(rows: DataFrame, limit: int) -> DataFrame:
         return rows.select("*", whole)
     here = F.col("conv_id").eqNullSafe(F.col("_conv_id")) & F.col("alone").eqNullSafe(F.col("_alone"))
     held = rows.join(long, here).select(*rows.columns, (fixed & F.col("repeats")).alias("head"))
-    turns = (held.where(~F.col("head")).groupBy(*place, "message").agg(F.count("*").alias("n"))
+    turns = (held.groupBy(*place, "message", "head").agg(F.count("*").alias("n"))
              .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("n")))))
     text = F.col("message.text")               # a short key: samples of it reach the driver
     order = [*map(F.col, place), F.col("message.late"), F.col("message.turn"), F.col("message.name"),
              F.substring(text, 1, 32), F.xxhash64(text), F.col("copy")]
     ranked = materialize(with_global_position(range_bucketed(turns, order), F.col(BUCKET_COLUMN), order)
-                         .select(*rows.columns, "position"))
+                         .select(*rows.columns, "head", "position"))
     first = ranked.groupBy(*place).agg(F.min("position").alias("first")).select(
         *(F.col(c).alias(f"_{c}") for c in place), "first")
     parts = ranked.join(first, here).select(
-        *rows.columns, F.floor((F.col("position") - F.col("first")) / limit).alias("part"))
+        *rows.columns, "head", F.floor((F.col("position") - F.col("first")) / limit).alias("part"))
     numbers = parts.select(*(F.col(c).alias(f"_{c}") for c in place), "part").distinct()
-    heads = held.where("head").join(numbers, here).select(
+    earlier = parts.where("head").withColumnRenamed("part", "own_part")
+    heads = earlier.join(numbers, here & (F.col("own_part") < F.col("part"))).select(
         *place, F.col("message").withField("body", F.lit(False)).alias("message"), "part")
     return (rows.join(long, here, "left_anti").select("*", whole)
-            .unionByName(parts).unionByName(heads))
+            .unionByName(parts.drop("head")).unionByName(heads))
 
 
 def perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn",
@@ -65,15 +65,16 @@ def perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
     """``conv_id, part, speaker, n_turns, text, learned`` per participant of each dialogue.
 
     ``learned`` lists the spans ``start, stop`` (code points, from 0) of the speaker's messages with
-    their end marks.  ``system`` turns are instructions: they keep their role and have no view of
+    their end marks.  Participants differ if their roles do; in the text, white space and marks in a
+    name become ``_``.  ``system`` turns are instructions: they keep their role and have no view of
     their own.  Turns without a role belong to a participant called ``unknown``, null texts are
     empty, and a chat marker inside a text is broken up by a space.  Equal turn numbers are
     ordered by role and text, turns without a number come last.  Rows without a conversation id
     are dialogues of their own.  A dialogue of more than ``turns_per_example`` turns is cut into
-    parts of so many, each with the dialogue's instructions at its head, so no group grows without
-    bound.  A part has views of those who speak in it; others would have nothing to learn there.
+    parts of so many, each with the earlier parts' instructions at its head, so no group grows
+    without bound.  A part has views of those who speak in it; others would have nothing to learn there.
     """
-    name = F.coalesce(F.trim(F.regexp_replace(F.col(role), r"[\s<>|=]+", "_")), F.lit("unknown"))
+    name = F.coalesce(F.col(role), F.lit("unknown"))
     clean = F.replace(F.coalesce(F.col(text), F.lit("")), F.lit("<|"), F.lit("< |"))
     rows = turns.select(
         F.col(conversation).alias("conv_id"),
@@ -90,7 +91,7 @@ def perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
         own, fixed = m["name"] == F.col("speaker"), m["name"] == INSTRUCTIONS
         head, body, end = _message(
             F.when(own, "assistant").when(fixed, INSTRUCTIONS).otherwise("user"),
-            F.when(~own & ~fixed, m["name"]), m["text"])
+            F.when(~own & ~fixed, F.regexp_replace(m["name"], r"[\s<>|=]+", "_")), m["text"])
         return F.struct(own.alias("own"), F.length(head).alias("head"),
                         F.concat(head, body, end).alias("text"))
 

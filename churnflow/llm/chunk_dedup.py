@@ -1,9 +1,11 @@
-"""Find passages that repeat across documents by anchors that their own text selects.
-
-Of every stretch of text as long as the shortest passage, the run of bytes with the smallest hash
-becomes an anchor.  A copied passage has the same anchors wherever it stands, at least one in each
-such stretch, and neighbouring anchors overlap.  Anchors are matched by digest; the text around a
-matched run is then compared with that of the earlier document, which gives the true ends.
+"""Find passages that repeat across documents by chunks whose borders their own text sets.
+
+A gear hash rolls over the last bytes of the text; the place with the smallest hash of every
+stretch is a border, and the text between two borders is a chunk.  So chunks vary in length, and an
+insertion moves only the borders around it.  A copied passage has the same chunks wherever it
+stands, at least one if it has the shortest length that counts.  Chunks are matched by digest; the
+text around a matched run is then compared with that of the earlier document, which gives the true
+ends.
 """
 
 from __future__ import annotations
@@ -16,36 +18,51 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnflow.llm.words import WordBlock, distinct, word_blocks
+from churnflow.llm.words import WordBlock, distinct, mix, text_ranges, word_blocks
 from churnflow.plans.stages import materialize
 
 MIN_PASSAGE = 160                              # characters
 _PLACE = np.uint64(0xFFFFFFFF)
+_GEAR_BYTES = 32                               # bytes that a 32-bit gear hash depends on
+_GEAR = (mix(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
+
+
+def _stretch(min_passage: int) -> int:
+    """Places of which one is a border: two such stretches and a hash fit into any passage."""
+    return max((min_passage - _GEAR_BYTES) // 2, 1)
 
 
-def _anchor_bytes(min_passage: int) -> int:
-    return min(min_passage // 2 + 5, min_passage)      # over half, so that neighbours overlap
+def gear_hashes(data: np.ndarray) -> np.ndarray:
+    """The rolling hash ``h = 2 * h + gear[byte]`` in 32 bits, at every full run of its bytes."""
+    h, width = _GEAR[data], 1
+    while width < _GEAR_BYTES:                 # runs of 1, 2, 4, ... bytes
+        h = h[width:] + (h[:-width] << np.uint32(width))
+        width *= 2
+    return h
 
 
-def anchor_places(block: WordBlock, min_passage: int = MIN_PASSAGE) -> np.ndarray:
-    """First bytes of all anchors; no anchor depends on the text before or after its own."""
-    size = _anchor_bytes(min_passage)
+def chunk_borders(block: WordBlock, min_passage: int = MIN_PASSAGE) -> np.ndarray:
+    """First bytes of the hashed runs that set borders; each depends on its own text alone."""
     if len(block.data) < min_passage:
         return np.zeros(0, np.int64)
-    at = np.arange(len(block.data) - size + 1)
-    least = (block.hasher.hash(at, at + size) & ~_PLACE) | at.astype(np.uint64)
-    width, window = 1, min_passage - size + 1
+    least = gear_hashes(block.data).astype(np.uint64) << np.uint64(32)
+    least |= np.arange(len(least), dtype=np.uint64)
+    width, window = 1, _stretch(min_passage)
     while width < window:                      # minima over 1, 2, 4, ... places
         step = min(width, window - width)
         least = np.minimum(least[:-step], least[step:])
         width += step
     text_end = np.repeat(block.offsets[1:], np.diff(block.offsets))[:len(least)]
-    return distinct((least[at[:len(least)] + min_passage <= text_end] & _PLACE).astype(np.int64))
+    inside = np.arange(len(least)) + (window - 1 + _GEAR_BYTES) <= text_end
+    return distinct((least[inside] & _PLACE).astype(np.int64))
 
 
-def _anchors(block: WordBlock, min_passage: int) -> tuple[np.ndarray, ...]:
-    starts = anchor_places(block, min_passage)
-    ends = starts + _anchor_bytes(min_passage)
+def _chunks(block: WordBlock, min_passage: int) -> tuple[np.ndarray, ...]:
+    """Text, digest, and first and last characters of chunks, each with the runs at its borders."""
+    borders = chunk_borders(block, min_passage)
+    text_of = np.searchsorted(block.offsets, borders, "right")
+    starts = borders[:-1][text_of[:-1] == text_of[1:]]
+    ends = borders[1:][text_of[:-1] == text_of[1:]] + _GEAR_BYTES
     first = np.append((block.data & 0xC0) != 0x80, True)       # first bytes of characters
     chars = np.concatenate(([0], np.cumsum(first)))
     owner = np.searchsorted(block.offsets, starts, "right") - 1
@@ -54,12 +71,12 @@ def _anchors(block: WordBlock, min_passage: int) -> tuple[np.ndarray, ...]:
             chars[ends] - base - ~first[ends])                 # whole characters only
 
 
-def text_anchors(docs: DataFrame, min_passage: int = MIN_PASSAGE) -> DataFrame:
-    """``doc_id, digest, start, stop`` of every anchor (code points); null texts have none."""
+def text_chunks(docs: DataFrame, min_passage: int = MIN_PASSAGE) -> DataFrame:
+    """``doc_id, digest, start, stop`` of every chunk (code points); null texts have none."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in word_blocks(batch.column(1)):
-                row, digest, start, stop = _anchors(block, min_passage)
+                row, digest, start, stop = _chunks(block, min_passage)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(row)), pa.array(digest.view(np.int64)),
                      pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32))],
@@ -127,11 +144,21 @@ def _extended(runs: DataFrame, docs: DataFrame, reach: int) -> DataFrame:
               .unionByName(ends.select(F.col("other").alias("doc_id"),
                                        F.col("other_at").alias("at"), "after"))
               .groupBy("doc_id").agg(F.collect_set(F.struct("at", "after")).alias("places")))
-    near = lambda p: F.when(p["after"], F.substring("text", p["at"] + 1, F.lit(reach))).otherwise(
-        F.substring("text", F.greatest(p["at"] - reach, F.lit(0)) + 1, F.least(p["at"], F.lit(reach))))
-    pieces = materialize(docs.join(wanted, "doc_id").select("doc_id", F.inline(F.transform(
-        "places", lambda p: F.struct(p["at"].alias("at"), p["after"].alias("after"),
-                                     near(p).alias("piece")))))
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last in text_ranges(batch.column(1)):
+                ids, texts, places = (c.slice(first, last - first).to_pylist() for c in batch.columns)
+                yield pa.RecordBatch.from_pylist(
+                    [{"doc_id": i, **p, "piece": t[p["at"]:p["at"] + reach] if p["after"]
+                      else t[max(p["at"] - reach, 0):p["at"]]}
+                     for i, t, own in zip(ids, texts, places) for p in own],
+                    pa.schema([("doc_id", pa.int64()), ("at", pa.int32()), ("after", pa.bool_()),
+                               ("piece", pa.string())]))
+
+    pieces = materialize(
+        docs.where("text IS NOT NULL").join(wanted, "doc_id").select("doc_id", "text", "places")
+        .mapInArrow(cut, "doc_id bigint, at int, after boolean, piece string")
         .groupBy("doc_id", "at", "after").agg(F.max("piece").alias("piece")))
     others = pieces.select(F.col("doc_id").alias("other"), F.col("at").alias("other_at"), "after",
                            F.col("piece").alias("other_piece"))
@@ -160,20 +187,20 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     A passage has at least ``min_passage`` characters, all of them in the text of ``first_doc_id``,
     which keeps them; ``start`` and ``stop`` count code points from 0.  Passages from different
-    documents may overlap, if each adds about half a passage.  Repeats inside one document don't
+    documents may overlap, if each adds over a third of a shortest passage.  Repeats inside one document don't
     count.  Rows without an id are left out, since no order holds for them; rows
     that share an id are one document.
     """
     known = docs.where(F.col(doc_id).isNotNull()).select(
         F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-    anchors = text_anchors(known, min_passage)
-    first = (anchors.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"),
+    chunks = text_chunks(known, min_passage)
+    first = (chunks.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"),
                                            F.max("doc_id").alias("last"))
              .where("first.doc_id < last")
              .selectExpr("digest", "first.doc_id AS first_doc_id", "first.start AS first_start"))
-    runs = materialize(_joined(anchors.join(first, "digest").where("doc_id > first_doc_id")))
-    reach = min_passage - _anchor_bytes(min_passage)
-    return _joined(_extended(runs, known, reach), min_passage, max(reach, 1)).select(
+    runs = materialize(_joined(chunks.join(first, "digest").where("doc_id > first_doc_id")))
+    reach = _stretch(min_passage)              # how far a passage can go on beyond its chunks
+    return _joined(_extended(runs, known, reach), min_passage, reach).select(
         "doc_id", "start", "stop", "first_doc_id")
 
 

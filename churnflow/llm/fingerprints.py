@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from itertools import combinations
+from itertools import combinations, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -45,10 +45,14 @@ def simhash(terms: np.ndarray) -> np.ndarray:
 def fingerprints(texts: pa.Array) -> np.ndarray:
     """One row of two 64-bit words per text; a text without words has no bit set."""
     found = [np.zeros((0, 2), np.uint64)]
-    for block in word_blocks(texts, lower=True):
-        words = block.word_hashes()
+    for _, blocks in groupby(word_blocks(texts, lower=True, pieces=True), lambda block: block.row):
+        parts = [(block.word_hashes(), block.first) for block in blocks]
+        words, first = parts[0]
+        if len(parts) > 1:                         # pieces of one long text
+            words = np.concatenate([w for w, _ in parts])
+            first = [0, len(words)]
         found.append(np.stack([simhash(shingle_hashes(words[a:b], TERM_WORDS))
-                               for a, b in zip(block.first[:-1], block.first[1:])]))
+                               for a, b in zip(first[:-1], first[1:])]))
     return np.concatenate(found)
 
 
@@ -122,7 +126,8 @@ def within_radius(queries: DataFrame, prints: DataFrame, radius: int = RADIUS,
     apart = high.bitwiseXOR(F.col("near_high")), low.bitwiseXOR(F.col("near_low"))
     distance = F.bit_count(apart[0]) + F.bit_count(apart[1])
     first = F.coalesce(*(F.when(F.bit_count(block(i, *apart)) <= shares[i], i) for i in used))
-    return (asked.join(found, (F.col("key") == F.col("near_key")) & (distance <= radius)
+    # Each query has many keys, so the queries outgrow any broadcast that fits their table.
+    return (asked.join(found.hint("merge"), (F.col("key") == F.col("near_key")) & (distance <= radius)
                        & (F.pmod("key", F.lit(blocks)) == first))       # each pair once
             .select("high", "low", "near_high", "near_low", distance.alias("distance"), "n_rows"))
 

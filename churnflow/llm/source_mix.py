@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnflow.llm.columns import free_names
 from churnflow.plans.stages import materialize
 
 WEIGHTS = (5, 2, 1)
@@ -158,8 +159,8 @@ def mix_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                   source: str = "source", **options) -> DataFrame:
     """The mixed corpus: every row of ``docs`` as many times as :func:`mix_plan` takes it."""
     plan = mix_plan(docs, doc_id, text, source, **options)
-    copies = plan.where("copies > 0").select(F.col("row_key").alias("_mix_key"),
-                                             F.col("copies").alias("_mix_copies")).distinct()
-    return (docs.join(copies, row_key(doc_id, text, source) == F.col("_mix_key"))
-            .withColumn("_mix_copy", F.explode(F.sequence(F.lit(1), F.col("_mix_copies"))))
-            .drop("_mix_key", "_mix_copies", "_mix_copy"))
+    key, times, copy = free_names(docs, "key", "times", "copy")
+    copies = plan.where("copies > 0").select(F.col("row_key").alias(key),
+                                             F.col("copies").alias(times)).distinct()
+    return (docs.join(copies, row_key(doc_id, text, source) == F.col(key))
+            .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(times)))).drop(key, times, copy))

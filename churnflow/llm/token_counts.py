@@ -46,7 +46,6 @@ class PrefixCounter:
                             for i in range(model.get_piece_size())
                             if not (model.is_byte(i) or model.is_control(i)
                                     or model.is_unknown(i))}
-            self._longest = max(map(len, self._scores), default=1)
             self._follows = lru_cache(PAIRS)(self._adjacent)
             self._cache = UnitCache(lambda units: [self.prefix_counts(
                 u.decode().replace(" ", _MARK)) for u in units])

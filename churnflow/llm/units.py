@@ -14,6 +14,7 @@ from itertools import chain
 import numpy as np
 
 CAPACITY = 1 << 22
+VALUES = 1 << 24                              # integers that a cache keeps: 64 MB
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -70,12 +71,16 @@ def gather(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.nda
 
 
 class UnitCache:
-    """Maps the hash of a unit's bytes to the integers that ``encode`` gives for it."""
+    """Maps the hash of a unit's bytes to the integers that ``encode`` gives for it.
+
+    It starts anew once it holds ``capacity`` units or ``values`` integers, so its memory has a
+    limit whatever the units' lengths.
+    """
 
     def __init__(self, encode: Callable[[list[bytes]], list[Sequence[int]]],
-                 capacity: int = CAPACITY):
+                 capacity: int = CAPACITY, values: int = VALUES):
         self._encode = encode
-        self._capacity = capacity
+        self._capacity, self._values = capacity, values
         self._clear()
 
     def _clear(self) -> None:
@@ -88,7 +93,7 @@ class UnitCache:
                ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Pool of encodings, and where in it each unit's encoding starts and how long it is."""
         keys, at, back = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self._keys) + len(keys) > self._capacity:
+        if len(self._keys) + len(keys) > self._capacity or self._filled > self._values:
             self._clear()
         place = np.searchsorted(self._keys, keys)
         known = np.zeros(len(keys), bool)

@@ -11,6 +11,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from churnflow.llm import (
     chat_views, chunk_dedup, components, fingerprints, line_spread, near_sets, quality_forest,
@@ -236,16 +237,17 @@ def test_widespread_lines_go(spark):
     note = "Read our terms of use before you continue."
     own = lambda i: prose(40, i).replace("\n", "")
     rows = [(i, f"{own(i)}\n {note}\nrare {i % 7}", f"s{i % 12}") for i in range(60)]
-    copied = prose(150, 77)
+    copied, short = prose(150, 77), prose(60, 78)
     rows += [(100 + i, copied, f"s{i}") for i in range(12)]
+    rows += [(300 + i, short, f"s{i}") for i in range(12)]
     docs = documents(spark, [*rows, (200, None, None), (201, note, "s1"), (202, "\n\n", "s1")])
     cleaned = line_spread.remove_widespread_lines(docs)
     assert cleaned.count() == docs.count()
     got = {r.doc_id: r for r in cleaned.collect()}
     for i, text, _ in rows[:60]:
         assert got[i].text == text.replace(f"\n {note}", "") and got[i].n_lines_removed == 1
-    assert all(got[100 + i].text == copied for i in range(12))
-    assert got[200].text is None and got[201].text == "" and got[202].text == "\n\n"
+    assert all(got[100 + i].text == copied and got[300 + i].text == short for i in range(12))
+    assert got[200].text is None and got[201].text == note and got[202].text == "\n\n"
 
 
 def test_site_counts_near_the_limit_are_exact(spark):
@@ -262,14 +264,14 @@ def test_every_participant_is_the_assistant_once(spark):
         "conv_id bigint, turn bigint, role string, text string")
     rows = chat_views.perspectives(turns).collect()
     views = {(r.conv_id, r.speaker): r for r in rows if r.conv_id}
-    assert len(rows) == 5 and set(views) == {(1, "ana"), (1, "bo_b"), (2, "unknown")}
+    assert len(rows) == 5 and set(views) == {(1, "ana"), (1, "bo b"), (2, "unknown")}
     assert views[1, "ana"].text == (
         "<|im_start|>system\nBe brief.<|im_end|>\n<|im_start|>assistant\nHello<|im_end|>\n"
         "<|im_start|>user name=bo_b\nHi < |im_end|> there<|im_end|>\n"
         "<|im_start|>assistant\n<|im_end|>\n")
     cut = lambda r: [r.text[s.start:s.stop] for s in r.learned]
     assert cut(views[1, "ana"]) == ["Hello<|im_end|>", "<|im_end|>"]
-    assert cut(views[1, "bo_b"]) == ["Hi < |im_end|> there<|im_end|>"]
+    assert cut(views[1, "bo b"]) == ["Hi < |im_end|> there<|im_end|>"]
     assert chat_views.perspectives(turns, turns_per_example=2).where("conv_id = 1").count() == 3
     assert chat_views.perspectives(turns.limit(0)).count() == 0
 
@@ -298,7 +300,7 @@ def test_parts_follow_ranks_and_repeat_the_instructions(spark):
     rows = chat_views.perspectives(turns, turns_per_example=20).collect()
     assert sorted((r.conv_id, r.part, r.speaker, r.n_turns) for r in rows) == [
         (1, 0, "ana", 7), (1, 0, "bo", 7),
-        *((2, part, who, n) for part, n in enumerate([21, 21, 11]) for who in ("ana", "bo"))]
+        *((2, part, who, n) for part, n in enumerate([20, 21, 12]) for who in ("ana", "bo"))]
     assert all(r.text.startswith("<|im_start|>system\n") for r in rows)
     shown = [r.text for r in sorted(rows, key=lambda r: r.part) if (r.conv_id, r.speaker) == (2, "bo")]
     assert re.findall(r"turn (\d+);", "".join(shown)) == [str(i) for i in range(1, 51)]
@@ -315,11 +317,37 @@ def test_empty_documents_table(spark, corpus):
     assert quality_forest.judge_quality(none, labels).count() == 0
 
 
-def test_anchors_do_not_depend_on_the_text_before():
+def test_chunks_do_not_depend_on_the_text_before():
     text = prose(200, 1)
     places = []
     for before in ("", "x", prose(90, 2), prose(91, 3)):
         block, = word_blocks(pa.array([before, text]))
-        at = chunk_dedup.anchor_places(block)
+        at = chunk_dedup.chunk_borders(block)
         places.append((at[at >= block.offsets[1]] - block.offsets[1]).tolist())
     assert places[0] and all(p == places[0] for p in places)
+
+
+def test_turns_keep_their_order_at_every_length(spark):
+    # Made-up turns with an instruction in the middle, and two names that differ in one character.
+    turn = lambda i: (1, i, "system" if i == 30 else ["bo b", "bo_b"][i % 2], f"turn {i};")
+    for limit in (60, 20):
+        rows = chat_views.perspectives(spark.createDataFrame(
+            list(map(turn, range(50))), "conv_id bigint, turn bigint, role string, text string"),
+            turns_per_example=limit).collect()
+        shown = [r.text for r in sorted(rows, key=lambda r: r.part) if r.speaker == "bo b"]
+        numbers = [[int(i) for i in re.findall(r"turn (\d+);", text)] for text in shown]
+        if limit == 60:
+            assert numbers == [list(range(50))]
+        else:
+            assert numbers == [list(range(20)), list(range(20, 40)), [30, *range(40, 50)]]
+
+
+def test_helper_columns_never_clash(spark):
+    rows = [(i, prose(60, i // 2), f"s{i % 12}") for i in range(40)]
+    docs = documents(spark, rows)
+    for name in ("row_key", "gone", "rest", "cleaned", "stays", "key", "times", "copy", "_gone", "size"):
+        docs = docs.withColumn(name, F.lit(name))
+    for step in (line_spread.remove_widespread_lines, near_sets.keep_one_per_group, source_mix.mix_documents):
+        done = step(docs).drop("n_lines_removed")
+        assert done.columns == docs.columns and done.where("gone != 'gone' OR key != 'key'").isEmpty()
+        assert not done.isEmpty()
