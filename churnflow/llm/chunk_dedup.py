@@ -132,53 +132,67 @@ def _adding(owner: np.ndarray, start: np.ndarray, stop: np.ndarray, new: int) ->
     return adds
 
 
-def _extended(runs: DataFrame, docs: DataFrame, reach: int) -> DataFrame:
-    """Each run twice: extended to its true start, and to its true end, at most by ``reach``."""
-    ends = runs.select("doc_id", "start", "stop", "first_doc_id", "first_start", F.inline(F.array(
-        F.struct(F.lit(False).alias("after"), F.col("start").alias("at"),
-                 F.col("first_doc_id").alias("other"), F.col("first_start").alias("other_at")),
-        F.struct(F.lit(True).alias("after"), F.col("stop").alias("at"),
-                 F.col("first_doc_id").alias("other"),
-                 (F.col("first_start") + F.col("stop") - F.col("start")).alias("other_at")))))
-    wanted = (ends.select("doc_id", "at", "after")
-              .unionByName(ends.select(F.col("other").alias("doc_id"),
-                                       F.col("other_at").alias("at"), "after"))
-              .groupBy("doc_id").agg(F.collect_set(F.struct("at", "after")).alias("places")))
+def _pieces(docs: DataFrame, places: DataFrame, reach: int) -> DataFrame:
+    """``other, other_at, after, piece``: up to ``reach`` characters before or after each place."""
+    wanted = places.groupBy("other").agg(F.collect_set(F.struct("other_at", "after")).alias("places"))
 
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last in text_ranges(batch.column(1)):
                 ids, texts, places = (c.slice(first, last - first).to_pylist() for c in batch.columns)
                 yield pa.RecordBatch.from_pylist(
-                    [{"doc_id": i, **p, "piece": t[p["at"]:p["at"] + reach] if p["after"]
-                      else t[max(p["at"] - reach, 0):p["at"]]}
+                    [{"other": i, **p, "piece": t[p["other_at"]:p["other_at"] + reach] if p["after"]
+                      else t[max(p["other_at"] - reach, 0):p["other_at"]]}
                      for i, t, own in zip(ids, texts, places) for p in own],
-                    pa.schema([("doc_id", pa.int64()), ("at", pa.int32()), ("after", pa.bool_()),
+                    pa.schema([("other", pa.int64()), ("other_at", pa.int32()), ("after", pa.bool_()),
                                ("piece", pa.string())]))
 
-    pieces = materialize(
-        docs.where("text IS NOT NULL").join(wanted, "doc_id").select("doc_id", "text", "places")
-        .mapInArrow(cut, "doc_id bigint, at int, after boolean, piece string")
-        .groupBy("doc_id", "at", "after").agg(F.max("piece").alias("piece")))
-    others = pieces.select(F.col("doc_id").alias("other"), F.col("at").alias("other_at"), "after",
-                           F.col("piece").alias("other_piece"))
-    pairs = ends.join(pieces, ["doc_id", "at", "after"]).join(others, ["other", "other_at", "after"])
+    return (docs.where("text IS NOT NULL").withColumnRenamed("doc_id", "other").join(wanted, "other")
+            .select("other", "text", "places")
+            .mapInArrow(run, "other bigint, other_at int, after boolean, piece string")
+            .groupBy("other", "other_at", "after").agg(F.max("piece").alias("piece")))
+
+
+def _extended(runs: DataFrame, docs: DataFrame, reach: int) -> DataFrame:
+    """Each run twice: extended to its true start, and to its true end, at most by ``reach``.
+
+    Only the earlier documents' pieces travel, once per place, to the texts that repeat them.
+    """
+    other = F.col("first_doc_id").alias("other")
+    ends = runs.select("doc_id", "start", "stop", "first_start", other, F.inline(F.array(
+        F.struct(F.lit(False).alias("after"), F.col("first_start").alias("other_at")),
+        F.struct(F.lit(True).alias("after"),
+                 (F.col("first_start") + F.col("stop") - F.col("start")).alias("other_at")))))
+    known = (ends.join(_pieces(docs, ends, reach), ["other", "other_at", "after"])
+             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop", "other", "first_start", "after",
+                                                            "piece")).alias("ends")))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            after = np.asarray(batch.column("after").to_pylist(), bool)
-            more = np.array([len(commonprefix((a, b) if right else (a[::-1], b[::-1])))
-                             for a, b, right in zip(batch.column("piece").to_pylist(),
-                                                    batch.column("other_piece").to_pylist(), after)],
-                            np.int32)
-            left, right = np.where(after, 0, more), np.where(after, more, 0)
-            moved = {"start": -left, "stop": right, "first_start": -left}
-            yield pa.RecordBatch.from_arrays(
-                [pa.array((np.asarray(batch.column(n)) + moved[n]).astype(np.int32)) if n in moved
-                 else batch.column(n) for n in _NAMES], names=_NAMES)
+            for first, last in text_ranges(batch.column(1)):
+                ids, texts, ends = (c.slice(first, last - first) for c in batch.columns)
+                owner = np.repeat(np.arange(len(ids)), np.asarray(ends.value_lengths()))
+                start, stop, other, other_start, after, piece = ends.flatten().flatten()
+                own = texts.to_pylist()
+                more = np.array([_shared(own[i], a, b, right, p) for i, a, b, right, p in zip(
+                    owner.tolist(), start.to_pylist(), stop.to_pylist(), after.to_pylist(),
+                    piece.to_pylist())], np.int32)
+                right = np.asarray(after.to_pylist(), bool)
+                left, right = np.where(right, 0, more), np.where(right, more, 0)
+                yield pa.RecordBatch.from_arrays(
+                    [ids.take(pa.array(owner)), pa.array(np.asarray(start) - left),
+                     pa.array(np.asarray(stop) + right), other, pa.array(np.asarray(other_start) - left)],
+                    names=_NAMES)
+
+    return (docs.where("text IS NOT NULL").join(known, "doc_id").select("doc_id", "text", "ends")
+            .mapInArrow(run, _SPANS))
+
 
-    return pairs.select("doc_id", "start", "stop", "first_doc_id", "first_start", "after", "piece",
-                        "other_piece").mapInArrow(run, _SPANS)
+def _shared(text: str, start: int, stop: int, after: bool, piece: str) -> int:
+    """How many characters next to a run are the same in the text and in the other's piece."""
+    if after:
+        return len(commonprefix((text[stop:stop + len(piece)], piece)))
+    return len(commonprefix((text[max(start - len(piece), 0):start][::-1], piece[::-1])))
 
 
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
