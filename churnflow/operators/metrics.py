@@ -97,6 +97,25 @@ def auc(scored: DataFrame, score: str = "probability", label: str = "is_churned"
     return _area(run)
 
 
+def auc_per_group(scored: DataFrame, group: str, score: str = "probability",
+                  label: str = "is_churned") -> DataFrame:
+    """The AUC of every group's rows in one go: ``group, n_pos, n_neg, auc``, for a few groups.
+
+    One global order by group and falling score serves all groups; the positives of earlier
+    groups are then taken off again.
+    """
+    order = [F.col(group), F.col("threshold").desc()]
+    counts = scored.where(F.col(score).isNotNull()).groupBy(group, F.col(score).alias("threshold")).agg(
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
+    run = with_running_sums(range_bucketed(counts, order), F.col(BUCKET_COLUMN), order, {"tp": "pos"})
+    first = run.groupBy(group).agg(F.min(F.col("tp") - F.col("pos")).alias("before"))
+    return (run.join(F.broadcast(first), group).groupBy(group).agg(
+        F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"),
+        F.sum(F.col("neg") * (F.col("tp") - F.col("before") - F.col("pos") / 2)).alias("wins"))
+        .select(group, "n_pos", "n_neg", F.try_divide("wins", F.col("n_pos").cast("double") * F.col("n_neg"))
+                .alias("auc")))
+
+
 def _area(run: DataFrame) -> DataFrame:
     """The AUC row from counts ``pos, neg`` per score or bin and running positives ``tp``."""
     wins = F.col("neg").cast("double") * (F.col("tp") - F.col("pos") / F.lit(2.0))

@@ -202,10 +202,14 @@ def deviance_residuals(train: DataFrame, fit: LogitFit) -> DataFrame:
         (F.signum(y - F.lit(0.5)) * F.sqrt(F.greatest(F.lit(0.0), F.lit(-2.0) * loglik))).alias("residual"))
 
 
-def residual_summary(spark: SparkSession, train: DataFrame, fit: LogitFit) -> DataFrame:
-    """Minimum, quartiles and maximum of the deviance residuals (exact, interpolated)."""
+def residual_summary(spark: SparkSession, train: DataFrame, fit: LogitFit,
+                     last_iteration: bool = False) -> DataFrame:
+    """Minimum, quartiles and maximum of the deviance residuals (exact, interpolated).
+
+    NULL for a fit that didn't converge, unless ``last_iteration`` asks for its last estimates'.
+    """
     probs = [0.0, 0.25, 0.5, 0.75, 1.0]
-    if not fit.usable:
+    if not (fit.scorable if last_iteration else fit.usable):
         values = [None] * 5
     else:
         res = deviance_residuals(train, fit).withColumn("_g", F.lit("all"))

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnflow.functions.hashing import split_hash
@@ -96,6 +97,64 @@ def with_split(df: DataFrame, key: str = KEY, seed: int = 42, fraction: float =
     )
 
 
+def hash_cuts(df: DataFrame, positions: Callable[[int], list[int]], key: str = KEY, seed: int = 42,
+              digits: int = 3, at_once: int = 10_000) -> list[str]:
+    """The seeded hashes at some positions of their rising order, found without sorting.
+
+    ``positions`` gets the number of rows and returns positions from 1 on; 0 gives the empty
+    text, which stands before every hash.  Rows are counted per hash prefix.  Only the prefixes
+    that hold a wanted position are looked at more closely, until at most ``at_once`` rows share
+    them; the driver gets those rows' hashes and ``16 ** digits`` counts per position and pass.
+    """
+    hashes = df.select(split_hash(key, seed).alias("h"))
+    length, wanted = 0, None
+    while True:
+        near, length = hashes.where(_starts_with(wanted, length)) if wanted else hashes, length + digits
+        counts = sorted(near.groupBy(F.substring("h", 1, length)).count().collect())
+        if wanted is None:
+            wanted = [("", position) for position in positions(sum(n for _, n in counts))]
+        wanted = [_narrowed(counts, *one) for one in wanted]
+        left = {prefix for prefix, _ in wanted}
+        if length >= 32 or sum(n for prefix, n in counts if prefix in left) <= at_once:
+            break
+    if length >= 32:                           # whole hashes: many rows share one key
+        return [prefix for prefix, _ in wanted]
+    rows = sorted(h for h, in hashes.where(_starts_with(wanted, length)).collect())
+    return [[h for h in rows if h.startswith(prefix)][position - 1] if position else ""
+            for prefix, position in wanted]
+
+
+def _starts_with(wanted: list[tuple[str, int]], length: int) -> Column:
+    return F.substring("h", 1, length).isin([prefix for prefix, position in wanted if position])
+
+
+def _narrowed(counts: list[tuple[str, int]], prefix: str, position: int) -> tuple[str, int]:
+    """The longer prefix that holds the position, and the position among its rows."""
+    for longer, n in counts if position else []:
+        if longer.startswith(prefix):
+            if position <= n:
+                return longer, position
+            position -= n
+    return prefix, 0
+
+
+def with_set(df: DataFrame, key: str = KEY, seed: int = 42, fraction: float = 0.8) -> DataFrame:
+    """``df`` with the column ``split`` of :func:`with_split`, for models that need no rank.
+
+    The last training hash is a number to compare with, so the rows are neither shuffled nor
+    sorted.  Rows that share a key stay in one set.
+    """
+    cut, = hash_cuts(df, lambda n: [train_count(n, fraction)], key, seed)
+    return df.withColumn("split", F.when(split_hash(key, seed) <= cut, "train").otherwise("test"))
+
+
+def with_folds(df: DataFrame, folds: int, key: str = KEY, seed: int = 42) -> DataFrame:
+    """``df`` with a column ``fold``: equal slices 0, 1, ... of the order of the split's hashes."""
+    cuts = hash_cuts(df, lambda n: [-(-k * n // folds) for k in range(1, folds)], key, seed)
+    h = split_hash(key, seed)
+    return df.withColumn("fold", sum((h > cut).cast("int") for cut in cuts) if cuts else F.lit(0))
+
+
 def train_test_split(df: DataFrame, key: str = KEY, seed: int = 42, fraction: float = 0.8,
                      hash_digits: int = 3) -> DataFrame:
     """``(key, rank, split)`` of every row; see :func:`with_split`."""

@@ -18,6 +18,7 @@ from churnflow.functions.labels import round_half_even
 from churnflow.operators import features as feat
 from churnflow.operators import customers, metrics, orders, quality, reports, survival
 from churnflow.operators.classifier import boosted_churn_scores
+from churnflow.operators.fold_logit import fit_folds
 from churnflow.operators.hazards import cox_regression
 from churnflow.operators.histogram import feature_histograms as _feature_histograms
 from churnflow.operators.histogram import recency_histogram
@@ -26,12 +27,11 @@ from churnflow.operators.model import (
     fit_logit,
     fit_stats,
     residual_summary,
-    score,
 )
 from churnflow.operators.ordered import BUCKET_COLUMN, range_bucketed, with_global_position
-from churnflow.operators.prepare import KEY, LABEL, train_only_frame, with_split
+from churnflow.operators.prepare import KEY, LABEL, model_frame, train_only_frame, with_folds, with_split
 from churnflow.plans import stages
-from churnflow.plans.layers import CSV_PARTS, store_features
+from churnflow.plans.layers import store_features
 from churnflow.schemas import (
     CUSTOMER_FEATURES_SCHEMA,
     FEATURE_COLUMNS,
@@ -107,9 +107,13 @@ def layer_table_rerun(spark: SparkSession, folder: str, out_dir: str | None = No
 
 
 def daily_refresh_run(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """The full daily rebuild from raw extracts to every stored output; rows per table."""
+    """The full daily rebuild from raw extracts to every stored output; rows per table.
+
+    The raw layer is stored in as many buckets by order as the session has shuffle partitions.
+    """
     from churnflow.plans.pipeline import daily_refresh
-    return daily_refresh(spark, folder, _out(spark, out_dir, "daily"))
+    return daily_refresh(spark, folder, _out(spark, out_dir, "daily"),
+                         order_buckets=int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 # ---------------------------------------------------------------- data quality
@@ -221,7 +225,7 @@ def snapshot_churn_series(spark: SparkSession, folder: str) -> DataFrame:
 def features_csv_roundtrip(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Export the features as CSV parts (header, no index) and load them back typed."""
     path = os.path.join(_out(spark, out_dir, "features-csv"), "customer_features")
-    write_csv_table(stages.features(spark, folder), path, parts=CSV_PARTS)
+    write_csv_table(stages.materialize(stages.features(spark, folder)), path, least_parts=2)
     return read_csv_table(spark, path, CUSTOMER_FEATURES_SCHEMA, multi_line=False)
 
 
@@ -393,18 +397,16 @@ def churn_scores_all_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def kfold_auc(spark: SparkSession, folder: str, folds: int = 5) -> DataFrame:
     """K-fold cross-validated AUC of the churn model; folds are slices of the hash rank."""
-    m = stages.modelling(spark, folder)
-    n = m.labelled.count()
-    framed = m.labelled.withColumn(
-        "fold", F.floor(F.lit(folds) * (F.col("rank") - 1) / F.lit(n)).cast("int"))
-    parts = []
-    for k in range(folds):
-        train = framed.where(F.col("fold") != k)
-        held = framed.where(F.col("fold") == k)
-        fit = fit_logit(train, list(MODEL_FEATURES))
-        result = metrics.auc(score(held, fit)).first()
-        sizes = held.agg(F.count(F.lit(1)).alias("t"), F.count_if(F.col(LABEL) == 1).alias("p")).first()
-        parts.append((k, fit.train_rows, int(sizes["t"]), int(sizes["p"]), result["auc"]))
+    people = model_frame(stages.materialize(stages.features(spark, folder)))
+    framed = stages.materialize(with_folds(people, folds, KEY, stages.SEED))
+    fits = fit_folds(framed, list(MODEL_FEATURES), folds)
+    held = framed.withColumn("probability", F.coalesce(
+        *(F.when(F.col("fold") == k, fit.probability()) for k, fit in enumerate(fits))))
+    areas = {r["fold"]: r for r in metrics.auc_per_group(held, "fold").collect()}
+    sizes = {r["fold"]: r for r in framed.groupBy("fold").agg(
+        F.count("*").alias("n"), F.count_if(F.col(LABEL) == 1).alias("pos")).collect()}
+    parts = [(k, fit.train_rows, sizes[k]["n"] if k in sizes else 0, sizes[k]["pos"] if k in sizes else 0,
+              areas[k]["auc"] if k in areas else None) for k, fit in enumerate(fits)]
     return spark.createDataFrame(parts, "fold int, train_rows bigint, test_rows bigint, "
                                         "n_pos bigint, auc double")
 

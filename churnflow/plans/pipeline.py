@@ -71,15 +71,16 @@ def modelling_stage(spark: SparkSession, out_dir: str, predictors=FEATURE_COLUMN
 
 def daily_refresh(spark: SparkSession, raw_folder: str, out_dir: str, snapshot: str = SNAPSHOT,
                   retries: int = 2, fmt: str = "parquet", raw_format: str = "parquet",
-                  files: dict[str, str] | None = None) -> DataFrame:
+                  files: dict[str, str] | None = None, order_buckets: int | None = None) -> DataFrame:
     """Run raw -> order master -> features -> model outputs; rows per stored table.
 
     Returns ``(table_name, row_count)`` for the five raw-layer tables,
-    orders_master, customer_features, retention_curve and recency_histogram.
+    orders_master, customer_features, retention_curve and recency_histogram.  For
+    ``order_buckets`` see :func:`churnflow.plans.layers.bronze_stage`.
     """
     bronze = run_stage("bronze", lambda: layers.bronze_stage(
-        spark, raw_folder, out_dir, fmt, raw_format, files or RAW_FILES).collect(), retries)
-    silver = run_stage("silver", lambda: layers.silver_stage(spark, out_dir, fmt), retries)
+        spark, raw_folder, out_dir, fmt, raw_format, files or RAW_FILES, order_buckets).collect(), retries)
+    silver = run_stage("silver", lambda: layers.silver_stage(spark, out_dir, fmt, order_buckets), retries)
     gold = run_stage("gold", lambda: layers.gold_stage(spark, out_dir, snapshot, fmt), retries)
     model = run_stage("modelling", lambda: modelling_stage(spark, out_dir, fmt=fmt), retries)
     rows = [(r["table_name"], int(r["row_count"])) for r in bronze]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from churnflow.operators.features import customer_features
 from churnflow.operators.model import LogitFit, fit_logit, score
 from churnflow.operators.orders import orders_master
-from churnflow.operators.prepare import KEY, model_frame, with_split
+from churnflow.operators.prepare import KEY, model_frame, with_set
 from churnflow.schemas import FEATURE_COLUMNS, MODEL_FEATURES
 from churnflow.session import checkpoint_dir
 from churnflow.sources.raw import read_raw_tables
@@ -87,7 +87,7 @@ class Modelling:
 def modelling_from(feats: DataFrame, predictors=MODEL_FEATURES, seed: int = SEED,
                    fraction: float = TRAIN_FRACTION) -> Modelling:
     """Impute stored features with all-person medians and split the persons."""
-    labelled = materialize(with_split(model_frame(feats), KEY, seed, fraction))
+    labelled = materialize(with_set(model_frame(feats), KEY, seed, fraction))
     return Modelling(feats, labelled, tuple(predictors))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from churnflow.operators import metrics
@@ -12,25 +14,26 @@ SCHEMA = "section string, term string, metric string, value double"
 
 
 def _num(v):
-    return None if v is None else float(v)
+    return None if v is None or not math.isfinite(v) else float(v)
 
 
 def summary_rows(spark: SparkSession, m: Modelling, diagnostics: bool = False) -> DataFrame:
     """Coefficients, fit figures, residual summary and hold-out evaluation, stacked.
 
     Only model-sized numbers are gathered; the hold-out metrics are computed on
-    the executors.  A 'converged' row under 'fit' tells whether the estimates
-    exist at all (only with ``diagnostics``, together with the iteration count).
+    the executors.  With ``diagnostics`` a fit that didn't converge is listed with
+    the estimates and residuals of its last iteration, those that also score; the
+    rows 'converged' and 'iterations' under 'fit' then tell how far to trust them.
     """
     fit = m.fit
+    shown = fit.identified or (diagnostics and fit.scorable)
     rows = []
     for i, term in enumerate([INTERCEPT] + fit.features):
-        ok = fit.identified
         vals = {
-            "estimate": ([fit.intercept] + fit.coefficients)[i] if ok else None,
-            "std_error": fit.std_errors[i] if ok and fit.std_errors else None,
-            "z": fit.z_values[i] if ok and fit.z_values else None,
-            "p": fit.p_values[i] if ok and fit.p_values else None,
+            "estimate": ([fit.intercept] + fit.coefficients)[i] if shown else None,
+            "std_error": fit.std_errors[i] if shown and fit.std_errors else None,
+            "z": fit.z_values[i] if shown and fit.z_values else None,
+            "p": fit.p_values[i] if shown and fit.p_values else None,
         }
         rows += [("coefficients", term, k, _num(v)) for k, v in vals.items()]
     stats = {
@@ -44,7 +47,7 @@ def summary_rows(spark: SparkSession, m: Modelling, diagnostics: bool = False) -
     if diagnostics:
         stats.update({"iterations": fit.iterations, "converged": 1.0 if fit.converged else 0.0})
     rows += [("fit", "", k, _num(v)) for k, v in stats.items()]
-    res = residual_summary(spark, m.train, fit).first()
+    res = residual_summary(spark, m.train, fit, last_iteration=diagnostics).first()
     rows += [("residuals", "", k, _num(res[k])) for k in ("min", "q1", "median", "q3", "max")]
     scored = m.scored_test()
     acc = metrics.accuracy(scored).first()

@@ -30,14 +30,16 @@ _COMMON = {
 
 
 def write_csv_table(df: DataFrame, path: str, mode: str = "overwrite",
-                    parts: int | None = None) -> None:
+                    least_parts: int = 1) -> None:
     """Write ``df`` as a folder of CSV part files with a header row and no index.
 
-    Each task writes its own part, so the export scales with the cluster; a
-    reader of the folder reads all parts (each with its own header row).  ``parts``
-    sets the number of files where the plan alone might write a single one.
+    Each task writes its own part, so the number of files follows the data; a
+    reader of the folder reads all parts (each with its own header row).  Only a
+    table with fewer than ``least_parts`` partitions is dealt out anew; it should
+    be a stored one, since counting the partitions of a plan runs its shuffles.
     """
-    df = df.repartition(parts) if parts else df
+    if least_parts > 1 and df.rdd.getNumPartitions() < least_parts:
+        df = df.repartition(least_parts)
     df.write.mode(mode).options(**_COMMON, nullValue="", emptyValue='""').csv(path)
 
 

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from churnflow.sources.buckets import write_bucketed
+
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
                 partition_by: list[str] | None = None) -> int:
@@ -29,10 +34,24 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
 
 
 def land_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str,
-                fmt: str = "parquet") -> DataFrame:
+                fmt: str = "parquet", bucket_keys: dict[str, str] | None = None,
+                buckets: int = 0) -> DataFrame:
     """Store each table unchanged as ``<out_dir>/<name>`` and report rows written.
 
+    The tables don't depend on each other, so their jobs run at the same time and small ones
+    fill the tasks that the last of a large one leave free.  If one fails, the others finish and
+    the call fails.  Tables in ``bucket_keys`` are stored in ``buckets`` of the given column.
     Returns a DataFrame ``(table_name, row_count)`` with one row per table.
     """
-    counts = [(name, write_table(df, f"{out_dir}/{name}", fmt)) for name, df in tables.items()]
+    keys = bucket_keys or {}
+
+    def land(name: str) -> int:
+        path = f"{out_dir}/{name}"
+        if name in keys:
+            return write_bucketed(tables[name], path, keys[name], buckets)
+        return write_table(tables[name], path, fmt)
+
+    with ThreadPoolExecutor(max(len(tables), 1)) as pool:
+        running = {name: pool.submit(inheritable_thread_target(spark)(land), name) for name in tables}
+    counts = [(name, job.result()) for name, job in running.items()]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
