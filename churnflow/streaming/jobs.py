@@ -12,17 +12,21 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import StructType
 
 from churnflow.functions.timeparse import parse_time_text
 from churnflow.operators.features import customer_features
 from churnflow.operators.orders import MONEY, orders_master
 from churnflow.schemas import CUSTOMER_FEATURES_SCHEMA, ORDERS_MASTER_SCHEMA, RAW_SCHEMAS
 from churnflow.session import checkpoint_dir
-from churnflow.streaming.tables import BUCKET, BUCKETS, KeyedStore, bucket_list, key_bucket
-
-TOTALS_SCHEMA = "order_id string, order_value double"
-DAYS_SCHEMA = "day date, orders bigint"
+from churnflow.streaming.tables import (
+    BATCH,
+    BUCKETS,
+    ChangeTable,
+    append_batch,
+    bucket_list,
+    read_batches,
+)
 
 
 def _source(spark: SparkSession, folder: str, schema: str, max_files: int | None) -> DataFrame:
@@ -55,19 +59,20 @@ def land_stream(spark: SparkSession, source: str, name: str, target: str, checkp
     return _run(writer, available_now)
 
 
-def _keep_current(changes: DataFrame, store: KeyedStore, name: str, schema: str, key: str,
-                  checkpoint: str, available_now: bool):
-    """Replace the rows of every key that a batch of the aggregate ``changes`` updates."""
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            store.begin()
-            store.replace(name, schema, [key], batch, batch)
-            store.publish()
-        finally:
-            batch.unpersist()
+def totals_table(spark: SparkSession, path: str, buckets: int = BUCKETS) -> ChangeTable:
+    """Payment total per order."""
+    return ChangeTable(spark, path, "order_id string, order_value double", ["order_id"], buckets)
 
-    return _run(changes.writeStream.outputMode("update").foreachBatch(merge)
+
+def days_table(spark: SparkSession, path: str, buckets: int = 8) -> ChangeTable:
+    """Delivered orders per purchase day: one row per day, so a few buckets suffice."""
+    return ChangeTable(spark, path, "day date, orders bigint", ["day"], buckets)
+
+
+def _keep_current(changes: DataFrame, table: ChangeTable, checkpoint: str, available_now: bool):
+    """Append the rows of every key that a batch of the aggregate ``changes`` updates."""
+    return _run(changes.writeStream.outputMode("update")
+                .foreachBatch(lambda batch, batch_id: table.write(batch_id, batch))
                 .option("checkpointLocation", checkpoint), available_now)
 
 
@@ -77,81 +82,50 @@ def payment_totals_stream(spark: SparkSession, source: str, target: str, checkpo
     """Keep per-order payment totals current from a stream of payment rows.
 
     A streaming aggregation holds each order's running total in the state
-    store; every batch hands over only the orders it changed, which replace
-    those in table ``payment_totals`` of the keyed store ``target``
-    (``buckets`` hash buckets of order id).  Repeated rows are separate payments.
+    store; every batch appends only the orders it changed to ``target``, which
+    :func:`totals_table` reads.  Repeated rows are separate payments.
     """
     stream = _source(spark, source, RAW_SCHEMAS["payments"], max_files)
     totals = stream.groupBy("order_id").agg(
         F.sum(F.col("payment_value").cast(MONEY)).cast("double").alias("order_value"))
-    return _keep_current(totals, KeyedStore(spark, target, buckets), "payment_totals", TOTALS_SCHEMA,
-                         "order_id", checkpoint, available_now)
+    return _keep_current(totals, totals_table(spark, target, buckets), checkpoint, available_now)
 
 
 def daily_orders_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
                         status: str = "delivered", max_files: int | None = None,
-                        available_now: bool = True, buckets: int = 8):
+                        available_now: bool = True):
     """Distinct delivered orders per purchase day, from the order feed as it arrives.
 
     No watermark is set, so rows arriving months late still count; the state of
     seen (day, order) pairs is kept for that reason (on disk, with the RocksDB
-    state store that ``build_session`` selects).  Every batch replaces the changed
-    days in table ``daily_orders`` of the keyed store ``target``; it holds one
-    row per day, so a few buckets suffice.
+    state store that ``build_session`` selects).  Every batch appends the changed
+    days to ``target``, which :func:`days_table` reads.
     """
     stream = _source(spark, source, RAW_SCHEMAS["orders"], max_files)
     days = (stream.where(F.col("order_status") == F.lit(status))
             .select(F.to_date(parse_time_text("order_purchase_timestamp")).alias("day"), "order_id")
             .dropDuplicates(["day", "order_id"])
             .groupBy("day").agg(F.count(F.lit(1)).alias("orders")))
-    return _keep_current(days, KeyedStore(spark, target, buckets), "daily_orders", DAYS_SCHEMA, "day",
-                         checkpoint, available_now)
-
-
-def _key_of(name: str) -> str:
-    return "customer_id" if name == "customers" else "order_id"
+    return _keep_current(days, days_table(spark, target), checkpoint, available_now)
 
 
-def _land(batch: DataFrame, landing: str, name: str, batch_id: int, key: str, buckets: int) -> None:
-    """Store a batch under (key bucket, batch id); a replayed batch overwrites itself."""
-    (batch.withColumn(BUCKET, key_bucket([key], buckets))
-     .withColumn("batch", F.lit(batch_id).cast("bigint"))
-     .hint("rebalance", F.col(BUCKET))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET, "batch").parquet(os.path.join(landing, name)))
-
-
-def _landed(spark: SparkSession, landing: str, name: str, only: list[int],
-            schema: str | None = None) -> DataFrame:
-    """Rows landed so far for ``name`` in the given key buckets (empty before the first batch)."""
-    schema = schema or RAW_SCHEMAS[name]
-    try:
-        rows = spark.read.schema(f"{schema}, {BUCKET} int, batch bigint").parquet(
-            os.path.join(landing, name))
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    return rows.where(F.col(BUCKET).isin(only)).drop(BUCKET, "batch")
-
-
-_ORDER_INDEX = "orders_by_customer"
-_ORDER_INDEX_SCHEMA = "customer_id string, order_id string"
+SOURCES = ["orders", "customers", "payments", "reviews"]
+_ORDER_INDEX = "customer_id string, order_id string"
 
 
 class MasterStream:
     """Keeps the order master (and optionally the customer features) current.
 
-    Each source table streams into a landed copy partitioned by a hash bucket
-    of its key (order id; customer id for customers), plus a customer -> order
-    index.  A batch of any source names the orders it can change (its order
-    ids, or for customers the orders of its customer ids); those orders are
-    recomputed from the landed copies with the batch rules of the order master
-    and replaced in the stored master.  With ``with_features``, a copy of the
-    master bucketed by person is kept as well, and the persons of the old and
-    new rows of those orders are recomputed from it.  Every read is pruned to
-    the buckets the batch touches, so a batch costs in proportion to its keys.
+    The four sources form one stream, so that every batch has one number for all tables.  Its rows
+    are landed in buckets of their key (order id; customer id for customers), beside an index from
+    customers to orders.  A batch names the orders it can change: its order ids, and the orders of
+    its customer ids.  Those are recomputed from the landed rows with the batch rules of the order
+    master.  With ``with_features``, a copy of the master by person is kept as well, and the persons
+    of the old and new rows of those orders are recomputed from it.  Every read is limited to the
+    buckets of the batch's keys, and only changed keys are written.
 
-    All tables of a batch are published in one step, so a job that stops at any
-    point inside a batch and starts again ends with the same tables.
+    A job that stops at any point inside a batch and starts again runs that batch anew and ends
+    with the same tables.  Until then readers may see some tables with the batch and some without.
 
     ``buckets`` fixes the layout of every table the job writes and cannot
     change once they exist; see :func:`churnflow.streaming.tables.buckets_for`.
@@ -160,73 +134,76 @@ class MasterStream:
     def __init__(self, spark: SparkSession, root: str, with_features: bool = False,
                  snapshot: str = "2018-10-17", buckets: int = BUCKETS):
         checkpoint_dir(spark)
-        self.spark, self.with_features = spark, with_features
-        self.landing = os.path.join(root, "landed")
-        self.store = KeyedStore(spark, os.path.join(root, "tables"), buckets)
+        self.spark, self.root, self.with_features = spark, root, with_features
         self.snapshot, self.buckets = snapshot, buckets
 
+        def table(name: str, schema: str, *keys: str) -> ChangeTable:
+            return ChangeTable(spark, os.path.join(root, "tables", name), schema, list(keys), buckets)
+
+        self._master = table("orders_master", ORDERS_MASTER_SCHEMA, "order_id")
+        self._by_person = table("master_by_person", ORDERS_MASTER_SCHEMA, "customer_unique_id", "order_id")
+        self._features = table("customer_features", CUSTOMER_FEATURES_SCHEMA, "customer_unique_id")
+
     def master(self) -> DataFrame:
-        """The order master as last published."""
-        return self.store.read("orders_master", ORDERS_MASTER_SCHEMA)
+        """The order master after the last batch."""
+        return self._master.read()
 
     def features(self) -> DataFrame:
-        """The customer features as last published."""
-        return self.store.read("customer_features", CUSTOMER_FEATURES_SCHEMA)
-
-    def _touched_orders(self, name: str, batch: DataFrame) -> DataFrame:
-        spark = batch.sparkSession
-        if name != "customers":
-            return batch.select("order_id").distinct()
-        ids = batch.select("customer_id").distinct()
-        index = _landed(spark, self.landing, _ORDER_INDEX,
-                        bucket_list(ids, ["customer_id"], self.buckets), _ORDER_INDEX_SCHEMA)
-        return index.join(ids, "customer_id", "left_semi").select("order_id").distinct()
-
-    def _merge(self, name: str, batch: DataFrame, batch_id: int) -> None:
-        spark, store = batch.sparkSession, self.store
-        store.begin()
+        """The customer features after the last batch."""
+        return self._features.read()
+
+    def _land(self, name: str, rows: DataFrame, batch_id: int, key: str) -> None:
+        append_batch(rows, os.path.join(self.root, "landed", name), batch_id, key, self.buckets)
+
+    def _landed(self, name: str, schema: str, wanted: DataFrame, key: str) -> DataFrame:
+        """Landed rows of the wanted keys."""
+        rows = read_batches(self.spark, os.path.join(self.root, "landed", name), schema,
+                            bucket_list(wanted, key, self.buckets)).drop(BATCH)
+        return rows.join(wanted, key, "left_semi")
+
+    def _merge(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            _land(batch, self.landing, name, batch_id, _key_of(name), self.buckets)
-            if name == "orders":
-                _land(batch.select("customer_id", "order_id"), self.landing, _ORDER_INDEX,
-                      batch_id, "customer_id", self.buckets)
-            touched = self._touched_orders(name, batch).checkpoint(eager=True)
+            new = {n: batch.where(F.col(n).isNotNull()).select(f"{n}.*") for n in SOURCES}
+            for name, rows in new.items():
+                self._land(name, rows, batch_id, "customer_id" if name == "customers" else "order_id")
+            self._land("orders_by_customer", new["orders"].select("customer_id", "order_id"), batch_id,
+                       "customer_id")
+            touched = self._landed("orders_by_customer", _ORDER_INDEX,
+                                   new["customers"].select("customer_id").distinct(), "customer_id")
+            for name in ("orders", "payments", "reviews"):
+                touched = touched.select("order_id").unionByName(new[name].select("order_id"))
+            touched = touched.distinct().checkpoint(eager=True)
         finally:
             batch.unpersist()
-        order_buckets = bucket_list(touched, ["order_id"], self.buckets)
-        if not order_buckets:
-            return
-        scoped = {n: _landed(spark, self.landing, n, order_buckets).join(touched, "order_id", "left_semi")
-                  for n in ("orders", "payments", "reviews")}
-        wanted = scoped["orders"].select("customer_id").distinct().checkpoint(eager=True)
-        customers = _landed(spark, self.landing, "customers",
-                            bucket_list(wanted, ["customer_id"], self.buckets))
-        customers = customers.join(wanted, "customer_id", "left_semi")
-        fresh = orders_master(scoped["orders"], customers, scoped["payments"],
-                              scoped["reviews"]).checkpoint(eager=True)
+        rows = {n: self._landed(n, RAW_SCHEMAS[n], touched, "order_id")
+                for n in ("orders", "payments", "reviews")}
+        wanted = rows["orders"].select("customer_id").distinct().checkpoint(eager=True)
+        customers = self._landed("customers", RAW_SCHEMAS["customers"], wanted, "customer_id")
+        fresh = orders_master(rows["orders"], customers, rows["payments"],
+                              rows["reviews"]).checkpoint(eager=True)
         if self.with_features:
-            old = store.read("orders_master", ORDERS_MASTER_SCHEMA, order_buckets)
-            people = (old.join(touched, "order_id", "left_semi").select("customer_unique_id")
-                      .unionByName(fresh.select("customer_unique_id")).distinct()
-                      .checkpoint(eager=True))
-            homes = bucket_list(people, ["customer_unique_id"], self.buckets)
-            store.replace("master_by_person", ORDERS_MASTER_SCHEMA, ["order_id"], touched, fresh,
-                          bucket_by=["customer_unique_id"], touched=homes)
-            rows = store.read("master_by_person", ORDERS_MASTER_SCHEMA, homes)
-            mine = rows.join(people, rows["customer_unique_id"].eqNullSafe(
-                people["customer_unique_id"]), "left_semi")
-            store.replace("customer_features", CUSTOMER_FEATURES_SCHEMA, ["customer_unique_id"],
-                          people, customer_features(mine, self.snapshot), touched=homes)
-        store.replace("orders_master", ORDERS_MASTER_SCHEMA, ["order_id"], touched, fresh,
-                      touched=order_buckets)
-        store.publish()
+            self._merge_features(batch_id, touched, fresh)
+        self._master.write(batch_id, fresh, touched)
+
+    def _merge_features(self, batch_id: int, touched: DataFrame, fresh: DataFrame) -> None:
+        old = self._master.read(bucket_list(touched, "order_id", self.buckets), before=batch_id)
+        moved = (old.join(touched, "order_id", "left_semi").select("customer_unique_id", "order_id")
+                 .unionByName(fresh.select("customer_unique_id", "order_id")).checkpoint(eager=True))
+        self._by_person.write(batch_id, fresh, moved)
+        people = moved.select("customer_unique_id").distinct()
+        rows = self._by_person.read(bucket_list(people, "customer_unique_id", self.buckets))
+        mine = rows.join(people, rows["customer_unique_id"].eqNullSafe(people["customer_unique_id"]),
+                         "left_semi")
+        self._features.write(batch_id, customer_features(mine, self.snapshot), people)
 
     def run(self, sources: dict[str, str], checkpoint: str, max_files: int | None = None):
-        """Catch up on every source in turn (orders, customers, payments, reviews)."""
-        for name in ("orders", "customers", "payments", "reviews"):
-            stream = _source(self.spark, sources[name], RAW_SCHEMAS[name], max_files)
-            writer = (stream.writeStream
-                      .foreachBatch(lambda b, i, n=name: self._merge(n, b, i))
-                      .option("checkpointLocation", os.path.join(checkpoint, name)))
-            _run(writer, True)
+        """Catch up on all sources; ``max_files`` limits the new files of each in a batch."""
+        stream = None
+        for name in SOURCES:
+            own = _source(self.spark, sources[name], RAW_SCHEMAS[name], max_files).select(*(
+                F.struct("*").alias(n) if n == name else
+                F.lit(None).cast(StructType.fromDDL(RAW_SCHEMAS[n])).alias(n) for n in SOURCES))
+            stream = own if stream is None else stream.unionByName(own)
+        return _run(stream.writeStream.foreachBatch(self._merge)
+                    .option("checkpointLocation", checkpoint))

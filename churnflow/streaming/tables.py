@@ -1,28 +1,23 @@
-"""Keyed tables that a stream keeps current, several of them in one step.
+"""Tables that a stream keeps current by appending what each batch changed.
 
-Plain Parquet has no MERGE.  A store therefore holds its tables in hash buckets of a key.  An
-update writes the new content of the buckets it touches to a fresh folder and overwrites
-nothing.  ``publish`` then adds one small file that names the current folder of every bucket of
-every table.  A job that stops before that file exists has changed nothing, and one that stops
-after it has changed all tables together, so a replayed batch always starts from whole tables.
+Plain Parquet has no MERGE.  A batch therefore adds the new rows of the keys it changed, and a
+mark for each key that has no rows any more; nothing that is stored is rewritten.  On reading,
+the newest batch of a key counts.  A batch that is run again, because the job stopped inside it,
+replaces its own files and nothing else.
 
-A store has one writer at a time.  Folders that the newest published file doesn't name are no
-longer read by new queries; a retention job may remove them once older queries have ended.
+Rows lie in folders by a hash bucket of their first key column, so that a batch can look up its
+keys without reading the others.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-BUCKET = "bucket"
+BUCKET, BATCH, GONE = "bucket", "batch", "gone"
 BUCKETS = 128
 ROWS_PER_BUCKET = 2_000_000
-_PUBLISHED = "version bigint, name string, bucket int, folder string"
 
 
 def buckets_for(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
@@ -30,80 +25,70 @@ def buckets_for(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
     return max(4, -(-rows // rows_per_bucket))
 
 
-def key_bucket(keys: list[str], buckets: int = BUCKETS) -> Column:
+def key_bucket(key: str, buckets: int = BUCKETS) -> Column:
     """Stable bucket of a (possibly NULL) key."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def bucket_list(df: DataFrame, keys: list[str], buckets: int = BUCKETS) -> list[int]:
+def bucket_list(df: DataFrame, key: str, buckets: int = BUCKETS) -> list[int]:
     """The distinct buckets of ``df``'s keys: at most ``buckets`` numbers."""
-    return sorted(r[0] for r in df.select(key_bucket(keys, buckets)).distinct().collect())
-
-
-class KeyedStore:
-    """Bucketed tables under ``root`` whose changes become visible together."""
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
-        self.spark, self.root, self.buckets = spark, root, buckets
-        self._version = 0
-        self._current: dict[tuple[str, int], str] = {}
-        self._staged: dict[tuple[str, int], str | None] = {}
-        self.begin()
-
-    def begin(self) -> None:
-        """Start from the last published state and forget what an unfinished update staged."""
-        self._staged = {}
-        try:
-            rows = self.spark.read.schema(_PUBLISHED).parquet(os.path.join(self.root, "published"))
-        except AnalysisException:                # nothing published yet
-            return
-        # One row per table and bucket, however large the tables are.
-        newest = rows.where(F.col("version") == (rows.agg(F.max("version")).first()[0] or 0)).collect()
-        self._version = max((r["version"] for r in newest), default=0)
-        self._current = {(r["name"], r["bucket"]): r["folder"] for r in newest}
-
-    def read(self, name: str, schema: str, only: list[int] | None = None) -> DataFrame:
-        """Rows of table ``name`` with staged changes, from the buckets ``only`` if given."""
-        state = {**self._current, **self._staged}
-        paths = [os.path.join(self.root, folder, f"{BUCKET}={b}")
-                 for (table, b), folder in sorted(state.items(), key=lambda kv: kv[0])
-                 if table == name and folder and (only is None or b in set(only))]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def replace(self, name: str, schema: str, keys: list[str], changed: DataFrame,
-                new_rows: DataFrame, bucket_by: list[str] | None = None,
-                touched: list[int] | None = None) -> None:
-        """Stage ``new_rows`` in place of every row whose key is in ``changed``.
-
-        The table is bucketed by ``bucket_by`` (default: the keys).  When those differ from the
-        keys, ``touched`` must list every bucket that loses or receives a row.  ``new_rows`` may
-        hold zero, one or several rows per changed key; keys whose rows vanish are deleted.
-        NULL keys match each other.
+    return sorted(r[0] for r in df.select(key_bucket(key, buckets)).distinct().collect())
+
+
+def append_batch(rows: DataFrame, path: str, batch_id: int, key: str, buckets: int = BUCKETS) -> None:
+    """Store a batch's rows by (key bucket, batch); the same batch run again replaces itself."""
+    # Rebalancing writes a small bucket as one file and splits one that a hot key made large.
+    (rows.withColumn(BUCKET, key_bucket(key, buckets)).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+     .hint("rebalance", F.col(BUCKET))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET, BATCH).parquet(path))
+
+
+def read_batches(spark: SparkSession, path: str, schema: str, only: list[int] | None = None) -> DataFrame:
+    """All rows appended so far with their ``batch``, from the buckets ``only`` if given."""
+    try:
+        rows = spark.read.schema(f"{schema}, {BUCKET} int, {BATCH} bigint").parquet(path)
+    except AnalysisException:                  # nothing stored yet
+        return spark.createDataFrame([], f"{schema}, {BATCH} bigint")
+    return (rows if only is None else rows.where(F.col(BUCKET).isin(only))).drop(BUCKET)
+
+
+class ChangeTable:
+    """A table under ``path`` whose rows are found by ``keys``, kept as appended changes."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: list[str],
+                 buckets: int = BUCKETS):
+        self.spark, self.path, self.schema = spark, path, schema
+        self.keys, self.buckets = keys, buckets
+
+    def write(self, batch_id: int, rows: DataFrame, changed: DataFrame | None = None) -> None:
+        """Put ``rows`` in place of all earlier rows of their keys and of those in ``changed``.
+
+        A key may have several rows; one that has none in ``rows`` is deleted.  NULL keys match
+        each other.  Batches must be numbered in the order in which they count.
+        """
+        rows = rows.withColumn(GONE, F.lit(False))
+        if changed is not None:
+            keys, new = changed.select(*self.keys).distinct(), rows.select(*self.keys)
+            gone = keys.join(new, [keys[k].eqNullSafe(new[k]) for k in self.keys], "left_anti")
+            rows = rows.unionByName(gone.withColumn(GONE, F.lit(True)), allowMissingColumns=True)
+        append_batch(rows, self.path, batch_id, self.keys[0], self.buckets)
+
+    def read(self, only: list[int] | None = None, before: int | None = None) -> DataFrame:
+        """Current rows, from the buckets ``only`` and as of batch ``before`` if given."""
+        rows = read_batches(self.spark, self.path, f"{self.schema}, {GONE} boolean", only)
+        if before is not None:
+            rows = rows.where(F.col(BATCH) < before)
+        newest = Window.partitionBy(*self.keys).orderBy(F.desc(BATCH))
+        return (rows.withColumn("_age", F.rank().over(newest)).where(f"_age = 1 AND NOT {GONE}")
+                .drop("_age", GONE, BATCH))
+
+    def compact(self, path: str) -> ChangeTable:
+        """A copy at a new ``path`` without outdated rows, with which the stream can go on.
+
+        Do this between two runs, when reading has become slow.
         """
-        bucket_by = bucket_by or keys
-        if touched is None:
-            touched = bucket_list(changed, bucket_by, self.buckets)
-        if not touched:
-            return
-        old, gone = self.read(name, schema, touched), changed.select(*keys).distinct()
-        kept = old.join(gone, [old[k].eqNullSafe(gone[k]) for k in keys], "left_anti")
-        folder = f"{name}-{uuid.uuid4().hex}"
-        path = os.path.join(self.root, folder)
-        # Rebalancing writes a small bucket as one file and splits one that a hot key made large.
-        (kept.unionByName(new_rows.select(*kept.columns))
-         .withColumn(BUCKET, key_bucket(bucket_by, self.buckets))
-         .hint("rebalance", F.col(BUCKET))
-         .write.partitionBy(BUCKET).parquet(path))
-        written = self.spark.read.schema(f"{schema}, {BUCKET} int").parquet(path)
-        filled = {r[0] for r in written.select(BUCKET).distinct().collect()}
-        self._staged.update({(name, b): folder if b in filled else None for b in touched})
-
-    def publish(self) -> None:
-        """Make all staged changes current by adding one file."""
-        state = {k: v for k, v in {**self._current, **self._staged}.items() if v}
-        rows = [(self._version + 1, name, b, folder) for (name, b), folder in state.items()]
-        (self.spark.createDataFrame(rows or [(self._version + 1, "", 0, "")], _PUBLISHED).coalesce(1)
-         .write.mode("append").parquet(os.path.join(self.root, "published")))
-        self._version, self._current, self._staged = self._version + 1, state, {}
+        last = read_batches(self.spark, self.path, self.schema).agg(F.max(BATCH)).first()[0] or 0
+        copy = ChangeTable(self.spark, path, self.schema, self.keys, self.buckets)
+        copy.write(last, self.read())
+        return copy

@@ -10,11 +10,10 @@ from pyspark.sql.readwriter import DataFrameWriter
 from churnflow.operators.features import customer_features
 from churnflow.operators.orders import orders_master, payment_totals
 from churnflow.schemas import RAW_SCHEMAS
-from churnflow.streaming.jobs import TOTALS_SCHEMA, MasterStream, payment_totals_stream
-from churnflow.streaming.tables import KeyedStore
+from churnflow.streaming.jobs import MasterStream, payment_totals_stream, totals_table
 
 _DAY = "2018-01-0%d 10:00:00"
-# Made-up extracts.  Orders come before their customers, so persons move from unknown to known.
+# Made-up extracts.
 ROWS = {
     "orders": [(f"o{i}", f"c{i}", "delivered", _DAY % (i + 1), None, None, _DAY % (i + 3),
                 "2018-02-01 00:00:00") for i in range(5)],
@@ -60,10 +59,17 @@ def _same(a, b):
 
 
 def test_master_and_features_survive_a_stop_after_each_write(spark, scratch, sources, monkeypatch):
-    root = os.path.join(scratch, "job")
-    stops = _run_with_stops(monkeypatch, lambda: MasterStream(
-        spark, root, with_features=True, buckets=2).run(sources, os.path.join(scratch, "progress")))
-    assert stops >= 6
+    root, late = os.path.join(scratch, "job"), os.path.join(scratch, "late")
+    start = lambda: MasterStream(spark, root, with_features=True, buckets=2).run(
+        {**sources, "customers": late}, os.path.join(scratch, "progress"))
+    # Orders come before their customers, so persons move from unknown to known.
+    for customers in (0, 4):
+        (spark.createDataFrame(ROWS["customers"][:customers], RAW_SCHEMAS["customers"]).coalesce(1)
+         .write.mode("append").parquet(late))
+        with monkeypatch.context() as patch:
+            assert _run_with_stops(patch, start) >= 6
+        people = {r.customer_unique_id for r in MasterStream(spark, root, buckets=2).features().collect()}
+        assert people == ({"p0", "p1", None} if customers else {None})
     raw = {n: spark.createDataFrame(rows, RAW_SCHEMAS[n]) for n, rows in ROWS.items()}
     master = orders_master(raw["orders"], raw["customers"], raw["payments"], raw["reviews"])
     job = MasterStream(spark, root, buckets=2)
@@ -74,8 +80,10 @@ def test_master_and_features_survive_a_stop_after_each_write(spark, scratch, sou
 
 def test_totals_survive_a_stop_after_each_write(spark, scratch, sources, monkeypatch):
     target, progress = os.path.join(scratch, "totals"), os.path.join(scratch, "progress")
+    payments = spark.createDataFrame(ROWS["payments"], RAW_SCHEMAS["payments"])
+    payments.coalesce(1).write.mode("append").parquet(sources["payments"])
     stops = _run_with_stops(monkeypatch, lambda: payment_totals_stream(
-        spark, sources["payments"], target, progress, buckets=2))
+        spark, sources["payments"], target, progress, max_files=1, buckets=2))
     assert stops >= 2
-    want = payment_totals(spark.createDataFrame(ROWS["payments"], RAW_SCHEMAS["payments"]))
-    assert _same(KeyedStore(spark, target).read("payment_totals", TOTALS_SCHEMA), want)
+    want = payment_totals(payments.unionByName(payments))
+    assert _same(totals_table(spark, target).read(), want)
