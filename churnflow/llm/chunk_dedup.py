@@ -213,8 +213,10 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
              .where("first.doc_id < last")
              .selectExpr("digest", "first.doc_id AS first_doc_id", "first.start AS first_start"))
     runs = materialize(_joined(chunks.join(first, "digest").where("doc_id > first_doc_id")))
-    reach = _stretch(min_passage)              # how far a passage can go on beyond its chunks
-    return _joined(_extended(runs, known, reach), min_passage, reach).select(
+    # A passage goes on for a stretch beyond its chunks at most, unless it repeats itself: all its
+    # chunks are then one, which must reach the shortest length alone.
+    reach = max(min_passage - _GEAR_BYTES, 1)
+    return _joined(_extended(runs, known, reach), min_passage, _stretch(min_passage)).select(
         "doc_id", "start", "stop", "first_doc_id")
 
 

@@ -317,6 +317,15 @@ def test_empty_documents_table(spark, corpus):
     assert quality_forest.judge_quality(none, labels).count() == 0
 
 
+def test_passages_that_repeat_themselves_are_found(spark):
+    rows = [(i, f"{prose(60, i)} {'and so on ' * 60}{prose(60, 90 + i)}", "s") for i in range(6)]
+    found = chunk_dedup.repeated_passages(documents(spark, rows)).collect()
+    for i, text, _ in rows[1:]:
+        inside = set().union(*(range(r.start, r.stop) for r in found if r.doc_id == i))
+        start = text.index("and so on and")
+        assert len(inside & set(range(start, start + 600))) > 540
+
+
 def test_chunks_do_not_depend_on_the_text_before():
     text = prose(200, 1)
     places = []
