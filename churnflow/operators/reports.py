@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from churnflow.functions.timeparse import parse_date_text, parse_time_text
-from churnflow.operators.orders import MONEY, dedup_delivered_orders, first_review_per_order
+from churnflow.operators.orders import (
+    MONEY,
+    dedup_delivered_orders,
+    delivered_orders,
+    first_review_per_order,
+)
 
 
 def state_order_summary(master: DataFrame) -> DataFrame:
@@ -266,3 +273,52 @@ def payment_reconciliation(items: DataFrame, payments: DataFrame) -> DataFrame:
         "order_id", cents("item").alias("item_total"), cents("paid").alias("paid_total"),
         F.coalesce(cents(F.col("every") - F.col("paid")), F.lit(0.0)).alias("repeated_value"),
         F.when(~F.col("unknown"), cents(F.col("paid") - F.col("item"))).alias("difference"))
+
+
+def late_delivery_causes(items: DataFrame, orders: DataFrame, status: str = "delivered") -> DataFrame:
+    """Who made a delivery late: the seller by a late handover, or the carrier after it?
+
+    One row per late order and seller.  If an order's rows differ, each of its dates is the
+    earliest one.  A handover that was late by as many days as the delivery puts the blame on the
+    seller, since a punctual one would have kept the promise; a punctual handover puts it on the
+    carrier.  Late orders without items have one row without a seller.
+    """
+    earliest = {"promised": "order_estimated_delivery_date", "handover": "order_delivered_carrier_date",
+                "delivered": "order_delivered_customer_date"}
+    late = (delivered_orders(orders, status).groupBy("order_id")
+            .agg(*(F.min(parse_date_text(c)).alias(name) for name, c in earliest.items()))
+            .withColumn("days_late", F.datediff("delivered", "promised")).where("days_late > 0"))
+    limits = items.groupBy("order_id", "seller_id").agg(
+        F.max(parse_date_text("shipping_limit_date")).alias("limit"))
+    delay = F.col("handover_delay")
+    return (late.join(limits, "order_id", "left")
+            .withColumn("handover_delay", F.datediff("handover", "limit"))
+            .select("order_id", "seller_id", "days_late", "handover_delay",
+                    F.when(delay <= 0, "carrier").when(delay >= F.col("days_late"), "seller")
+                    .when(delay.isNotNull(), "both").otherwise("unknown").alias("cause")))
+
+
+@F.pandas_udf(StringType())
+def _composed(texts: pd.Series) -> pd.Series:
+    """Letters and their accents as single characters where Unicode has them."""
+    return texts.str.normalize("NFC")
+
+
+def review_complaint_terms(reviews: DataFrame) -> DataFrame:
+    """Words and two-word phrases of review texts, and how far their reviews' scores lie off the mean.
+
+    ``z`` is the distance in standard errors: strongly negative for what customers complain about.
+    Case and the way accents are encoded make no difference; a review counts once per term.
+    """
+    used = (reviews.where("review_score IS NOT NULL AND review_comment_message IS NOT NULL")
+            .dropDuplicates(["review_id", "order_id"]))
+    mean, deviation = used.agg(F.avg("review_score"), F.stddev_pop("review_score")).first()
+    words = F.regexp_extract_all(_composed(F.lower("review_comment_message")),
+                                 F.lit(r"\p{L}[\p{L}\p{M}]*"), F.lit(0))
+    after = F.slice("words", F.lit(2), F.greatest(F.size("words") - 1, F.lit(0)))
+    phrases = F.transform(after, lambda word, i: F.concat_ws(" ", F.get("words", i), word))
+    terms = (used.select("review_score", words.alias("words"))
+             .select("review_score", F.explode(F.array_distinct(F.concat("words", phrases))).alias("term"))
+             .groupBy("term").agg(F.count("*").alias("reviews"), F.avg("review_score").alias("avg_score")))
+    error = F.lit(deviation).cast("double") / F.sqrt("reviews")
+    return terms.withColumn("z", F.round(F.try_divide(F.col("avg_score") - F.lit(mean), error), 6))

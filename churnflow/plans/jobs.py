@@ -258,6 +258,17 @@ def seller_delivery_scorecard(spark: SparkSession, folder: str) -> DataFrame:
         read_raw_table(spark, folder, name) for name in ("items", "orders", "reviews")))
 
 
+def late_delivery_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """For each late delivery and seller: did the seller or the carrier take too long?"""
+    return reports.late_delivery_causes(read_raw_table(spark, folder, "items"),
+                                        read_raw_table(spark, folder, "orders"))
+
+
+def review_complaint_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and phrases of review texts that go with bad scores."""
+    return reports.review_complaint_terms(read_raw_table(spark, folder, "reviews"))
+
+
 def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Item cost against payments per order, and money counted again in repeated rows."""
     return reports.payment_reconciliation(read_raw_table(spark, folder, "items"),
