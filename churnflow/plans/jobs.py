@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from churnflow.functions.labels import round_half_even
 from churnflow.operators import features as feat
-from churnflow.operators import customers, metrics, orders, quality, reports, survival
+from churnflow.operators import customers, forecasts, metrics, orders, quality, reports, survival
 from churnflow.operators.classifier import boosted_churn_scores
 from churnflow.operators.fold_logit import fit_folds
 from churnflow.operators.hazards import cox_regression
@@ -326,6 +326,47 @@ def forward_churn_model(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(KEY, "churned_next", "probability")
 
 
+def _forecasts(forecast, history: DataFrame, rehearsal: str, column: str) -> DataFrame:
+    """Forecasts on a past date and on the snapshot, whose outcome (``column``) isn't known yet."""
+    checked, open_ = forecast(history, rehearsal), forecast(history, stages.SNAPSHOT)
+    unknown = F.lit(None).cast(open_.schema[column].dataType)
+    return checked.unionByName(open_.withColumn(column, unknown))
+
+
+def seller_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Items that each seller will have to ship in the next four weeks.
+
+    The same forecast made four weeks earlier comes with what was really sold.
+    """
+    daily = forecasts.daily_seller_items(read_raw_table(spark, folder, "items"),
+                                         read_raw_table(spark, folder, "orders"))
+    return _forecasts(forecasts.seller_demand, stages.materialize(daily), "2018-09-19", "actual_items")
+
+
+def customer_value_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """What every known customer will spend in the next 180 days: who is worth winning back?
+
+    The same forecast made on a past month end comes with what was really spent.
+    """
+    return _forecasts(forecasts.customer_value, stages.materialize(stages.master(spark, folder)),
+                      CUT_OFFS[-1], "actual_value")
+
+
+def customer_erasure(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Store all tables, then erase the customers who haven't ordered for over a year.
+
+    Rows of each stored table before and after the erasure.
+    """
+    from churnflow.plans import layers
+    from churnflow.plans.erasure import erase_lapsed
+    path = _out(spark, out_dir, "erasure")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    layers.bronze_stage(spark, folder, path, order_buckets=buckets)
+    layers.silver_stage(spark, path, order_buckets=buckets)
+    layers.gold_stage(spark, path, stages.SNAPSHOT)
+    return erase_lapsed(spark, path, "2017-10-17", stages.SNAPSHOT, order_buckets=buckets)
+
+
 # ---------------------------------------------------------------- model preparation
 
 def feature_medians(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,7 +34,13 @@ def bronze_stage(spark: SparkSession, raw_folder: str, out_dir: str, fmt: str =
     With ``order_buckets`` the tables that meet by order are stored in so many buckets of their
     order id, which spares every reader the shuffle (Parquet only).
     """
-    tables = read_raw_tables(spark, raw_folder, fmt=raw_format, files=files or RAW_FILES)
+    return store_bronze(spark, read_raw_tables(spark, raw_folder, fmt=raw_format, files=files or RAW_FILES),
+                        out_dir, fmt, order_buckets)
+
+
+def store_bronze(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str, fmt: str = "parquet",
+                 order_buckets: int | None = None) -> DataFrame:
+    """Replace the raw layer by ``tables``; rows per table."""
     keys = dict.fromkeys(ORDER_KEYED, "order_id") if order_buckets else {}
     counts = land_tables(spark, tables, os.path.join(out_dir, BRONZE), fmt, keys, order_buckets or 0)
     for r in counts.collect():

@@ -33,6 +33,12 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return spark.read.format(fmt).load(path)
 
 
+def drop_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made, on any file system that Spark writes to."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def land_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str,
                 fmt: str = "parquet", bucket_keys: dict[str, str] | None = None,
                 buckets: int = 0) -> DataFrame:
