@@ -132,29 +132,46 @@ def _adding(owner: np.ndarray, start: np.ndarray, stop: np.ndarray, new: int) ->
     return adds
 
 
-def _pieces(docs: DataFrame, places: DataFrame, reach: int) -> DataFrame:
-    """``other, other_at, after, piece``: up to ``reach`` characters before or after each place."""
-    wanted = places.groupBy("other").agg(F.collect_set(F.struct("other_at", "after")).alias("places"))
+def _beside(text: str, at: int, after: bool, min_passage: int) -> str:
+    """The text on one side of a run's end, as far as a passage can go on there.
+
+    That is a stretch, unless the text repeats itself.  Then all its chunks are one, which must
+    reach the shortest length alone.
+    """
+    reach, key = _stretch(min_passage), _GEAR_BYTES // 4       # characters of any hashed run
+    if after:
+        again = text.find(text[max(at - key, 0):at], max(at - key, 0) + 1, at + reach) >= 0
+    else:
+        again = text.find(text[at:at + key], max(at - reach, 0), at + key - 1) >= 0
+    if again:
+        reach = max(min_passage - _GEAR_BYTES, 1)
+    return text[at:at + reach] if after else text[max(at - reach, 0):at]
+
+
+def _pieces(docs: DataFrame, places: DataFrame, min_passage: int) -> DataFrame:
+    """``other, other_at, after, piece``: the text before or after each place.
+
+    Texts are joined by the same columns as in :func:`_extended`, so Spark shuffles them only once.
+    """
+    wanted = places.groupBy(F.col("other").alias("doc_id")).agg(F.collect_set(F.struct("other_at", "after")).alias("places"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last in text_ranges(batch.column(1)):
                 ids, texts, places = (c.slice(first, last - first).to_pylist() for c in batch.columns)
                 yield pa.RecordBatch.from_pylist(
-                    [{"other": i, **p, "piece": t[p["other_at"]:p["other_at"] + reach] if p["after"]
-                      else t[max(p["other_at"] - reach, 0):p["other_at"]]}
+                    [{"other": i, **p, "piece": _beside(t, p["other_at"], p["after"], min_passage)}
                      for i, t, own in zip(ids, texts, places) for p in own],
                     pa.schema([("other", pa.int64()), ("other_at", pa.int32()), ("after", pa.bool_()),
                                ("piece", pa.string())]))
 
-    return (docs.where("text IS NOT NULL").withColumnRenamed("doc_id", "other").join(wanted, "other")
-            .select("other", "text", "places")
+    return (docs.where("text IS NOT NULL").join(wanted, "doc_id").select("doc_id", "text", "places")
             .mapInArrow(run, "other bigint, other_at int, after boolean, piece string")
             .groupBy("other", "other_at", "after").agg(F.max("piece").alias("piece")))
 
 
-def _extended(runs: DataFrame, docs: DataFrame, reach: int) -> DataFrame:
-    """Each run twice: extended to its true start, and to its true end, at most by ``reach``.
+def _extended(runs: DataFrame, docs: DataFrame, min_passage: int) -> DataFrame:
+    """Each run twice: extended to its true start, and to its true end.
 
     Only the earlier documents' pieces travel, once per place, to the texts that repeat them.
     """
@@ -163,7 +180,7 @@ def _extended(runs: DataFrame, docs: DataFrame, reach: int) -> DataFrame:
         F.struct(F.lit(False).alias("after"), F.col("first_start").alias("other_at")),
         F.struct(F.lit(True).alias("after"),
                  (F.col("first_start") + F.col("stop") - F.col("start")).alias("other_at")))))
-    known = (ends.join(_pieces(docs, ends, reach), ["other", "other_at", "after"])
+    known = (ends.join(_pieces(docs, ends, min_passage), ["other", "other_at", "after"])
              .groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop", "other", "first_start", "after",
                                                             "piece")).alias("ends")))
 
@@ -209,14 +226,10 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
     chunks = text_chunks(known, min_passage)
     first = (chunks.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"),
-                                           F.max("doc_id").alias("last"))
-             .where("first.doc_id < last")
+                                           F.count("*").alias("places")).where("places > 1")
              .selectExpr("digest", "first.doc_id AS first_doc_id", "first.start AS first_start"))
     runs = materialize(_joined(chunks.join(first, "digest").where("doc_id > first_doc_id")))
-    # A passage goes on for a stretch beyond its chunks at most, unless it repeats itself: all its
-    # chunks are then one, which must reach the shortest length alone.
-    reach = max(min_passage - _GEAR_BYTES, 1)
-    return _joined(_extended(runs, known, reach), min_passage, _stretch(min_passage)).select(
+    return _joined(_extended(runs, known, min_passage), min_passage, _stretch(min_passage)).select(
         "doc_id", "start", "stop", "first_doc_id")
 
 
