@@ -14,8 +14,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnflow.llm import (
-    chat_views, chunk_dedup, components, fingerprints, line_spread, near_sets, quality_forest,
-    source_mix)
+    chat_views, chunk_dedup, components, fingerprints, key_filter, line_spread, near_sets,
+    quality_forest, source_mix)
 from churnflow.llm.words import word_blocks
 from tests.llm.texts import documents, odd_documents, prose
 
@@ -85,6 +85,35 @@ def test_one_document_of_each_group_stays(corpus):
     assert len(left_names) == len(left)
 
 
+def test_texts_that_only_share_a_passage_are_not_compared(spark, monkeypatch):
+    compared, compare = [], near_sets._compare
+    monkeypatch.setattr(near_sets, "_compare", lambda texts, sets, pairs, *rest: (
+        compared.append(pairs.count()) or compare(texts, sets, pairs, *rest)))
+    rows = [(i, f"{prose(200, i)} {prose(60, 900 + i // 3)}", "s") for i in range(30)]
+    rows.append((50, f"{rows[0][1]} and more", "s"))
+    found = near_sets.near_duplicate_groups(documents(spark, rows)).collect()
+    assert {r.doc_id for r in found if r.component_id != r.doc_id} == {50}
+    assert len(compared) == 1 and compared[0] <= 3
+
+
+@pytest.mark.parametrize("sizes", [(1, 1), (9, 7), (300, 250), (70, 3000)])
+def test_sketches_never_tell_less_than_two_sets_share(sizes):
+    draw = np.random.default_rng(1)
+    shared = draw.integers(0, 2**63, min(sizes) // 2 + 1, dtype=np.uint64)
+    a, b = (np.union1d(shared, draw.integers(0, 2**63, n - len(shared), dtype=np.uint64)) for n in sizes)
+    assert near_sets.most_shared(near_sets.sketch(a), near_sets.sketch(b)) >= len(np.intersect1d(a, b))
+
+
+@pytest.mark.parametrize("most_bits", [1 << 15, key_filter.MOST_BITS])
+def test_key_filter_holds_no_partner_back(spark, most_bits):
+    keys = spark.range(-3000, 3000).select(F.xxhash64("id").alias("key"))
+    table = key_filter.key_filter(keys, "key", most_bits).value
+    others = spark.range(10_000, 20_000).select(F.xxhash64("id").alias("key"))
+    values = lambda df: df.toPandas()["key"].to_numpy()
+    assert key_filter.may_match(table, values(keys)).all()
+    assert key_filter.may_match(table, values(others)).mean() < (0.05 if most_bits > 1 << 15 else 0.3)
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (5, 5)],
                                   "a bigint, b bigint")
