@@ -85,6 +85,16 @@ def test_one_document_of_each_group_stays(corpus):
     assert len(left_names) == len(left)
 
 
+def test_documents_without_copies_are_not_shuffled(spark, monkeypatch):
+    filters, build = [], near_sets.key_filter
+    monkeypatch.setattr(near_sets, "key_filter", lambda keys, *rest: (
+        filters.append((keys.count(), build(keys, *rest))) or filters[-1][1]))
+    rows = [(i, prose(100, i), "s") for i in range(20)] + [(30, prose(100, 3), "s")]
+    kept = near_sets.keep_one_per_group(documents(spark, rows))
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(20))
+    assert filters[-1][0] == 1                 # only the copy is looked up by a join
+
+
 def test_texts_that_only_share_a_passage_are_not_compared(spark, monkeypatch):
     compared, compare = [], near_sets._compare
     monkeypatch.setattr(near_sets, "_compare", lambda texts, sets, pairs, *rest: (
