@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from churnflow.sources.compare import row_digest, same_rows
 from churnflow.sources.csvio import read_csv_table, write_csv_table
 from churnflow.sources.store import land_tables, read_table, write_table
 
@@ -66,3 +67,15 @@ def test_land_tables_reports_rows(spark, scratch):
     b = spark.createDataFrame([("z",)], "y string")
     counts = {r.table_name: r.row_count for r in land_tables(spark, {"a": a, "b": b}, scratch).collect()}
     assert counts == {"a": 2, "b": 1}
+
+
+def test_same_rows_counts_repeats_and_compares_short_digests(spark):
+    schema = "review_id string, message string, score int"
+    table = lambda rows: spark.createDataFrame(rows, schema)
+    all_rows = table(TRICKY)
+    assert same_rows(all_rows, table(TRICKY[::-1]))
+    assert not same_rows(all_rows, table(TRICKY[:-1]))
+    assert not same_rows(table([("a", None, 1)]), table([("a", "", 1)]))
+    assert not same_rows(table([("a", "b", None)]), table([("ab", "", None)]))
+    assert not same_rows(table([("a", "1:b", 1)]), table([("a1", ":b", 1)]))
+    assert {len(r[0]) for r in all_rows.select(row_digest(all_rows)).collect()} == {32}
