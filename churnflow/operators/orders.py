@@ -135,6 +135,16 @@ def join_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return orders.join(people, "customer_id", "left")
 
 
+def order_facts(orders: DataFrame, payments: DataFrame, reviews: DataFrame,
+                status: str = "delivered") -> DataFrame:
+    """Delivered, paid orders with total and review: the order master before persons are looked up.
+
+    Its joins share the order id partitioning.
+    """
+    return join_reviews(join_payments(dedup_delivered_orders(orders, status), payment_totals(payments)),
+                        first_review_per_order(reviews))
+
+
 def orders_master(orders: DataFrame, customers: DataFrame, payments: DataFrame,
                   reviews: DataFrame, status: str = "delivered") -> DataFrame:
     """The cleaned order master: delivered, paid orders with person, state, total and review.
@@ -148,10 +158,7 @@ def orders_master(orders: DataFrame, customers: DataFrame, payments: DataFrame,
     The order-keyed joins come first so they share the order id partitioning;
     only the customer lookup shuffles again, on the customer id.
     """
-    base = dedup_delivered_orders(orders, status)
-    paid = join_reviews(join_payments(base, payment_totals(payments)),
-                        first_review_per_order(reviews))
-    master = join_customers(paid, customers)
+    master = join_customers(order_facts(orders, payments, reviews, status), customers)
     return master.select(
         "order_id",
         "customer_id",

@@ -9,6 +9,7 @@ time trigger.  Progress lives in ``checkpoint`` folders on shared storage.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +17,13 @@ from pyspark.sql.types import StructType
 
 from churnflow.functions.timeparse import parse_time_text
 from churnflow.operators.features import customer_features
-from churnflow.operators.orders import MONEY, orders_master
+from churnflow.operators.orders import MONEY, join_customers, order_facts
 from churnflow.schemas import CUSTOMER_FEATURES_SCHEMA, ORDERS_MASTER_SCHEMA, RAW_SCHEMAS
 from churnflow.session import checkpoint_dir
 from churnflow.streaming.tables import (
     BATCH,
     BUCKETS,
+    GONE,
     ChangeTable,
     append_batch,
     bucket_list,
@@ -110,19 +112,34 @@ def daily_orders_stream(spark: SparkSession, source: str, target: str, checkpoin
 
 
 SOURCES = ["orders", "customers", "payments", "reviews"]
-_ORDER_INDEX = "customer_id string, order_id string"
+# What the order master reads of each source, and an index from customers to orders.
+_LANDED = {
+    "orders": "order_id string, customer_id string, order_status string, "
+              "order_purchase_timestamp string, order_delivered_customer_date string",
+    "customers": "customer_id string, customer_unique_id string, customer_state string",
+    "payments": "order_id string, payment_value double",
+    "reviews": "order_id string, review_score int, review_creation_date string",
+    "orders_by_customer": "customer_id string, order_id string",
+}
+# What the features read of the order master.
+_PERSON_ORDERS = ("customer_unique_id string, order_id string, order_purchase_ts timestamp, "
+                  "delivery_days int, order_value double, review_score int")
+FEW_PEOPLE = 100_000                           # whose ids fit into every task's memory
 
 
 class MasterStream:
     """Keeps the order master (and optionally the customer features) current.
 
-    The four sources form one stream, so that every batch has one number for all tables.  Its rows
-    are landed in buckets of their key (order id; customer id for customers), beside an index from
-    customers to orders.  A batch names the orders it can change: its order ids, and the orders of
-    its customer ids.  Those are recomputed from the landed rows with the batch rules of the order
-    master.  With ``with_features``, a copy of the master by person is kept as well, and the persons
-    of the old and new rows of those orders are recomputed from it.  Every read is limited to the
-    buckets of the batch's keys, and only changed keys are written.
+    The four sources form one stream, so that every batch has one number for all tables.  The columns
+    that the master needs are landed in buckets of their key (order id; customer id for customers),
+    beside an index from customers to orders.  A batch names the orders it can change: its order ids,
+    and the orders of its customer ids.  Those are recomputed from the landed rows with the batch
+    rules of the order master.  With ``with_features``, each person's orders are kept as well, and the
+    persons of the old and new rows of those orders are recomputed from them.  Every read is limited
+    to the buckets of the batch's keys, and only changed keys are written.
+
+    Ids make up most of the data, so a batch moves each table by order once, by customer once and by
+    person once: what it changed is read back from the tables it has just written.
 
     A job that stops at any point inside a batch and starts again runs that batch anew and ends
     with the same tables.  Until then readers may see some tables with the batch and some without.
@@ -141,7 +158,7 @@ class MasterStream:
             return ChangeTable(spark, os.path.join(root, "tables", name), schema, list(keys), buckets)
 
         self._master = table("orders_master", ORDERS_MASTER_SCHEMA, "order_id")
-        self._by_person = table("master_by_person", ORDERS_MASTER_SCHEMA, "customer_unique_id", "order_id")
+        self._by_person = table("master_by_person", _PERSON_ORDERS, "customer_unique_id", "order_id")
         self._features = table("customer_features", CUSTOMER_FEATURES_SCHEMA, "customer_unique_id")
 
     def master(self) -> DataFrame:
@@ -153,13 +170,12 @@ class MasterStream:
         return self._features.read()
 
     def _land(self, name: str, rows: DataFrame, batch_id: int, key: str) -> None:
-        append_batch(rows, os.path.join(self.root, "landed", name), batch_id, key, self.buckets)
+        append_batch(rows.select(*StructType.fromDDL(_LANDED[name]).names),
+                     os.path.join(self.root, "landed", name), batch_id, key, self.buckets)
 
-    def _landed(self, name: str, schema: str, wanted: DataFrame, key: str) -> DataFrame:
-        """Landed rows of the wanted keys."""
-        rows = read_batches(self.spark, os.path.join(self.root, "landed", name), schema,
-                            bucket_list(wanted, key, self.buckets)).drop(BATCH)
-        return rows.join(wanted, key, "left_semi")
+    def _landed(self, name: str, only: list[int] | None = None) -> DataFrame:
+        """Landed rows with their batch, from the buckets ``only`` if given."""
+        return read_batches(self.spark, os.path.join(self.root, "landed", name), _LANDED[name], only)
 
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -167,35 +183,60 @@ class MasterStream:
             new = {n: batch.where(F.col(n).isNotNull()).select(f"{n}.*") for n in SOURCES}
             for name, rows in new.items():
                 self._land(name, rows, batch_id, "customer_id" if name == "customers" else "order_id")
-            self._land("orders_by_customer", new["orders"].select("customer_id", "order_id"), batch_id,
-                       "customer_id")
-            touched = self._landed("orders_by_customer", _ORDER_INDEX,
-                                   new["customers"].select("customer_id").distinct(), "customer_id")
-            for name in ("orders", "payments", "reviews"):
-                touched = touched.select("order_id").unionByName(new[name].select("order_id"))
-            touched = touched.distinct().checkpoint(eager=True)
+            self._land("orders_by_customer", new["orders"], batch_id, "customer_id")
         finally:
             batch.unpersist()
-        rows = {n: self._landed(n, RAW_SCHEMAS[n], touched, "order_id")
-                for n in ("orders", "payments", "reviews")}
-        wanted = rows["orders"].select("customer_id").distinct().checkpoint(eager=True)
-        customers = self._landed("customers", RAW_SCHEMAS["customers"], wanted, "customer_id")
-        fresh = orders_master(rows["orders"], customers, rows["payments"],
-                              rows["reviews"]).checkpoint(eager=True)
+        self._merge_master(batch_id)
         if self.with_features:
-            self._merge_features(batch_id, touched, fresh)
-        self._master.write(batch_id, fresh, touched)
-
-    def _merge_features(self, batch_id: int, touched: DataFrame, fresh: DataFrame) -> None:
-        old = self._master.read(bucket_list(touched, "order_id", self.buckets), before=batch_id)
-        moved = (old.join(touched, "order_id", "left_semi").select("customer_unique_id", "order_id")
-                 .unionByName(fresh.select("customer_unique_id", "order_id")).checkpoint(eager=True))
-        self._by_person.write(batch_id, fresh, moved)
-        people = moved.select("customer_unique_id").distinct()
-        rows = self._by_person.read(bucket_list(people, "customer_unique_id", self.buckets))
-        mine = rows.join(people, rows["customer_unique_id"].eqNullSafe(people["customer_unique_id"]),
-                         "left_semi")
-        self._features.write(batch_id, customer_features(mine, self.snapshot), people)
+            self._merge_people(batch_id)
+            self._merge_features(batch_id)
+
+    def _merge_master(self, batch_id: int) -> None:
+        """Recompute the orders that the landed batch can change."""
+        arrived = lambda name, key: self._landed(name).where(F.col(BATCH) == batch_id).select(key)
+        named = reduce(DataFrame.unionByName, (arrived(n, "order_id") for n in ("orders", "payments", "reviews")))
+        people = arrived("customers", "customer_id")
+        # The batch's own orders are named already.
+        known = self._landed("orders_by_customer", bucket_list(people, "customer_id", self.buckets)).where(
+            F.col(BATCH) < batch_id).join(people, "customer_id", "left_semi").select("order_id")
+        touched = named.unionByName(known).where(F.col("order_id").isNotNull()).distinct()
+
+        only = bucket_list(named, "order_id", self.buckets)
+        if len(only) < self.buckets:
+            only = sorted({*only, *bucket_list(known, "order_id", self.buckets)})
+        rows = {n: self._landed(n, only).drop(BATCH).join(touched, "order_id", "left_semi")
+                for n in ("orders", "payments", "reviews")}
+        # A batch that reaches all buckets of orders is taken to reach all of their customers, too.
+        theirs = None if len(only) == self.buckets else bucket_list(rows["orders"], "customer_id", self.buckets)
+        facts = touched.join(order_facts(rows["orders"], rows["payments"], rows["reviews"]), "order_id", "left")
+        fresh = join_customers(facts, self._landed("customers", theirs))
+        self._master.write(batch_id, fresh.select(*StructType.fromDDL(ORDERS_MASTER_SCHEMA).names,
+                                                  F.col("order_value").isNull().alias(GONE)))
+
+    def _merge_people(self, batch_id: int) -> None:
+        """Bring the orders by person up to the batch's rows of the master."""
+        columns = StructType.fromDDL(_PERSON_ORDERS).names
+        fresh = self._master.changes().where(F.col(BATCH) == batch_id)
+        earlier = self._master.changes(bucket_list(fresh, "order_id", self.buckets)).where(F.col(BATCH) < batch_id)
+        old = self._master.newest(earlier.join(fresh.select("order_id"), "order_id", "left_semi")).where(~F.col(GONE))
+        # An order that stays with its person gets a mark as well, which counts for nothing beside its new row.
+        left = old.select("customer_unique_id", "order_id").distinct().withColumn(GONE, F.lit(True))
+        self._by_person.write(batch_id, fresh.where(~F.col(GONE)).select(*columns, GONE)
+                              .unionByName(left, allowMissingColumns=True))
+
+    def _merge_features(self, batch_id: int) -> None:
+        """Recompute the persons of whom the batch has changed an order."""
+        person = "customer_unique_id"
+        people = self._by_person.changes().where(F.col(BATCH) == batch_id).select(person)
+        rows = self._by_person.changes(bucket_list(people, person, self.buckets))
+        if people.count() <= FEW_PEOPLE:       # spares the others the shuffle
+            some = F.broadcast(people.distinct())
+            rows = rows.join(some, rows[person].eqNullSafe(some[person]), "left_semi")
+        # Marks stay in, without their order, so that a person with nothing else is seen to be gone.
+        mine = self._by_person.newest(rows).withColumn("order_id", F.when(~F.col(GONE), F.col("order_id")))
+        features = customer_features(mine, self.snapshot, last_batch=F.max(BATCH))
+        self._features.write(batch_id, features.where(F.col("last_batch") == batch_id).drop("last_batch")
+                             .withColumn(GONE, F.col("frequency") == 0))
 
     def run(self, sources: dict[str, str], checkpoint: str, max_files: int | None = None):
         """Catch up on all sources; ``max_files`` limits the new files of each in a batch."""

@@ -40,7 +40,7 @@ def append_batch(rows: DataFrame, path: str, batch_id: int, key: str, buckets: i
     # Rebalancing writes a small bucket as one file and splits one that a hot key made large.
     (rows.withColumn(BUCKET, key_bucket(key, buckets)).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
      .hint("rebalance", F.col(BUCKET))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
      .partitionBy(BUCKET, BATCH).parquet(path))
 
 
@@ -65,23 +65,32 @@ class ChangeTable:
         """Put ``rows`` in place of all earlier rows of their keys and of those in ``changed``.
 
         A key may have several rows; one that has none in ``rows`` is deleted.  NULL keys match
-        each other.  Batches must be numbered in the order in which they count.
+        each other.  Batches must be numbered in the order in which they count.  A caller who knows
+        the keys without rows can mark them in a column ``gone`` of ``rows`` instead of ``changed``.
         """
-        rows = rows.withColumn(GONE, F.lit(False))
+        if GONE not in rows.columns:
+            rows = rows.withColumn(GONE, F.lit(False))
         if changed is not None:
             keys, new = changed.select(*self.keys).distinct(), rows.select(*self.keys)
             gone = keys.join(new, [keys[k].eqNullSafe(new[k]) for k in self.keys], "left_anti")
             rows = rows.unionByName(gone.withColumn(GONE, F.lit(True)), allowMissingColumns=True)
         append_batch(rows, self.path, batch_id, self.keys[0], self.buckets)
 
+    def changes(self, only: list[int] | None = None) -> DataFrame:
+        """All that was written so far, with ``batch`` and ``gone``, from the buckets ``only`` if given."""
+        return read_batches(self.spark, self.path, f"{self.schema}, {GONE} boolean", only)
+
+    def newest(self, changes: DataFrame) -> DataFrame:
+        """The last batch's rows and marks of each key in ``changes``, with ``batch`` and ``gone``."""
+        latest = Window.partitionBy(*self.keys).orderBy(F.desc(BATCH))
+        return changes.withColumn("_age", F.rank().over(latest)).where("_age = 1").drop("_age")
+
     def read(self, only: list[int] | None = None, before: int | None = None) -> DataFrame:
         """Current rows, from the buckets ``only`` and as of batch ``before`` if given."""
-        rows = read_batches(self.spark, self.path, f"{self.schema}, {GONE} boolean", only)
+        rows = self.changes(only)
         if before is not None:
             rows = rows.where(F.col(BATCH) < before)
-        newest = Window.partitionBy(*self.keys).orderBy(F.desc(BATCH))
-        return (rows.withColumn("_age", F.rank().over(newest)).where(f"_age = 1 AND NOT {GONE}")
-                .drop("_age", GONE, BATCH))
+        return self.newest(rows).where(~F.col(GONE)).drop(GONE, BATCH)
 
     def compact(self, path: str) -> ChangeTable:
         """A copy at a new ``path`` without outdated rows, with which the stream can go on.

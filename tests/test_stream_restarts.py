@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
+from pyspark.sql.types import StructType
 
 from churnflow.operators.features import customer_features
 from churnflow.operators.orders import orders_master, payment_totals
@@ -87,3 +89,45 @@ def test_totals_survive_a_stop_after_each_write(spark, scratch, sources, monkeyp
     assert stops >= 2
     want = payment_totals(payments.unionByName(payments))
     assert _same(totals_table(spark, target).read(), want)
+
+
+def _shuffled(spark) -> int:
+    """Bytes shuffled by the session so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty(30_000)
+    executors = context.statusStore().executorList(False)
+    return sum(executors.apply(i).totalShuffleWrite() for i in range(executors.size()))
+
+
+@pytest.mark.parametrize("few", [0, 100_000])
+def test_batches_move_little_more_than_their_rows(spark, scratch, monkeypatch, few):
+    # Made-up extracts in two halves; the second brings the customers of the first half's orders.
+    monkeypatch.setattr("churnflow.streaming.jobs.FEW_PEOPLE", few)
+    key = lambda kind: F.md5(F.concat(F.lit(kind), F.col("id").cast("string")))
+    ids, at = spark.range(4000), F.lit("2018-01-02 10:00:00")
+    text = F.concat(*(key(f"text{i}") for i in range(8)))
+    values = {"order_id": key("o"), "customer_id": key("c"), "customer_unique_id": F.md5((F.col("id") % 3000).cast("string")),
+              "order_status": F.lit("delivered"), "order_purchase_timestamp": at, "order_delivered_customer_date": at,
+              "payment_value": F.col("id") / 4, "review_id": key("r"), "review_score": F.col("id") % 5,
+              "review_creation_date": at, "review_comment_message": text}
+    raw = {n: ids.select(*(values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name)
+                           for f in StructType.fromDDL(RAW_SCHEMAS[n])), "id") for n in ROWS}
+    folders = {n: os.path.join(scratch, "source", n) for n in ROWS}
+    job = MasterStream(spark, os.path.join(scratch, "job"), with_features=True, buckets=2)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        moved = 0
+        for half in (0, 1):
+            for name, rows in raw.items():
+                late = half != (name == "customers")
+                (rows.where((F.col("id") < 2000) != late).drop("id").coalesce(1)
+                 .write.mode("append").parquet(folders[name]))
+            before = _shuffled(spark)
+            job.run(folders, os.path.join(scratch, "progress"))
+            moved += _shuffled(spark) - before
+        master = orders_master(*(raw[n] for n in ("orders", "customers", "payments", "reviews")))
+        assert _same(job.master(), master.select(job.master().columns))
+        assert _same(job.features(), customer_features(master).select(job.features().columns))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert moved < 2_000 * 4000
