@@ -84,7 +84,7 @@ def store_features(features: DataFrame, gold: str, fmt: str = "parquet") -> int:
     spark = features.sparkSession
     rows = write_table(features, os.path.join(gold, "customer_features"), fmt)
     stored = read_table(spark, os.path.join(gold, "customer_features"), fmt)
-    stored.write.mode("overwrite").parquet(os.path.join(gold, "customer_features_parquet"))
+    stored.write.mode("overwrite").option("compression", "zstd").parquet(os.path.join(gold, "customer_features_parquet"))
     write_csv_table(stored, os.path.join(gold, "customer_features_csv"), least_parts=2)
     log.info("gold customer_features: %d rows written", rows)
     for r in churn_class_counts(stored).collect():

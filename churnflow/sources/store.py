@@ -18,10 +18,13 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
     The count is taken by an observation on the write itself, so the data is
     scanned once.  Parquet replacement is not atomic; a table format with a
     transaction log (``fmt="delta"``) gives atomic replacement where installed.
+    Parquet is compressed with zstd, which halves ids that snappy leaves as they are.
     """
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.format(fmt).mode(mode)
+    if fmt == "parquet":
+        writer = writer.option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

@@ -33,3 +33,16 @@ def data_root() -> str:
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="churnflow-test-")
+
+
+@pytest.fixture()
+def shuffled(spark):
+    """A function that tells the bytes which the session has shuffled so far."""
+    context = spark.sparkContext._jsc.sc()
+
+    def total() -> int:
+        context.listenerBus().waitUntilEmpty(30_000)
+        executors = context.statusStore().executorList(False)
+        return sum(executors.apply(i).totalShuffleWrite() for i in range(executors.size()))
+
+    return total

@@ -6,8 +6,10 @@ import os
 from pathlib import Path
 
 from churnflow.plans import jobs, layers
-from churnflow.plans.erasure import erase_lapsed
+from churnflow.plans.erasure import erase_lapsed, replace_layers
 from churnflow.schemas import RAW_FILES, RAW_SCHEMAS
+from churnflow.sources.raw import read_raw_tables
+from churnflow.sources.store import land_tables
 
 OLD, NEW = "2017-10-16 23:59:59", "2017-10-17 00:00:00"
 
@@ -52,3 +54,31 @@ def test_lapsed_persons_leave_every_stored_file(spark, scratch):
     assert all(r.rows_before == r.rows_after == got[r.table_name][1] for r in again)
     base = Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:"))
     assert not list(base.rglob("erasure-*"))
+
+
+def test_replacing_the_raw_layer_shuffles_nothing(spark, scratch, shuffled, monkeypatch):
+    raw, left, out = (os.path.join(scratch, name) for name in ("raw", "left", "out"))
+    _land(spark, raw)
+    tables = read_raw_tables(spark, raw)
+    land_tables(spark, tables, left, bucket_keys=dict.fromkeys(layers.ORDER_KEYED, "order_id"), buckets=3)
+    for derived in ("silver_stage", "gold_stage"):
+        monkeypatch.setattr(layers, derived, lambda *_: 0)
+    before = shuffled()
+    counts = replace_layers(spark, left, out, "2018-10-17", order_buckets=3)
+    assert shuffled() == before
+    for name, table in layers.bronze_tables(spark, out, order_buckets=3).items():
+        assert counts[name] == tables[name].count()
+        assert sorted(map(str, table.collect())) == sorted(map(str, tables[name].collect()))
+    files = [f for f in os.listdir(os.path.join(out, "bronze", "orders")) if f.endswith(".parquet")]
+    assert len(files) <= 3
+
+
+def test_all_persons_can_lapse(spark, scratch):
+    raw, out = os.path.join(scratch, "raw"), os.path.join(scratch, "out")
+    rows = {"orders": [("o1", "c1", "delivered", OLD, None, None, OLD, NEW)], "customers": [("c1", "p1", 1, "x", "SP")],
+            "items": [("o1", 1, "p", "s", NEW, 1.0, 1.0)], "payments": [("o1", 1, "card", 1, 5.0)],
+            "reviews": [("r", "o1", 5, None, None, NEW, NEW)]}
+    for name, table in rows.items():
+        spark.createDataFrame(table, RAW_SCHEMAS[name]).write.parquet(f"{raw}/{RAW_FILES[name]}.parquet")
+    got = jobs.customer_erasure(spark, raw, out).collect()
+    assert len(got) == 7 and all((r.rows_before, r.rows_after) == (1, 0) for r in got)

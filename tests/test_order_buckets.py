@@ -55,6 +55,14 @@ def test_bucketed_tables_keep_null_keys_and_replace_earlier_copies(spark, scratc
     assert sorted(map(str, read_bucketed(spark, path, "id", 2).collect())) == sorted(map(str, rows.collect()))
 
 
+def test_bucketed_tables_without_rows_can_be_read(spark, scratch):
+    path = os.path.join(scratch, "t")
+    grouped = spark.createDataFrame([("a", 1)], "id string, n int").where("n > 1").groupBy("id").count()
+    assert write_bucketed(grouped, path, "id", 4) == 0
+    assert read_bucketed(spark, path, "id", 4).dtypes == grouped.dtypes
+    assert read_bucketed(spark, path, "id", 4).isEmpty()
+
+
 def test_landings_overlap_and_one_failure_fails_the_stage(spark, scratch, monkeypatch):
     both = threading.Barrier(2, timeout=60)    # passes only if two landings run at once
 

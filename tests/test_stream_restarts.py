@@ -91,16 +91,8 @@ def test_totals_survive_a_stop_after_each_write(spark, scratch, sources, monkeyp
     assert _same(totals_table(spark, target).read(), want)
 
 
-def _shuffled(spark) -> int:
-    """Bytes shuffled by the session so far."""
-    context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty(30_000)
-    executors = context.statusStore().executorList(False)
-    return sum(executors.apply(i).totalShuffleWrite() for i in range(executors.size()))
-
-
 @pytest.mark.parametrize("few", [0, 100_000])
-def test_batches_move_little_more_than_their_rows(spark, scratch, monkeypatch, few):
+def test_batches_move_little_more_than_their_rows(spark, scratch, monkeypatch, shuffled, few):
     # Made-up extracts in two halves; the second brings the customers of the first half's orders.
     monkeypatch.setattr("churnflow.streaming.jobs.FEW_PEOPLE", few)
     key = lambda kind: F.md5(F.concat(F.lit(kind), F.col("id").cast("string")))
@@ -122,9 +114,9 @@ def test_batches_move_little_more_than_their_rows(spark, scratch, monkeypatch, f
                 late = half != (name == "customers")
                 (rows.where((F.col("id") < 2000) != late).drop("id").coalesce(1)
                  .write.mode("append").parquet(folders[name]))
-            before = _shuffled(spark)
+            before = shuffled()
             job.run(folders, os.path.join(scratch, "progress"))
-            moved += _shuffled(spark) - before
+            moved += shuffled() - before
         master = orders_master(*(raw[n] for n in ("orders", "customers", "payments", "reviews")))
         assert _same(job.master(), master.select(job.master().columns))
         assert _same(job.features(), customer_features(master).select(job.features().columns))
