@@ -91,21 +91,22 @@ def test_totals_survive_a_stop_after_each_write(spark, scratch, sources, monkeyp
     assert _same(totals_table(spark, target).read(), want)
 
 
-@pytest.mark.parametrize("few", [0, 100_000])
-def test_batches_move_little_more_than_their_rows(spark, scratch, monkeypatch, shuffled, few):
+@pytest.mark.parametrize("few, with_features, most", [(0, True, 2_000), (100_000, True, 2_000), (0, False, 1_500)])
+def test_batches_move_little_more_than_their_rows(spark, scratch, monkeypatch, shuffled, few, with_features, most):
     # Made-up extracts in two halves; the second brings the customers of the first half's orders.
     monkeypatch.setattr("churnflow.streaming.jobs.FEW_PEOPLE", few)
     key = lambda kind: F.md5(F.concat(F.lit(kind), F.col("id").cast("string")))
     ids, at = spark.range(4000), F.lit("2018-01-02 10:00:00")
     text = F.concat(*(key(f"text{i}") for i in range(8)))
-    values = {"order_id": key("o"), "customer_id": key("c"), "customer_unique_id": F.md5((F.col("id") % 3000).cast("string")),
+    values = {"order_id": key("o"), "customer_id": key("c"),
+              "customer_unique_id": F.md5((F.col("id") % 3000).cast("string")),
               "order_status": F.lit("delivered"), "order_purchase_timestamp": at, "order_delivered_customer_date": at,
               "payment_value": F.col("id") / 4, "review_id": key("r"), "review_score": F.col("id") % 5,
               "review_creation_date": at, "review_comment_message": text}
     raw = {n: ids.select(*(values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name)
                            for f in StructType.fromDDL(RAW_SCHEMAS[n])), "id") for n in ROWS}
     folders = {n: os.path.join(scratch, "source", n) for n in ROWS}
-    job = MasterStream(spark, os.path.join(scratch, "job"), with_features=True, buckets=2)
+    job = MasterStream(spark, os.path.join(scratch, "job"), with_features, buckets=2)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         moved = 0
@@ -119,7 +120,8 @@ def test_batches_move_little_more_than_their_rows(spark, scratch, monkeypatch, s
             moved += shuffled() - before
         master = orders_master(*(raw[n] for n in ("orders", "customers", "payments", "reviews")))
         assert _same(job.master(), master.select(job.master().columns))
-        assert _same(job.features(), customer_features(master).select(job.features().columns))
+        if with_features:
+            assert _same(job.features(), customer_features(master).select(job.features().columns))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert moved < 2_000 * 4000
+    assert moved < most * 4000
