@@ -27,6 +27,7 @@ from churnflow.streaming.tables import (
     ChangeTable,
     append_batch,
     bucket_list,
+    fills_files,
     read_batches,
 )
 
@@ -169,9 +170,9 @@ class MasterStream:
         """The customer features after the last batch."""
         return self._features.read()
 
-    def _land(self, name: str, rows: DataFrame, batch_id: int, key: str) -> None:
+    def _land(self, name: str, rows: DataFrame, batch_id: int, key: str, in_place: bool) -> None:
         append_batch(rows.select(*StructType.fromDDL(_LANDED[name]).names),
-                     os.path.join(self.root, "landed", name), batch_id, key, self.buckets)
+                     os.path.join(self.root, "landed", name), batch_id, key, self.buckets, in_place)
 
     def _landed(self, name: str, only: list[int] | None = None) -> DataFrame:
         """Landed rows with their batch, from the buckets ``only`` if given."""
@@ -180,18 +181,19 @@ class MasterStream:
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            large = fills_files(batch, self.buckets)
             new = {n: batch.where(F.col(n).isNotNull()).select(f"{n}.*") for n in SOURCES}
             for name, rows in new.items():
-                self._land(name, rows, batch_id, "customer_id" if name == "customers" else "order_id")
-            self._land("orders_by_customer", new["orders"], batch_id, "customer_id")
+                self._land(name, rows, batch_id, "customer_id" if name == "customers" else "order_id", large)
+            self._land("orders_by_customer", new["orders"], batch_id, "customer_id", large)
         finally:
             batch.unpersist()
-        self._merge_master(batch_id)
+        self._merge_master(batch_id, large)
         if self.with_features:
-            self._merge_people(batch_id)
-            self._merge_features(batch_id)
+            self._merge_people(batch_id, large)
+            self._merge_features(batch_id, large)
 
-    def _merge_master(self, batch_id: int) -> None:
+    def _merge_master(self, batch_id: int, large: bool) -> None:
         """Recompute the orders that the landed batch can change."""
         arrived = lambda name, key: self._landed(name).where(F.col(BATCH) == batch_id).select(key)
         named = reduce(DataFrame.unionByName, (arrived(n, "order_id") for n in ("orders", "payments", "reviews")))
@@ -211,9 +213,9 @@ class MasterStream:
         facts = touched.join(order_facts(rows["orders"], rows["payments"], rows["reviews"]), "order_id", "left")
         fresh = join_customers(facts, self._landed("customers", theirs))
         self._master.write(batch_id, fresh.select(*StructType.fromDDL(ORDERS_MASTER_SCHEMA).names,
-                                                  F.col("order_value").isNull().alias(GONE)))
+                                                  F.col("order_value").isNull().alias(GONE)), in_place=large)
 
-    def _merge_people(self, batch_id: int) -> None:
+    def _merge_people(self, batch_id: int, large: bool) -> None:
         """Bring the orders by person up to the batch's rows of the master."""
         columns = StructType.fromDDL(_PERSON_ORDERS).names
         fresh = self._master.changes().where(F.col(BATCH) == batch_id)
@@ -222,9 +224,9 @@ class MasterStream:
         # An order that stays with its person gets a mark as well, which counts for nothing beside its new row.
         left = old.select("customer_unique_id", "order_id").distinct().withColumn(GONE, F.lit(True))
         self._by_person.write(batch_id, fresh.where(~F.col(GONE)).select(*columns, GONE)
-                              .unionByName(left, allowMissingColumns=True))
+                              .unionByName(left, allowMissingColumns=True), in_place=large)
 
-    def _merge_features(self, batch_id: int) -> None:
+    def _merge_features(self, batch_id: int, large: bool) -> None:
         """Recompute the persons of whom the batch has changed an order."""
         person = "customer_unique_id"
         people = self._by_person.changes().where(F.col(BATCH) == batch_id).select(person)
@@ -236,7 +238,7 @@ class MasterStream:
         mine = self._by_person.newest(rows).withColumn("order_id", F.when(~F.col(GONE), F.col("order_id")))
         features = customer_features(mine, self.snapshot, last_batch=F.max(BATCH))
         self._features.write(batch_id, features.where(F.col("last_batch") == batch_id).drop("last_batch")
-                             .withColumn(GONE, F.col("frequency") == 0))
+                             .withColumn(GONE, F.col("frequency") == 0), in_place=large)
 
     def run(self, sources: dict[str, str], checkpoint: str, max_files: int | None = None):
         """Catch up on all sources; ``max_files`` limits the new files of each in a batch."""

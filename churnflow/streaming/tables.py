@@ -18,6 +18,7 @@ from pyspark.sql.utils import AnalysisException
 BUCKET, BATCH, GONE = "bucket", "batch", "gone"
 BUCKETS = 128
 ROWS_PER_BUCKET = 2_000_000
+ROWS_PER_FILE = 10_000                         # below that, a shuffle costs less than more files
 
 
 def buckets_for(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
@@ -35,11 +36,23 @@ def bucket_list(df: DataFrame, key: str, buckets: int = BUCKETS) -> list[int]:
     return sorted(r[0] for r in df.select(key_bucket(key, buckets)).distinct().collect())
 
 
-def append_batch(rows: DataFrame, path: str, batch_id: int, key: str, buckets: int = BUCKETS) -> None:
-    """Store a batch's rows by (key bucket, batch); the same batch run again replaces itself."""
+def fills_files(rows: DataFrame, buckets: int = BUCKETS) -> bool:
+    """Whether each task of ``rows`` has enough of them to write a file of its own for every bucket."""
+    tasks = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    count, number = tasks.agg(F.sum("count"), F.count("task")).first()
+    return bool(number) and count >= ROWS_PER_FILE * number * buckets
+
+
+def append_batch(rows: DataFrame, path: str, batch_id: int, key: str, buckets: int = BUCKETS,
+                 in_place: bool = False) -> None:
+    """Store a batch's rows by (key bucket, batch); the same batch run again replaces itself.
+
+    ``in_place`` spares a large batch the shuffle (see :func:`fills_files`): every task writes the
+    rows that it has, in one file per bucket.
+    """
+    rows = rows.withColumn(BUCKET, key_bucket(key, buckets)).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
     # Rebalancing writes a small bucket as one file and splits one that a hot key made large.
-    (rows.withColumn(BUCKET, key_bucket(key, buckets)).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-     .hint("rebalance", F.col(BUCKET))
+    ((rows if in_place else rows.hint("rebalance", F.col(BUCKET)))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
      .partitionBy(BUCKET, BATCH).parquet(path))
 
@@ -61,12 +74,14 @@ class ChangeTable:
         self.spark, self.path, self.schema = spark, path, schema
         self.keys, self.buckets = keys, buckets
 
-    def write(self, batch_id: int, rows: DataFrame, changed: DataFrame | None = None) -> None:
+    def write(self, batch_id: int, rows: DataFrame, changed: DataFrame | None = None,
+              in_place: bool = False) -> None:
         """Put ``rows`` in place of all earlier rows of their keys and of those in ``changed``.
 
         A key may have several rows; one that has none in ``rows`` is deleted.  NULL keys match
         each other.  Batches must be numbered in the order in which they count.  A caller who knows
         the keys without rows can mark them in a column ``gone`` of ``rows`` instead of ``changed``.
+        ``in_place`` is that of :func:`append_batch`.
         """
         if GONE not in rows.columns:
             rows = rows.withColumn(GONE, F.lit(False))
@@ -74,7 +89,7 @@ class ChangeTable:
             keys, new = changed.select(*self.keys).distinct(), rows.select(*self.keys)
             gone = keys.join(new, [keys[k].eqNullSafe(new[k]) for k in self.keys], "left_anti")
             rows = rows.unionByName(gone.withColumn(GONE, F.lit(True)), allowMissingColumns=True)
-        append_batch(rows, self.path, batch_id, self.keys[0], self.buckets)
+        append_batch(rows, self.path, batch_id, self.keys[0], self.buckets, in_place)
 
     def changes(self, only: list[int] | None = None) -> DataFrame:
         """All that was written so far, with ``batch`` and ``gone``, from the buckets ``only`` if given."""

@@ -91,10 +91,9 @@ def test_totals_survive_a_stop_after_each_write(spark, scratch, sources, monkeyp
     assert _same(totals_table(spark, target).read(), want)
 
 
-@pytest.mark.parametrize("few, with_features, most", [(0, True, 2_000), (100_000, True, 2_000), (0, False, 1_500)])
-def test_batches_move_little_more_than_their_rows(spark, scratch, monkeypatch, shuffled, few, with_features, most):
+def _moved_for_4000_orders(spark, scratch, shuffled, with_features) -> int:
+    """Bytes shuffled by two batches, whose results are compared with those of the whole tables."""
     # Made-up extracts in two halves; the second brings the customers of the first half's orders.
-    monkeypatch.setattr("churnflow.streaming.jobs.FEW_PEOPLE", few)
     key = lambda kind: F.md5(F.concat(F.lit(kind), F.col("id").cast("string")))
     ids, at = spark.range(4000), F.lit("2018-01-02 10:00:00")
     text = F.concat(*(key(f"text{i}") for i in range(8)))
@@ -124,4 +123,15 @@ def test_batches_move_little_more_than_their_rows(spark, scratch, monkeypatch, s
             assert _same(job.features(), customer_features(master).select(job.features().columns))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert moved < most * 4000
+    return moved
+
+
+@pytest.mark.parametrize("few, with_features, most", [(0, True, 2_000), (100_000, True, 2_000), (0, False, 1_500)])
+def test_batches_move_little_more_than_their_rows(spark, scratch, monkeypatch, shuffled, few, with_features, most):
+    monkeypatch.setattr("churnflow.streaming.jobs.FEW_PEOPLE", few)
+    assert _moved_for_4000_orders(spark, scratch, shuffled, with_features) < most * 4000
+
+
+def test_large_batches_are_stored_without_a_shuffle(spark, scratch, monkeypatch, shuffled):
+    monkeypatch.setattr("churnflow.streaming.tables.ROWS_PER_FILE", 100)
+    assert _moved_for_4000_orders(spark, scratch, shuffled, with_features=True) < 1_100 * 4000
